@@ -6,17 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Date, 'T' or space, time, optional fraction, optional 'Z'.
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
+
+
 def iso_instant(c: Column | str) -> Column:
     """Parse an ISO-8601 date-time as a UTC timestamp.
 
     Date and time may be separated by 'T' or a space, a trailing 'Z' and a
-    fraction of a second are optional.  Null, empty or impossible values
-    (such as 30 February) give null.  Needs the session time zone set to UTC.
+    fraction of a second are optional.  Null, empty, other shapes or
+    impossible values (such as 30 February) give null.  A value without 'Z'
+    is read in the session time zone, which jobs pin to UTC.  The shape is
+    checked by one regular expression; the parse itself is Spark's native
+    string-to-timestamp cast.
     """
     s = F.trim(F.col(c) if isinstance(c, str) else c)
-    s = F.regexp_replace(s, r"[zZ]$", "")
-    s = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    return F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    return F.when(s.rlike(ISO_DATE_TIME), s.try_cast("timestamp"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

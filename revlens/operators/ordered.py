@@ -1,8 +1,10 @@
 """Order-dependent operators that stay balanced when one key is huge.
 
 A window partitioned by a page title sends a whole page to one task.  These
-helpers range-partition on the full sort key instead, so a hot key is split
-over many tasks, and stitch the pieces with small per-partition summaries.
+helpers first find the keys too large for one task (one aggregate); those are
+range-partitioned on the full sort key, so a hot key is split over many tasks,
+and the pieces are stitched with small per-partition summaries.  Every other
+key keeps the cheaper single-shuffle window plan.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ def _eq_all(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return cond
 
 
+# Rows of one key that a single task may rank with a plain window.
+HOT_KEY_ROWS = 1_000_000
+
+
 def prefix_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -31,15 +37,55 @@ def prefix_sum(
     weight: str | None,
     out: str,
     partitions: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``out``: the total ``weight`` of rows before this one within ``keys``.
 
-    Key columns must not be null.
-    With ``weight=None`` each row weighs 1, so ``out + 1`` is the row's 1-based
-    position.  ``order`` must be a total order within a key for the result to
-    be deterministic.  Rows are range-partitioned on keys and order together;
-    each partition ranks its own slice of a key, and a per-(key, partition)
-    summary, which is small, supplies the offset of the slices before it.
+    Key columns must not be null.  With ``weight=None`` each row weighs 1, so
+    ``out + 1`` is the row's 1-based position.  ``order`` must be a total
+    order within a key for the result to be deterministic.
+
+    Keys with at most ``hot_rows`` rows are ranked by an ordinary window (one
+    task per key, bounded by ``hot_rows``).  Larger keys are split over many
+    tasks by :func:`prefix_sum_ranged`.  The hot-key list has at most
+    rows / ``hot_rows`` entries, so broadcasting it is bounded.
+    """
+    if keys:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        hot = materialize(sizes.where(F.col("_n") > hot_rows).select(*keys), "hot-keys")
+        if hot.isEmpty():
+            return _prefix_by_window(df, keys, order, weight, out)
+        cold = df.join(F.broadcast(hot), list(keys), "left_anti")
+        warm = df.join(F.broadcast(hot), list(keys), "left_semi")
+        return _prefix_by_window(cold, keys, order, weight, out).unionByName(
+            prefix_sum_ranged(warm, keys, order, weight, out, partitions))
+    if df.limit(hot_rows + 1).count() <= hot_rows:
+        return _prefix_by_window(df, keys, order, weight, out)
+    return prefix_sum_ranged(df, keys, order, weight, out, partitions)
+
+
+def _prefix_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: str | None, out: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*[F.col(o) if isinstance(o, str) else o for o in order])
+    if weight is None:
+        return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
+    before = F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return df.withColumn(out, before.cast("long"))
+
+
+def prefix_sum_ranged(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    weight: str | None,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """:func:`prefix_sum` for keys too large for one task.
+
+    Rows are range-partitioned on keys and order together, so one key is
+    spread over many partitions; each partition ranks its own slice of a key,
+    and a per-(key, partition) summary, which is small, supplies the offset of
+    the slices before it.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
     sort_cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
@@ -88,6 +134,8 @@ def previous_in_group(
     d = d.withColumn(f"prev_{pos}", F.lag(pos).over(w))
     for c in carry:
         d = d.withColumn(f"prev_{c}", F.lag(c).over(w))
+    if df.where(F.col(pos) >= bucket_size).isEmpty():
+        return d.drop("_bucket")  # every group fits in its first bucket
     last = F.max_by(F.struct(F.col(pos), *[F.col(c) for c in carry]), F.col(pos))
     tails = d.groupBy(*keys, "_bucket").agg(last.alias("_last"))
     tails = tails.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")))
