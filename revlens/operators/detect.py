@@ -22,7 +22,7 @@ from revlens.functions.constants import OTHER_PARTY, REVERT_KEYWORDS
 from revlens.functions.textfn import contains_any
 from revlens.functions.timefn import iso_instant, seconds_between
 from revlens.operators.joins import lookup
-from revlens.operators.ordered import dense_index, prefix_sum, previous_in_group
+from revlens.operators.ordered import HOT_KEY_ROWS, POSITION_BUCKET, dense_index, prefix_sum, previous_in_group
 from revlens.schemas import EVENT_COLUMNS, REVISION_COLUMNS
 from revlens.session import materialize
 from revlens.sources.tables import latest_by_row
@@ -37,13 +37,18 @@ def position_order(columns: Sequence[str]) -> list:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
-def sequence_revisions(revisions: DataFrame) -> DataFrame:
-    """Add ``pos``: 1-based position of each row in its title's history."""
-    ranked = prefix_sum(revisions, [KEY], position_order(revisions.columns), None, "_before")
+def sequence_revisions(revisions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Add ``pos``: 1-based position of each row in its title's history.
+
+    Titles with more than ``hot_rows`` rows are ranked over many tasks.
+    """
+    ranked = prefix_sum(revisions, [KEY], position_order(revisions.columns), None, "_before", hot_rows=hot_rows)
     return ranked.withColumn("pos", F.col("_before") + 1).drop("_before")
 
 
-def find_reverts(sequenced: DataFrame, keywords: Sequence[str] = REVERT_KEYWORDS) -> DataFrame:
+def find_reverts(
+    sequenced: DataFrame, keywords: Sequence[str] = REVERT_KEYWORDS, bucket_size: int = POSITION_BUCKET
+) -> DataFrame:
     """One row per span: a revision whose hash last occurred more than one position back.
 
     Columns: page_title, prev_pos, pos, restored_revision_id,
@@ -57,7 +62,7 @@ def find_reverts(sequenced: DataFrame, keywords: Sequence[str] = REVERT_KEYWORDS
         F.col("timestamp_dt").alias("restoring_ts"),
         contains_any("comment", keywords).alias("keyword_hit"),
     )
-    prev = previous_in_group(hashed, [KEY, "text_sha1"], "pos", ["revision_id"])
+    prev = previous_in_group(hashed, [KEY, "text_sha1"], "pos", ["revision_id"], bucket_size)
     return prev.where(F.col("prev_pos").isNotNull() & (F.col("pos") - F.col("prev_pos") > 1)).select(
         KEY, "prev_pos", "pos",
         F.col("prev_revision_id").alias("restored_revision_id"),
@@ -71,9 +76,9 @@ def corroborate(spans: DataFrame) -> DataFrame:
     return spans.withColumn("detection_method", F.when(F.col("keyword_hit"), "both").otherwise("sha1_revert"))
 
 
-def number_groups(spans: DataFrame) -> DataFrame:
+def number_groups(spans: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``vandalism_group_id``: dense 0-based rank of (page_title, pos)."""
-    return dense_index(spans, [KEY, "pos"], "vandalism_group_id")
+    return dense_index(spans, [KEY, "pos"], "vandalism_group_id", hot_rows=hot_rows)
 
 
 def expand_reverted(spans: DataFrame, sequenced: DataFrame, include_restorer: bool = False) -> DataFrame:
@@ -114,16 +119,19 @@ def detect_vandalism(
     parties: DataFrame,
     keywords: Sequence[str] = REVERT_KEYWORDS,
     sequenced: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+    bucket_size: int = POSITION_BUCKET,
 ) -> DataFrame:
     """Revert events: vandalism rows and one restoration row per span, 20 columns.
 
     ``parties`` is a (wikipedia_title, party_group) lookup.  ``sequenced``
-    may pass in already-positioned revisions.
+    may pass in already-positioned revisions.  ``hot_rows`` and
+    ``bucket_size`` say when a page is split over several tasks.
     """
     if sequenced is None:
         base = revisions.select(*REVISION_COLUMNS).withColumn("timestamp_dt", iso_instant("timestamp"))
-        sequenced = materialize(sequence_revisions(base), "sequenced")
-    spans = number_groups(corroborate(find_reverts(sequenced, keywords)))
+        sequenced = materialize(sequence_revisions(base, hot_rows), "sequenced")
+    spans = number_groups(corroborate(find_reverts(sequenced, keywords, bucket_size)), hot_rows)
     rows = expand_reverted(spans, sequenced, include_restorer=True)
     restoring = F.col("pos") == F.col("span_pos")
     events = (

@@ -29,6 +29,9 @@ def _eq_all(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
 # Rows of one key that a single task may rank with a plain window.
 HOT_KEY_ROWS = 1_000_000
 
+# Positions per bucket when looking back within a group.
+POSITION_BUCKET = 1 << 16
+
 
 def prefix_sum(
     df: DataFrame,
@@ -118,7 +121,7 @@ def previous_in_group(
     keys: Sequence[str],
     pos: str,
     carry: Sequence[str],
-    bucket_size: int = 1 << 16,
+    bucket_size: int = POSITION_BUCKET,
 ) -> DataFrame:
     """For each row, the ``pos`` and ``carry`` columns of the previous row of its group.
 
@@ -152,9 +155,11 @@ def previous_in_group(
     return out.drop("_bucket", "_carry", "_tb", *[f"_k{i}" for i in range(len(keys))])
 
 
-def dense_index(df: DataFrame, order: Sequence[str], out: str, partitions: int | None = None) -> DataFrame:
+def dense_index(
+    df: DataFrame, order: Sequence[str], out: str, partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """0-based rank of each row in a total ``order`` over the whole table."""
-    return prefix_sum(df, [], order, None, out, partitions)
+    return prefix_sum(df, [], order, None, out, partitions, hot_rows)
 
 
 def largest_gap(df: DataFrame, ts: str, partitions: int | None = None) -> DataFrame:
