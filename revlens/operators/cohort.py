@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions import constants as K
 from revlens.functions.textfn import party_group
 from revlens.operators.joins import lookup
-from revlens.session import materialize
+from revlens.session import materialize, work_path
 from revlens.sources.tables import latest_by_row
 
 
@@ -32,8 +32,10 @@ def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_RO
     """Classes reaching a root by zero or more subclass-of steps (roots included).
 
     Each round joins the new classes' children to the edge table and keeps
-    only unseen ones; the closure so far is written out every round, so the
-    plan never grows with the depth of the hierarchy.
+    only unseen ones.  Every round's new classes are appended to one folder
+    under the shared checkpoint folder, which is the closure so far; the plan
+    of a round is therefore two file scans and never grows with the depth of
+    the hierarchy.
     """
     spark = claims.sparkSession
     edges = materialize(
@@ -41,16 +43,16 @@ def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_RO
             F.col("subject").alias("child"), F.col("object").alias("parent")).distinct(),
         "subclass-edges",
     )
-    seen = spark.createDataFrame([(r,) for r in sorted(set(roots))], "class_id string")
-    frontier = seen
-    for _ in range(max_rounds):
+    folder = work_path(spark, "closure")
+    spark.createDataFrame([(r,) for r in sorted(set(roots))], "class_id string").write.parquet(f"{folder}/round=0")
+    for k in range(1, max_rounds + 1):
+        seen = spark.read.parquet(folder).select("class_id")
+        frontier = spark.read.parquet(f"{folder}/round={k - 1}")
         step = edges.join(frontier, edges["parent"] == frontier["class_id"], "left_semi").select(
             F.col("child").alias("class_id")).distinct()
-        new = materialize(step.join(seen, "class_id", "left_anti"), "closure-new")
-        if new.isEmpty():
-            return seen
-        seen = materialize(seen.unionByName(new), "closure")
-        frontier = new
+        step.join(seen, "class_id", "left_anti").write.parquet(f"{folder}/round={k}")
+        if spark.read.parquet(f"{folder}/round={k}").isEmpty():
+            return spark.read.parquet(folder).select("class_id")
     raise RuntimeError("subclass closure did not converge")
 
 

@@ -131,7 +131,9 @@ def detect_vandalism(
     if sequenced is None:
         base = revisions.select(*REVISION_COLUMNS).withColumn("timestamp_dt", iso_instant("timestamp"))
         sequenced = materialize(sequence_revisions(base, hot_rows), "sequenced")
-    spans = number_groups(corroborate(find_reverts(sequenced, keywords, bucket_size)), hot_rows)
+    # Spans feed both the numbering and the expansion; written once, the look-back shuffle runs once.
+    spans = materialize(corroborate(find_reverts(sequenced, keywords, bucket_size)), "spans")
+    spans = number_groups(spans, hot_rows)
     rows = expand_reverted(spans, sequenced, include_restorer=True)
     restoring = F.col("pos") == F.col("span_pos")
     events = (

@@ -54,10 +54,12 @@ def prefix_sum(
     rows / ``hot_rows`` entries, so broadcasting it is bounded.
     """
     if keys:
+        # At most rows / hot_rows keys can be hot, so this list is small by construction.
         sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        hot = materialize(sizes.where(F.col("_n") > hot_rows).select(*keys), "hot-keys")
-        if hot.isEmpty():
+        hot_rows_found = sizes.where(F.col("_n") > hot_rows).select(*keys).collect()
+        if not hot_rows_found:
             return _prefix_by_window(df, keys, order, weight, out)
+        hot = df.sparkSession.createDataFrame(hot_rows_found, sizes.select(*keys).schema)
         cold = df.join(F.broadcast(hot), list(keys), "left_anti")
         warm = df.join(F.broadcast(hot), list(keys), "left_semi")
         return _prefix_by_window(cold, keys, order, weight, out).unionByName(
