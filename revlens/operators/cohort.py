@@ -28,14 +28,15 @@ def humans(claims: DataFrame) -> DataFrame:
     return _having(claims, K.P_INSTANCE_OF, K.HUMAN)
 
 
-def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_ROOTS, max_rounds: int = 10_000) -> DataFrame:
-    """Classes reaching a root by zero or more subclass-of steps (roots included).
+def subclass_closures(claims: DataFrame, root_sets: dict[str, Sequence[str]], max_rounds: int = 10_000) -> DataFrame:
+    """(root_set, class_id): classes reaching a root of each set by zero or more subclass-of steps.
 
-    Each round joins the new classes' children to the edge table and keeps
-    only unseen ones.  Every round's new classes are appended to one folder
+    All sets walk the hierarchy together, one round per level.  Each round
+    joins the new classes' children to the edge table and keeps only those
+    unseen in their set.  Every round's new rows are appended to one folder
     under the shared checkpoint folder, which is the closure so far; the plan
-    of a round is therefore two file scans and never grows with the depth of
-    the hierarchy.
+    of a round is therefore a few file scans and never grows with the depth
+    of the hierarchy.  Cycles end because a class is added to a set once.
     """
     spark = claims.sparkSession
     edges = materialize(
@@ -44,18 +45,24 @@ def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_RO
         "subclass-edges",
     )
     folder = work_path(spark, "closure")
-    spark.createDataFrame([(r,) for r in sorted(set(roots))], "class_id string").write.parquet(f"{folder}/round=0")
+    seeds = sorted({(name, r) for name, roots in root_sets.items() for r in roots})
+    spark.createDataFrame(seeds, "root_set string, class_id string").write.parquet(f"{folder}/round=0")
     for k in range(1, max_rounds + 1):
-        seen = spark.read.parquet(folder).select("class_id")
+        seen = spark.read.parquet(folder).select("root_set", "class_id")
         frontier = spark.read.parquet(f"{folder}/round={k - 1}")
-        step = edges.join(frontier, edges["parent"] == frontier["class_id"], "left_semi").select(
-            F.col("child").alias("class_id")).distinct()
-        step.join(seen, "class_id", "left_anti").write.parquet(f"{folder}/round={k}")
+        step = frontier.join(edges, frontier["class_id"] == edges["parent"]).select(
+            "root_set", F.col("child").alias("class_id")).distinct()
+        step.join(seen, ["root_set", "class_id"], "left_anti").write.parquet(f"{folder}/round={k}")
         if spark.read.parquet(f"{folder}/round={k}").isEmpty():
-            return spark.read.parquet(folder).select("class_id")
+            return spark.read.parquet(folder).select("root_set", "class_id")
     raise RuntimeError("subclass closure did not converge")
 
 
+def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_ROOTS, max_rounds: int = 10_000) -> DataFrame:
+    """Classes reaching a root by zero or more subclass-of steps (roots included)."""
+    return subclass_closures(claims, {"roots": roots}, max_rounds).select("class_id")
+
+
 def cohort_by_occupation(claims: DataFrame) -> DataFrame:
     """Humans with US citizenship and a politician or legislator occupation."""
     h = humans(claims)
@@ -69,9 +76,14 @@ def cohort_by_position(claims: DataFrame, offices: Sequence[str] = K.OFFICES) ->
     return humans(claims).join(_having(claims, K.P_POSITION_HELD, offices), "item", "left_semi")
 
 
-def cohort_by_position_class(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_ROOTS) -> DataFrame:
-    """Humans holding a US position whose class reaches one of ``roots``."""
-    classes = subclass_closure(claims, roots)
+def cohort_by_position_class(
+    claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_ROOTS, classes: DataFrame | None = None
+) -> DataFrame:
+    """Humans holding a US position whose class reaches one of ``roots``.
+
+    ``classes`` may pass in that closure (a ``class_id`` column) if it is already known.
+    """
+    classes = subclass_closure(claims, roots) if classes is None else classes
     us_positions = _having(claims, K.P_COUNTRY, K.UNITED_STATES).withColumnRenamed("item", "position")
     held = claims.where(F.col("property") == K.P_POSITION_HELD).select(
         F.col("subject").alias("item"), F.col("object").alias("position"))
@@ -80,9 +92,9 @@ def cohort_by_position_class(claims: DataFrame, roots: Sequence[str] = K.OFFICE_
     return humans(claims).join(held.select("item"), "item", "left_semi")
 
 
-def cohort_of_parties(claims: DataFrame, root: str = K.POLITICAL_PARTY) -> DataFrame:
-    """US items that are instances of a class reaching the party class."""
-    classes = subclass_closure(claims, [root])
+def cohort_of_parties(claims: DataFrame, root: str = K.POLITICAL_PARTY, classes: DataFrame | None = None) -> DataFrame:
+    """US items that are instances of a class reaching the party class (or ``classes``, if given)."""
+    classes = subclass_closure(claims, [root]) if classes is None else classes
     inst = claims.where(F.col("property") == K.P_INSTANCE_OF).select(F.col("subject").alias("item"), F.col("object").alias("cls"))
     inst = inst.join(classes, inst["cls"] == classes["class_id"], "left_semi").select("item").distinct()
     return inst.join(_having(claims, K.P_COUNTRY, K.UNITED_STATES), "item", "left_semi")
@@ -112,10 +124,13 @@ def merge_cohorts(*sources: DataFrame) -> DataFrame:
 
 def build_cohort_titles(claims: DataFrame, sitelinks: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Politician and party articles of the graph as one typed title list."""
+    closures = subclass_closures(claims, {"offices": K.OFFICE_CLASS_ROOTS, "parties": [K.POLITICAL_PARTY]})
+    office_classes = closures.where(F.col("root_set") == "offices").select("class_id")
+    party_classes = closures.where(F.col("root_set") == "parties").select("class_id")
     a = attach_articles(cohort_by_occupation(claims), sitelinks, descriptions, "politician")
     b = attach_articles(cohort_by_position(claims), sitelinks, descriptions, "politician")
-    c = attach_articles(cohort_of_parties(claims), sitelinks, descriptions, "party")
-    d = attach_articles(cohort_by_position_class(claims), sitelinks, descriptions, "politician")
+    c = attach_articles(cohort_of_parties(claims, classes=party_classes), sitelinks, descriptions, "party")
+    d = attach_articles(cohort_by_position_class(claims, classes=office_classes), sitelinks, descriptions, "politician")
     return merge_cohorts(a, b, c, d)
 
 

@@ -89,13 +89,16 @@ def restoration_rows(spark: SparkSession, root: str) -> DataFrame:
 def detection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Control totals of one detection run."""
     rev = _revisions(spark, root)
-    events = materialize(ops.detect_vandalism(rev, _parties(spark, root)), "events")
+    events = ops.detect_vandalism(rev, _parties(spark, root))
+    events = materialize(events.select("page_title", "revision_id", "event_type", "vandalism_group_id"), "events")
     return ops.detection_summary(rev, events)
 
 
 def party_vandalism_and_restoration(spark: SparkSession, root: str) -> DataFrame:
     """Which party's pages are reverted most, and how fast they are restored, from raw revisions."""
-    v = trends.vandalism_rows(materialize(detect_events(spark, root), "events"))
+    # Only the party and the latency of vandalism rows are kept, so the written table stays narrow.
+    events = detect_events(spark, root).select("event_type", "timestamp", "restoration_time_seconds", "party_group")
+    v = materialize(trends.vandalism_rows(events).drop("timestamp", "time"), "party-latency")
     counts = trends.party_counts(v).select("party", "n")
     hours = trends.party_restoration(v)
     order = trends.party_frame(spark)
