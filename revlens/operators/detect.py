@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.constants import OTHER_PARTY, REVERT_KEYWORDS
@@ -144,6 +144,16 @@ def detect_vandalism(
     return events.select(*EVENT_COLUMNS)
 
 
+def span_depths(spans: DataFrame, parties: DataFrame) -> DataFrame:
+    """How many revisions each revert undoes: spans per party and depth (pos - prev_pos - 1)."""
+    depth = (F.col("pos") - F.col("prev_pos") - 1).alias("depth")
+    d = attach_party(spans.select(KEY, depth), parties)
+    counts = d.groupBy("party_group", "depth").agg(F.count(F.lit(1)).alias("spans"))
+    per_party = Window.partitionBy("party_group")  # one row per distinct depth of a party
+    share = 100.0 * F.col("spans") / F.sum("spans").over(per_party)
+    return counts.select("party_group", "depth", "spans", share.alias("pct_of_party"))
+
+
 def detection_summary(revisions: DataFrame, events: DataFrame) -> DataFrame:
     """One row of control totals for a detection run."""
     rev = revisions.agg(

@@ -55,6 +55,9 @@ def pages_by_revisions(revisions: DataFrame, titles: DataFrame, n: int = 20) ->
         rank = F.row_number().over(Window.orderBy(F.desc("n"), F.asc("title"))).cast("int")
         out.append(chosen.select(F.lit(end).alias("end"), rank.alias("rank"), "title", "n"))
     both = out[0].unionByName(out[1])
+    # Only the (at most 2n) chosen titles are looked up, so the broadcast side stays small.
+    chosen_titles = F.broadcast(both.select(F.col("title").alias("_t")).distinct())
+    kinds = kinds.join(chosen_titles, "_t", "left_semi")
     j = both.join(F.broadcast(kinds), both["title"] == kinds["_t"], "left")
     return j.select("end", "rank", "title", "n", F.coalesce("_type", F.lit("?")).alias("type")).orderBy("end", "rank")
 
@@ -62,7 +65,8 @@ def pages_by_revisions(revisions: DataFrame, titles: DataFrame, n: int = 20) ->
 def watchlist_check(names: Sequence[str], titles: DataFrame, revisions: DataFrame) -> DataFrame:
     spark = titles.sparkSession
     w = spark.createDataFrame([(x, i) for i, x in enumerate(names)], "name string, _o int")
-    listed = titles.select(F.col("wikipedia_title").alias("_l")).distinct()
+    listed = titles.select(F.col("wikipedia_title").alias("_l")).join(
+        F.broadcast(w.select(F.col("name").alias("_l"))), "_l", "left_semi").distinct()
     counts = revisions.join(w.select(F.col("name").alias("page_title")), "page_title", "left_semi").groupBy(
         "page_title").agg(F.count(F.lit(1)).alias("_n"))
     j = w.join(listed, w["name"] == listed["_l"], "left").join(counts, w["name"] == counts["page_title"], "left")

@@ -72,6 +72,23 @@ def party_restoration(v: DataFrame, parties: Sequence[str] = PARTIES) -> DataFra
     return p.orderBy("party_order").select("party", "mean_hours", "median_hours")
 
 
+def restoration_by_year(v: DataFrame) -> DataFrame:
+    """Per party and UTC year of the edit: rows, and mean and exact median restoration hours.
+
+    Rows without a time are left out; latencies that are null (or were
+    negative) count as rows but not in the mean and median.
+    """
+    t = v.where(F.col("time").isNotNull()).select(
+        F.col("party_group").alias("party"), F.year("time").alias("year"),
+        (F.col("restoration_time_seconds") / 3600.0).alias("h"))
+    counts = t.groupBy("party", "year").agg(F.count(F.lit(1)).alias("n"), F.avg("h").alias("mean_hours"))
+    medians = exact_quantiles(t, ["party", "year"], "h", {"median_hours": 0.5})
+    order = party_frame(v.sparkSession)
+    return counts.join(medians, ["party", "year"], "left").join(F.broadcast(order), "party", "left").orderBy(
+        "year", F.asc_nulls_last("party_order"), "party").select(
+        "party", "year", F.col("n").cast("long").alias("n"), "mean_hours", "median_hours")
+
+
 def _top(df: DataFrame, label: str, n: int, label_order: Column | None = None) -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), label_order if label_order is not None else F.asc(label)).limit(n)

@@ -65,6 +65,12 @@ def attach_party(spark: SparkSession, root: str) -> DataFrame:
     return ops.attach_party(rev, _parties(spark, root))
 
 
+def revert_span_depths(spark: SparkSession, root: str) -> DataFrame:
+    """Spans per party by the number of revisions they undo, with the share of the party's spans."""
+    spans = ops.find_reverts(_sequenced(spark, root))
+    return ops.span_depths(spans, _parties(spark, root))
+
+
 def detect_events(spark: SparkSession, root: str) -> DataFrame:
     """Revert events of the revision table, not yet written."""
     return ops.detect_vandalism(_revisions(spark, root), _parties(spark, root))
@@ -199,3 +205,13 @@ SELECT *, row_number() OVER (PARTITION BY page_title ORDER BY "timestamp" ASC NU
   is_minor NULLS FIRST, text_bytes NULLS FIRST, text_sha1 NULLS FIRST, shard NULLS FIRST) AS pos
 FROM revision_rows
 """
+
+# Spans per party and depth, from the same span definition as detection.
+REVERT_SPAN_DEPTHS_SQL = "WITH " + _sequenced_sql() + """
+, pm AS (SELECT wikipedia_title, arg_max(party_group, row_num) AS party_group FROM party_map GROUP BY 1)
+, d AS (SELECT coalesce(pm.party_group, 'Other') AS party_group, pos - prev_pos - 1 AS depth
+        FROM spans LEFT JOIN pm ON pm.wikipedia_title = spans.page_title)
+SELECT party_group, depth, count(*) AS spans,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY party_group) AS pct_of_party
+FROM d GROUP BY party_group, depth
+"""

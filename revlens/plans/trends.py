@@ -190,6 +190,17 @@ SELECT month, name, total, coalesce(total / (SELECT years FROM y), 0) AS avg_per
 FROM j ORDER BY month"""
 
 
+def restoration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and mean and median restoration hours per party and year."""
+    return ops.restoration_by_year(vandalism(spark, root))
+
+
+RESTORATION_BY_YEAR_SQL = V + """
+, t AS (SELECT party_group AS party, CAST(year(time) AS INTEGER) AS year, restoration_time_seconds / 3600.0 AS h
+        FROM v WHERE time IS NOT NULL)
+SELECT party, year, count(*) AS n, avg(h) AS mean_hours, median(h) AS median_hours FROM t GROUP BY party, year"""
+
+
 def approx_party_restoration(spark: SparkSession, root: str) -> DataFrame:
     """p50 and p90 restoration hours per party from a quantile summary."""
     return approx.approx_party_restoration(vandalism(spark, root))
