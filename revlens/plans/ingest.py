@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import ingest as ops
-from revlens.operators.joins import sized_broadcast
+from revlens.operators.joins import lookup, sized_broadcast
 from revlens.schemas import SHARDED_REVISIONS
 from revlens.session import materialize, work_path
 from revlens.sources.dimensions import flatten_bindings
+from revlens.sources.dumps import dump_records, parse_pages, record_revisions, record_title
 from revlens.sources.sinks import fs_glob, list_shards, write_shards
 from revlens.sources.tables import read_table
 
@@ -85,6 +86,37 @@ def ingest_pages(pages: DataFrame, titles: DataFrame, folder: str) -> DataFrame:
     return ops.ingest_summary(pages, titles)
 
 
+def ingest_xml_dumps(spark: SparkSession, paths: list[str] | str, titles: DataFrame, folder: str) -> DataFrame:
+    """Raw XML dump files → cohort revision shards under ``folder``, in one pass over the XML.
+
+    Page records are split on ``</page>`` (plain files are split over many
+    tasks) and matched on their decoded title before parsing.  One narrow
+    staged table keeps every page's file and match flag, and the raw text of
+    matched pages only; the per-file summary and the parse both read it, so
+    the dumps are read once.  Returns pages scanned and matched and revisions
+    kept per file, plus a total row.
+    """
+    rec = dump_records(spark, paths)
+    rec = rec.withColumn("_title", record_title(F.col("value")))
+    t = ops.cohort_titles(titles)
+    flagged = lookup(rec, t, rec["_title"] == t["_cohort_title"], "left")
+    matched = F.col("_cohort_title").isNotNull()
+    staged = materialize(
+        flagged.select("file_name", matched.alias("matched"), F.when(matched, F.col("value")).alias("value")),
+        "dump-records",
+    )
+    pages = parse_pages(staged.where(F.col("matched")))
+    write_shards(ops.flatten_revisions(ops.filter_to_cohort(pages, titles)), folder)
+    counts = read_shards(spark, folder).groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+    _record(spark, folder, counts)
+    summary = staged.rollup("file_name").agg(
+        F.count(F.lit(1)).alias("pages_scanned"),
+        F.count_if("matched").alias("pages_matched"),
+        F.sum(F.when(F.col("matched"), record_revisions(F.col("value"))).otherwise(0)).cast("long").alias("revisions_kept"),
+    )
+    return summary.orderBy(F.col("file_name").asc_nulls_last())
+
+
 def ingest_dump_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest the saved dump pages of cohort titles as shards; returns the shard rows."""
     folder = out or work_path(spark, "shards")

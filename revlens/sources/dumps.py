@@ -32,3 +32,66 @@ def scan_siteinfo(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.format("xml").schema(SITE_INFO).option("rowTag", "siteinfo").option("ignoreNamespace", True).load(paths)
     return df.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(f.name) for f in SITE_INFO.fields])
+
+
+# XML character entities as they appear in a dump's escaped <title>, and the characters they stand for.
+# '&amp;' is decoded last so that an escaped entity such as '&amp;lt;' stays literal text.
+TITLE_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#039;", "'"), ("&apos;", "'"), ("&amp;", "&"))
+
+
+def _raw_title(record) -> F.Column:
+    title = F.regexp_extract(record, r"<title>([^<]*)</title>", 1)
+    for entity, ch in TITLE_ENTITIES:
+        title = F.replace(title, F.lit(entity), F.lit(ch))
+    return title
+
+
+def dump_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """(file_name, value): the raw text of each ``<page>`` of plain or gzip dumps, split on ``</page>``.
+
+    Plain files are split over many tasks (the XML reader reads one file in
+    one task); gzip files are one task each.  The text before a page's
+    ``<page>`` tag (the site header, white space) is kept in ``value``;
+    :func:`parse_pages` skips it.
+    """
+    prepare(spark)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = spark.read.option("lineSep", "</page>").text(paths)
+    rec = raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    return rec.where(F.col("value").contains("<page>"))
+
+
+def record_title(value) -> F.Column:
+    """The decoded, stripped ``<title>`` of a raw page record, without parsing the XML."""
+    from revlens.functions.textfn import strip
+
+    return strip(_raw_title(value))
+
+
+def record_revisions(value) -> F.Column:
+    """Number of ``<revision>`` elements in a raw page record."""
+    return (F.size(F.split(value, "<revision>")) - 1).cast("long")
+
+
+def parse_pages(records: DataFrame, value: str = "value") -> DataFrame:
+    """Parse raw page records into :data:`DUMP_PAGES` rows (file_name, title, ns, id, redirect, revision)."""
+    body = F.concat(F.expr(f"substring({value}, instr({value}, '<page>'))"), F.lit("</page>"))
+    parsed = records.select("file_name", F.from_xml(body, DUMP_PAGE, {"mode": "FAILFAST"}).alias("p"))
+    return parsed.select("file_name", *[F.col(f"p.{f.name}").alias(f.name) for f in DUMP_PAGE.fields])
+
+
+def scan_dump_records(spark: SparkSession, paths: Sequence[str] | str, titles: DataFrame | None = None) -> DataFrame:
+    """Like :func:`scan_dump`, but splittable, and optionally matched on the title before parsing.
+
+    With ``titles`` (a DataFrame with a ``wikipedia_title`` column), pages
+    are matched on their decoded, stripped ``<title>`` before any XML is
+    parsed, so only cohort pages pay for parsing.
+    """
+    from revlens.operators.joins import lookup
+
+    rec = dump_records(spark, paths)
+    if titles is not None:
+        wanted = titles.select(F.col("wikipedia_title").alias("_wanted")).distinct()
+        rec = rec.withColumn("_title", record_title(F.col("value")))
+        rec = lookup(rec, wanted, rec["_title"] == wanted["_wanted"], "left_semi").drop("_title")
+    return parse_pages(rec)

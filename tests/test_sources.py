@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revlens.operators import ingest
 from revlens.schemas import TITLES
 from revlens.sources.dimensions import read_dimension_csv
-from revlens.sources.dumps import scan_dump, scan_siteinfo
+from revlens.sources.dumps import scan_dump, scan_dump_records, scan_siteinfo
 from revlens.sources.sinks import combine_shards, write_dimension, write_shards
 
 # A made-up two-page history dump: padded and escaped titles, a redirect, a deleted contributor,
@@ -125,3 +125,52 @@ def test_shards_round_trip_and_empty_folder(spark, tmp_path, small):
         combine_shards(spark, str(tmp_path / "nothing"))
     assert rev.groupBy("shard").count().where(F.col("count") > 0).count() == len(
         list((tmp_path / "shards").glob("shard=*")))
+
+
+def test_record_reader_matches_xml_reader(spark, dumps):
+    for path in dumps:
+        a = ingest.flatten_revisions(scan_dump(spark, path))
+        b = ingest.flatten_revisions(scan_dump_records(spark, path))
+        assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+
+
+def test_record_reader_filters_on_decoded_title(spark, dumps):
+    titles = spark.createDataFrame([("Q1", "Smith & Party", "party", ""), ("Q2", "Jane Example", "politician", "")],
+                                   TITLES)
+    pages = scan_dump_records(spark, dumps[0], titles.where("wikidata_id = 'Q1'"))
+    assert [r.title for r in pages.collect()] == ["Smith & Party"]
+    both = scan_dump_records(spark, dumps[0], titles)
+    assert sorted(r.title.strip() for r in both.collect()) == ["Jane Example", "Smith & Party"]
+
+
+def test_record_reader_splits_a_large_plain_file(spark, tmp_path):
+    page = DUMP[DUMP.index("  <page>"):DUMP.index("  </page>") + len("  </page>\n")]
+    head, tail = DUMP[:DUMP.index("  <page>")], "</mediawiki>\n"
+    big = tmp_path / "enwiki-history9.xml"
+    with open(big, "w", encoding="utf-8") as fh:
+        fh.write(head)
+        for _ in range(4000):
+            fh.write(page)
+        fh.write(tail)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+    try:
+        df = scan_dump_records(spark, str(big))
+        assert df.rdd.getNumPartitions() > 1
+        assert df.count() == 4000
+        assert ingest.flatten_revisions(df).count() == 8000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_xml_ingest_equals_page_ingest(spark, dumps, tmp_path):
+    from revlens.plans import ingest as jobs
+
+    titles = spark.createDataFrame([("Q1", "Smith & Party", "party", ""), ("Q2", "Jane Example", "politician", ""),
+                                    ("Q3", "Not In Dump", "politician", "")], TITLES)
+    summary = jobs.ingest_xml_dumps(spark, [dumps[0], dumps[1]], titles, str(tmp_path / "a"))
+    pages = scan_dump(spark, [dumps[0], dumps[1]])
+    want = ingest.ingest_summary(pages, titles)
+    assert sorted(map(repr, summary.collect())) == sorted(map(repr, want.collect()))
+    got = jobs.read_shards(spark, str(tmp_path / "a"))
+    expected = ingest.flatten_revisions(ingest.filter_to_cohort(pages, titles))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.select(*got.columns).collect()))
