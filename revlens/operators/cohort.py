@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revlens.functions import constants as K
@@ -52,8 +52,11 @@ def subclass_closures(claims: DataFrame, root_sets: dict[str, Sequence[str]], ma
         frontier = spark.read.parquet(f"{folder}/round={k - 1}")
         step = frontier.join(edges, frontier["class_id"] == edges["parent"]).select(
             "root_set", F.col("child").alias("class_id")).distinct()
-        step.join(seen, ["root_set", "class_id"], "left_anti").write.parquet(f"{folder}/round={k}")
-        if spark.read.parquet(f"{folder}/round={k}").isEmpty():
+        # The round's row count is observed while it is written: one job per round.
+        added = Observation(f"closure-round-{k}")
+        step.join(seen, ["root_set", "class_id"], "left_anti").observe(added, F.count(F.lit(1)).alias("rows")).write.parquet(
+            f"{folder}/round={k}")
+        if added.get["rows"] == 0:
             return spark.read.parquet(folder).select("root_set", "class_id")
     raise RuntimeError("subclass closure did not converge")
 
