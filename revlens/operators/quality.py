@@ -108,9 +108,14 @@ def byte_deltas(revisions: DataFrame) -> DataFrame:
     parents = revisions.where(F.col("revision_id").isNotNull()).groupBy(F.col("revision_id").alias("_pid")).agg(
         F.min("text_bytes").alias("_lo"), F.max("text_bytes").alias("_hi"))
     parents = parents.select("_pid", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_pbytes"))
-    j = revisions.select("revision_id", "parent_id", "text_bytes").join(
-        parents, F.col("parent_id") == F.col("_pid"), "left")
-    return j.select("revision_id", "parent_id", (F.col("text_bytes") - F.col("_pbytes")).alias("byte_delta"))
+    rows = revisions.select("revision_id", "parent_id", "text_bytes")
+    # Every page's first revision has no parent; those rows skip the join instead of all
+    # hashing to the one partition of the null key.
+    orphans = rows.where(F.col("parent_id").isNull()).select(
+        "revision_id", "parent_id", F.lit(None).cast("long").alias("byte_delta"))
+    j = rows.where(F.col("parent_id").isNotNull()).join(parents, F.col("parent_id") == F.col("_pid"), "left")
+    deltas = j.select("revision_id", "parent_id", (F.col("text_bytes") - F.col("_pbytes")).alias("byte_delta"))
+    return deltas.unionByName(orphans)
 
 
 def edit_mix(revisions: DataFrame) -> DataFrame:
