@@ -30,3 +30,4 @@ def test_scan_prunes_columns(spark, small):
     text = plan_text(trends.party_counts(spark, small))
     read = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read and all("comment" not in line for line in read)
+    assert "EqualTo(event_type,vandalism)" in text
