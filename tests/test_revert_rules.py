@@ -169,3 +169,15 @@ def test_matches_brute_force(spark, pages):
 def test_split_pages_match_brute_force(spark, pages):
     # Tiny thresholds force every page through the many-task ranking and bucketed look-back.
     assert events(spark, pages, hot_rows=2, bucket_size=3) == brute_force(pages)
+
+
+def test_split_path_on_dirty_tables(spark, small, odd):
+    # Thresholds far below the real page sizes push every large page through the many-task path.
+    from revlens.plans.detection import DETECT_VANDALISM_SQL
+    from tests.compare import assert_same
+
+    for root in (small, odd):
+        rev = spark.read.parquet(f"{root}/revision_rows.parquet")
+        parties = detect.party_lookup(spark.read.parquet(f"{root}/party_map.parquet"))
+        ev = detect.detect_vandalism(rev, parties, hot_rows=50, bucket_size=16)
+        assert_same(ev, root, DETECT_VANDALISM_SQL)
