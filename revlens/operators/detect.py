@@ -121,19 +121,25 @@ def detect_vandalism(
     sequenced: DataFrame | None = None,
     hot_rows: int = HOT_KEY_ROWS,
     bucket_size: int = POSITION_BUCKET,
+    group_ids: bool = True,
 ) -> DataFrame:
     """Revert events: vandalism rows and one restoration row per span, 20 columns.
 
     ``parties`` is a (wikipedia_title, party_group) lookup.  ``sequenced``
     may pass in already-positioned revisions.  ``hot_rows`` and
-    ``bucket_size`` say when a page is split over several tasks.
+    ``bucket_size`` say when a page is split over several tasks.  With
+    ``group_ids=False`` the dense span numbering (a global ranking) is
+    skipped and ``vandalism_group_id`` is null, for reports that never read it.
     """
     if sequenced is None:
         base = revisions.select(*REVISION_COLUMNS).withColumn("timestamp_dt", iso_instant("timestamp"))
         sequenced = materialize(sequence_revisions(base, hot_rows), "sequenced")
     # Spans feed both the numbering and the expansion; written once, the look-back shuffle runs once.
     spans = materialize(corroborate(find_reverts(sequenced, keywords, bucket_size)), "spans")
-    spans = number_groups(spans, hot_rows)
+    if group_ids:
+        spans = number_groups(spans, hot_rows)
+    else:
+        spans = spans.withColumn("vandalism_group_id", F.lit(None).cast("long"))
     rows = expand_reverted(spans, sequenced, include_restorer=True)
     restoring = F.col("pos") == F.col("span_pos")
     events = (

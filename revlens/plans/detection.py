@@ -103,7 +103,8 @@ def detection_summary(spark: SparkSession, root: str) -> DataFrame:
 def party_vandalism_and_restoration(spark: SparkSession, root: str) -> DataFrame:
     """Which party's pages are reverted most, and how fast they are restored, from raw revisions."""
     # Only the party and the latency of vandalism rows are kept, so the written table stays narrow.
-    events = detect_events(spark, root).select("event_type", "timestamp", "restoration_time_seconds", "party_group")
+    events = ops.detect_vandalism(_revisions(spark, root), _parties(spark, root), group_ids=False)
+    events = events.select("event_type", "timestamp", "restoration_time_seconds", "party_group")
     v = materialize(trends.vandalism_rows(events).drop("timestamp", "time"), "party-latency")
     counts = trends.party_counts(v).select("party", "n")
     hours = trends.party_restoration(v)
