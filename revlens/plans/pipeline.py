@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,54 +15,71 @@ from revlens.session import materialize, work_path
 from revlens.sources.sinks import combine_shards, write_dimension, write_events, write_shards
 from revlens.sources.tables import read_table
 
-Report = Callable[[DataFrame], DataFrame]
+class Era:
+    """The vandalism rows of one era, and the per-editor table built from them once, when first needed."""
+
+    def __init__(self, v: DataFrame):
+        self.v = v
+        self._editors: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    @property
+    def editors(self) -> DataFrame:
+        with self._lock:
+            if self._editors is None:
+                self._editors = materialize(editors.editor_table(self.v), "editors")
+            return self._editors
+
+
+Report = Callable[[Era], DataFrame]
 
 
 def trend_reports(party_map: DataFrame) -> dict[str, Report]:
     spark = party_map.sparkSession
+    calendar = trends.election_calendar(spark)
     return {
-        "party_counts": trends.party_counts,
-        "party_restoration": trends.party_restoration,
-        "top_months": trends.top_months,
-        "top_weeks": trends.top_weeks,
-        "longest_gap": trends.longest_gap,
-        "election_proximity": lambda v: trends.election_proximity(v, trends.election_calendar(spark)),
-        "most_vandalized": trends.most_vandalized,
-        "least_vandalized": trends.least_vandalized,
-        "restoration_ranking": trends.restoration_ranking,
-        "method_breakdown": trends.method_breakdown,
-        "contributor_split": trends.contributor_split,
-        "party_time_series": trends.party_time_series,
-        "normalized_rates": lambda v: trends.normalized_rates(v, party_map),
-        "seasonality": trends.seasonality,
+        "party_counts": lambda e: trends.party_counts(e.v),
+        "party_restoration": lambda e: trends.party_restoration(e.v),
+        "top_months": lambda e: trends.top_months(e.v),
+        "top_weeks": lambda e: trends.top_weeks(e.v),
+        "longest_gap": lambda e: trends.longest_gap(e.v),
+        "election_proximity": lambda e: trends.election_proximity(e.v, calendar),
+        "most_vandalized": lambda e: trends.most_vandalized(e.v),
+        "least_vandalized": lambda e: trends.least_vandalized(e.v),
+        "restoration_ranking": lambda e: trends.restoration_ranking(e.v),
+        "method_breakdown": lambda e: trends.method_breakdown(e.v),
+        "contributor_split": lambda e: trends.contributor_split(e.v),
+        "party_time_series": lambda e: trends.party_time_series(e.v),
+        "normalized_rates": lambda e: trends.normalized_rates(e.v, party_map),
+        "seasonality": lambda e: trends.seasonality(e.v),
     }
 
 
-def _per_editor(fn: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda v: fn(editors.editor_table(v))
-
-
 EDITOR_REPORTS: dict[str, Report] = {
-    "editor_census": _per_editor(editors.editor_census),
-    "edit_count_stats": _per_editor(editors.edit_count_stats),
-    "edit_count_thresholds": _per_editor(editors.edit_count_thresholds),
-    "edit_count_histogram": _per_editor(editors.edit_count_histogram),
-    "party_loyalty": _per_editor(editors.party_loyalty),
-    "single_party_targets": _per_editor(editors.single_party_targets),
-    "focus_summary": _per_editor(editors.focus_summary),
-    "frequent_editor_mix": _per_editor(editors.frequent_editor_mix),
-    "activity_span": _per_editor(editors.activity_span),
-    "page_diversity": _per_editor(editors.page_diversity),
-    "top_registered": _per_editor(editors.top_registered),
-    "top_pages_per_editor": lambda v: editors.top_pages_per_editor(v, editors.top_registered(editors.editor_table(v))),
-    "compare_editor_types": _per_editor(editors.compare_editor_types),
+    "editor_census": lambda e: editors.editor_census(e.editors),
+    "edit_count_stats": lambda e: editors.edit_count_stats(e.editors),
+    "edit_count_thresholds": lambda e: editors.edit_count_thresholds(e.editors),
+    "edit_count_histogram": lambda e: editors.edit_count_histogram(e.editors),
+    "party_loyalty": lambda e: editors.party_loyalty(e.editors),
+    "single_party_targets": lambda e: editors.single_party_targets(e.editors),
+    "focus_summary": lambda e: editors.focus_summary(e.editors),
+    "frequent_editor_mix": lambda e: editors.frequent_editor_mix(e.editors),
+    "activity_span": lambda e: editors.activity_span(e.editors),
+    "page_diversity": lambda e: editors.page_diversity(e.editors),
+    "top_registered": lambda e: editors.top_registered(e.editors),
+    "top_pages_per_editor": lambda e: editors.top_pages_per_editor(e.v, editors.top_registered(e.editors)),
+    "compare_editor_types": lambda e: editors.compare_editor_types(e.editors),
 }
 # Hour-of-day reports are made for all time only.
 EDITOR_REPORTS_ALL_TIME: dict[str, Report] = {
-    "hourly_profile": editors.hourly_profile,
-    "hourly_extremes": lambda v: editors.hourly_extremes(editors.hourly_profile(v)),
+    "hourly_profile": lambda e: editors.hourly_profile(e.v),
+    "hourly_extremes": lambda e: editors.hourly_extremes(editors.hourly_profile(e.v)),
 }
 
+# Reports written at the same time.  Each is a small aggregate over the same written rows, so
+# running several at once keeps the cluster busy between their short stages.
+CONCURRENT_REPORTS = 4
+
 
 def publish(
     events: DataFrame,
@@ -68,24 +87,30 @@ def publish(
     out: str,
     all_time_only: dict[str, Report] | None = None,
     cutoff: str = ERA_CUTOFF,
+    concurrency: int = CONCURRENT_REPORTS,
 ) -> DataFrame:
     """Run each report over all time and from ``cutoff`` and save it under ``out/<name>``.
 
     The vandalism rows are written once and re-read by every report; each
-    saved table carries an ``era`` column.  Returns (report, era, rows, path).
+    saved table carries an ``era`` column.  Reports run ``concurrency`` at a
+    time; each writes only its own folder.  Returns (report, era, rows, path).
     """
     spark = events.sparkSession
     v = materialize(trends.vandalism_rows(events), "vandalism")
-    eras = {"all_time": v, "since_cutoff": trends.since(v, cutoff)}
-    index = []
+    eras = {"all_time": Era(v), "since_cutoff": Era(trends.since(v, cutoff))}
     plan = [(name, fn, list(eras)) for name, fn in reports.items()]
     plan += [(name, fn, ["all_time"]) for name, fn in (all_time_only or {}).items()]
-    for name, fn, era_names in plan:
+
+    def write(item) -> DataFrame:
+        name, fn, era_names = item
         path = f"{out.rstrip('/')}/{name}"
         for i, era in enumerate(era_names):
             fn(eras[era]).withColumn("era", F.lit(era)).write.mode("overwrite" if i == 0 else "append").parquet(path)
         saved = spark.read.parquet(path).groupBy("era").agg(F.count(F.lit(1)).alias("rows"))
-        index.append(saved.select(F.lit(name).alias("report"), "era", "rows", F.lit(path).alias("path")))
+        return saved.select(F.lit(name).alias("report"), "era", "rows", F.lit(path).alias("path"))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        index = list(pool.map(write, plan))
     result = index[0]
     for part in index[1:]:
         result = result.unionByName(part)

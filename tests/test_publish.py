@@ -20,7 +20,7 @@ def test_published_tables_equal_direct_reports(spark, small, tmp_path):
     out = str(tmp_path / "reports")
     index = pipeline.publish(events, {**reports, **editor_reports}, out, pipeline.EDITOR_REPORTS_ALL_TIME)
     v = trends.vandalism_rows(events)
-    eras = {"all_time": v, "since_cutoff": trends.since(v)}
+    eras = {"all_time": pipeline.Era(v), "since_cutoff": pipeline.Era(trends.since(v))}
     for name, fn in {**reports, **editor_reports}.items():
         saved = spark.read.parquet(f"{out}/{name}")
         for era, data in eras.items():
@@ -29,6 +29,6 @@ def test_published_tables_equal_direct_reports(spark, small, tmp_path):
     for name, fn in pipeline.EDITOR_REPORTS_ALL_TIME.items():
         saved = spark.read.parquet(f"{out}/{name}")
         assert {r.era for r in saved.select("era").distinct().collect()} == {"all_time"}
-        assert rows(saved.drop("era")) == rows(fn(v).select(*saved.drop("era").columns))
+        assert rows(saved.drop("era")) == rows(fn(pipeline.Era(v)).select(*saved.drop("era").columns))
     listed = {(r.report, r.era) for r in index.collect()}
     assert ("party_counts", "since_cutoff") in listed and ("hourly_profile", "all_time") in listed
