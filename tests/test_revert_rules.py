@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from revlens.functions.constants import REVERT_KEYWORDS
 from revlens.operators import detect
@@ -181,3 +182,14 @@ def test_split_path_on_dirty_tables(spark, small, odd):
         parties = detect.party_lookup(spark.read.parquet(f"{root}/party_map.parquet"))
         ev = detect.detect_vandalism(rev, parties, hot_rows=50, bucket_size=16)
         assert_same(ev, root, DETECT_VANDALISM_SQL)
+
+
+def test_row_order_and_partitioning_change_nothing(spark, small):
+    rev = spark.read.parquet(f"{small}/revision_rows.parquet")
+    parties = detect.party_lookup(spark.read.parquet(f"{small}/party_map.parquet"))
+    shuffled = rev.orderBy(F.rand(11)).repartition(7)
+    one = rev.coalesce(1)
+    runs = [detect.detect_vandalism(df, parties) for df in (rev, shuffled, one)]
+    first = sorted(map(repr, runs[0].collect()))
+    for other in runs[1:]:
+        assert sorted(map(repr, other.collect())) == first
