@@ -9,6 +9,7 @@ checkpoint folder, ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Work folders handed out in this process, so that release_work removes only what this run made.
+_MADE: list[str] = []
+_MADE_LOCK = threading.Lock()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/revlens-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/revlens-work/{name}-{uuid.uuid4().hex[:12]}"
+    with _MADE_LOCK:
+        _MADE.append(path)
+    return path
+
+
+def release_work(spark: SparkSession) -> int:
+    """Delete the work folders this process created, once no DataFrame still reads them.
+
+    Only paths handed out by :func:`work_path` in this process are touched;
+    returns how many existed and were removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    with _MADE_LOCK:
+        made, _MADE[:] = list(_MADE), []
+    for p in made:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and fs.delete(path, True):
+            removed += 1
+    return removed
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
