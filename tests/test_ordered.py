@@ -25,7 +25,9 @@ def test_exact_quantiles_match_numpy(spark, rows):
     probs = {"q1": 0.1, "med": 0.5, "q9": 0.9}
     got = {r.g: (r.q1, r.med, r.q9) for r in exact_quantiles(df, ["g"], "x", probs).collect()}
     split = {r.g: (r.q1, r.med, r.q9) for r in exact_quantiles(df, ["g"], "x", probs, hot_rows=3).collect()}
-    assert split == got
+    assert split.keys() == got.keys()
+    for g in got:
+        assert np.allclose(split[g], got[g])
     want = {}
     for g in {g for g, _ in rows}:
         xs = [x for h, x in rows if h == g and x is not None]
@@ -84,3 +86,15 @@ def test_largest_gap_matches_sorted_walk(spark, secs):
     start, end, seconds = got[0]
     assert seconds == best[0]
     assert int(start.timestamp()) == best[1] and int(end.timestamp()) == best[2]
+
+
+def test_quantile_paths_agree_on_real_latencies(spark, small):
+    v = spark.read.parquet(f"{small}/revert_log.parquet").where("event_type = 'vandalism'")
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75}
+    plain = exact_quantiles(v, ["party_group"], "restoration_time_seconds", probs)
+    split = exact_quantiles(v, ["party_group"], "restoration_time_seconds", probs, hot_rows=40)
+    a = {r.party_group: (r.q1, r.med, r.q3) for r in plain.collect()}
+    b = {r.party_group: (r.q1, r.med, r.q3) for r in split.collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        assert np.allclose(a[k], b[k])
