@@ -1,6 +1,7 @@
 """Run one job from the command line and save its result as Parquet.
 
-    spark-submit -m revlens JOB TABLES OUT        (or: python -m revlens JOB TABLES OUT)
+    python -m revlens JOB TABLES OUT
+    spark-submit --py-files revlens.zip revlens/__main__.py JOB TABLES OUT
 
 JOB is the name of a job function in ``revlens.plans`` or ``revlens.streaming``
 (any function taking ``(spark, root)``), TABLES the folder holding the input
