@@ -96,8 +96,13 @@ def publish(
     time; each writes only its own folder.  Returns (report, era, rows, path).
     """
     spark = events.sparkSession
-    v = materialize(trends.vandalism_rows(events), "vandalism")
-    eras = {"all_time": Era(v), "since_cutoff": Era(trends.since(v, cutoff))}
+    # Written once, partitioned by year, so the later era reads only the years it can hold.
+    path = work_path(spark, "vandalism")
+    trends.vandalism_rows(events).withColumn("_year", F.year("time")).write.partitionBy("_year").parquet(path)
+    stored = spark.read.parquet(path)
+    v = stored.drop("_year")
+    later = stored.where(F.col("_year") >= int(cutoff[:4])).drop("_year")
+    eras = {"all_time": Era(v), "since_cutoff": Era(trends.since(later, cutoff))}
     plan = [(name, fn, list(eras)) for name, fn in reports.items()]
     plan += [(name, fn, ["all_time"]) for name, fn in (all_time_only or {}).items()]
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from revlens.operators import trends
 from revlens.plans import pipeline
+from tests.compare import norm
 
 
 def rows(df):
-    return sorted(tuple(map(repr, r)) for r in df.collect())
+    # Doubles to 9 significant digits: a sum's last bits depend on the order rows are added in.
+    return sorted(tuple(repr(norm(x)) for x in r) for r in df.collect())
 
 
 def test_published_tables_equal_direct_reports(spark, small, tmp_path):
