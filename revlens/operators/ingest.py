@@ -15,8 +15,8 @@ from revlens.operators.joins import lookup
 
 
 def shard_name(file_name) -> F.Column:
-    """Trailing digits of the file name without .xml.gz / .xml, else that base name."""
-    base = F.regexp_replace(file_name, r"\.xml(\.gz)?$", "")
+    """Trailing digits of the file name without .xml.gz / .xml.bz2 / .xml, else that base name."""
+    base = F.regexp_replace(file_name, r"\.xml(\.gz|\.bz2)?$", "")
     digits = F.regexp_extract(base, r"(\d+)$", 1)
     return F.when(digits != "", digits).otherwise(base)
 

@@ -174,3 +174,25 @@ def test_xml_ingest_equals_page_ingest(spark, dumps, tmp_path):
     got = jobs.read_shards(spark, str(tmp_path / "a"))
     expected = ingest.flatten_revisions(ingest.filter_to_cohort(pages, titles))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.select(*got.columns).collect()))
+
+
+def test_bzip2_dump_is_split_and_reads_the_same(spark, tmp_path):
+    import bz2
+
+    page = DUMP[DUMP.index("  <page>"):DUMP.index("  </page>") + len("  </page>\n")]
+    head, tail = DUMP[:DUMP.index("  <page>")], "</mediawiki>\n"
+    text = head + page * 6000 + tail
+    plain = tmp_path / "enwiki-history3.xml"
+    plain.write_text(text, encoding="utf-8")
+    packed = tmp_path / "enwiki-history3.xml.bz2"
+    packed.write_bytes(bz2.compress(text.encode("utf-8"), compresslevel=1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(16 * 1024))
+    try:
+        a = scan_dump_records(spark, str(packed))
+        assert a.rdd.getNumPartitions() > 1
+        assert a.count() == 6000
+        b = scan_dump_records(spark, str(plain))
+        assert sorted(map(repr, ingest.flatten_revisions(a).collect())) == sorted(
+            map(repr, ingest.flatten_revisions(b).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
