@@ -176,6 +176,18 @@ def method_breakdown(v: DataFrame) -> DataFrame:
     return with_totals(counts, total).select("detection_method", "n", _ratio(100 * F.col("n"), F.col("_total")).alias("pct")).orderBy(F.desc("n"), "detection_method")
 
 
+def method_by_party(v: DataFrame, parties: Sequence[str] = PARTIES) -> DataFrame:
+    """Per party: vandalism rows, rows whose revert is also named in the restoring comment, and that share.
+
+    All four parties are listed; the share is null for a party without rows.
+    """
+    c = v.groupBy(F.col("party_group").alias("party")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("detection_method") == "both").alias("corroborated"))
+    p = party_frame(v.sparkSession, parties).join(c, "party", "left").orderBy("party_order")
+    n, both = F.coalesce("n", F.lit(0)).cast("long"), F.coalesce("corroborated", F.lit(0)).cast("long")
+    return p.select("party", n.alias("n"), both.alias("corroborated"), _ratio(100 * both, n, None).alias("corroborated_pct"))
+
+
 def contributor_split(v: DataFrame) -> DataFrame:
     a = v.agg(
         F.count(F.lit(1)).alias("rows"),

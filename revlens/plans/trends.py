@@ -66,6 +66,11 @@ def method_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return ops.method_breakdown(vandalism(spark, root))
 
 
+def method_by_party(spark: SparkSession, root: str) -> DataFrame:
+    """Per party, the share of vandalism rows whose revert the restoring comment also names."""
+    return ops.method_by_party(vandalism(spark, root))
+
+
 def contributor_split(spark: SparkSession, root: str) -> DataFrame:
     return ops.contributor_split(vandalism(spark, root))
 
@@ -154,6 +159,11 @@ UNION ALL
 METHOD_BREAKDOWN_SQL = V + """
 SELECT detection_method, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM v GROUP BY 1"""
 
+METHOD_BY_PARTY_SQL = V + f"""
+SELECT party, count(v.party_group) AS n, count(*) FILTER (detection_method = 'both') AS corroborated,
+       100.0 * count(*) FILTER (detection_method = 'both') / nullif(count(v.party_group), 0) AS corroborated_pct
+FROM {PARTY_LIST} LEFT JOIN v ON v.party_group = pl.party GROUP BY party, party_order ORDER BY party_order"""
+
 CONTRIBUTOR_SPLIT_SQL = V + """
 SELECT count(*) AS rows, count(contributor_ip) AS with_ip, count(contributor_username) AS with_username,
        100.0 * count(contributor_ip) / nullif(count(*), 0) AS ip_pct,
