@@ -196,3 +196,23 @@ def test_bzip2_dump_is_split_and_reads_the_same(spark, tmp_path):
             map(repr, ingest.flatten_revisions(b).collect()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_resume_keeps_finished_shards_and_redoes_the_rest(spark, small, tmp_path):
+    from revlens.plans import ingest as jobs
+
+    pages = spark.read.parquet(f"{small}/page_dumps.parquet")
+    titles = spark.read.parquet(f"{small}/wiki_titles.parquet")
+    files = sorted(r[0] for r in pages.select("file_name").distinct().collect())
+    assert len(files) >= 3
+    folder = str(tmp_path / "shards")
+    jobs.ingest_pages(pages.where(F.col("file_name").isin(files[:2])), titles, folder)
+    # A stopped run: one recorded shard got extra rows appended, one more shard was written but never recorded.
+    done = jobs.read_shards(spark, folder)
+    first_shard = done.select("shard").orderBy("shard").first()[0]
+    write_shards(done.where(F.col("shard") == first_shard), folder, mode="append")
+    rest = ingest.flatten_revisions(ingest.filter_to_cohort(pages.where(F.col("file_name") == files[2]), titles))
+    write_shards(rest.limit(3), folder, mode="append")
+    got = jobs.resume_ingest(pages, titles, folder)
+    want = ingest.flatten_revisions(ingest.filter_to_cohort(pages, titles))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
