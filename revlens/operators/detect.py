@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from revlens.functions.constants import OTHER_PARTY, REVERT_KEYWORDS
 from revlens.functions.textfn import contains_any
 from revlens.functions.timefn import iso_instant, seconds_between
-from revlens.operators.joins import lookup
+from revlens.operators.joins import lookup, with_totals
 from revlens.operators.ordered import HOT_KEY_ROWS, POSITION_BUCKET, dense_index, prefix_sum, previous_in_group
 from revlens.schemas import EVENT_COLUMNS, REVISION_COLUMNS
 from revlens.session import materialize
@@ -173,4 +173,4 @@ def detection_summary(revisions: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if(F.col("event_type") == "restoration").alias("restoration_rows"),
         F.count_distinct(F.when(vand, F.col("revision_id"))).alias("flagged_revisions"),
     )
-    return rev.crossJoin(ev)
+    return with_totals(rev, ev)

@@ -32,7 +32,10 @@ def lookup(
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (such as grand totals) to every row.
 
-    ``totals`` must be a global aggregate, so it has exactly one row and the
-    broadcast is bounded.
+    ``totals`` is evaluated once, as a scalar subquery, and must hold at most
+    one row (a global aggregate); more rows are an error.  With no row its
+    columns are null.
     """
-    return df.join(F.broadcast(totals), how="left_outer", on=F.lit(True))
+    packed = totals.select(F.struct(*[F.col(c) for c in totals.columns]).alias("_totals"))
+    return df.select("*", packed.scalar().alias("_totals")).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_totals.{c}").alias(c) for c in totals.columns])
