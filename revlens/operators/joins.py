@@ -15,7 +15,7 @@ def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     Larger inputs are returned unchanged, so the planner falls back to a
     shuffle join (and AQE may still broadcast when runtime sizes allow).
     """
-    n = small.count()
+    n = small.limit(max_rows + 1).count()  # stops early when the input is large
     return F.broadcast(small) if n <= max_rows else small
 
 

@@ -31,3 +31,17 @@ def test_scan_prunes_columns(spark, small):
     read = [line for line in text.splitlines() if "ReadSchema" in line]
     assert read and all("comment" not in line for line in read)
     assert "EqualTo(event_type,vandalism)" in text
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from revlens.operators.joins import lookup
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan_text(lookup(big, small, "k", "left", max_rows=10))
+    # Without Spark's own size-based choice, only the row bound could ask for a broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_text(lookup(big, small, "k", "left", max_rows=9))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
