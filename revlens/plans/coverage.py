@@ -24,54 +24,67 @@ def _titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles and revision rows per shard."""
     return ops.shard_stats(_rev(spark, root))
 
 
 def matched_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles present in the extracted revisions."""
     return ops.matched_titles(_rev(spark, root))
 
 
 def reconcile_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Each expected or extracted title as found, missing or unexpected."""
     return ops.reconcile_titles(_titles(spark, root), _rev(spark, root))
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of found, missing and unexpected titles, total revisions and the coverage percentage."""
     return ops.coverage_summary(_titles(spark, root), _rev(spark, root))
 
 
 def pages_by_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The titles with the most and with the fewest revisions, with their type."""
     return ops.pages_by_revisions(_rev(spark, root), _titles(spark, root))
 
 
 def watchlist_check(spark: SparkSession, root: str, names: Sequence[str] = WATCHLIST) -> DataFrame:
+    """Whether each watched title is listed and extracted, with its revision count."""
     return ops.watchlist_check(names, _titles(spark, root), _rev(spark, root))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of null values in each revision column."""
     return ops.null_profile(_rev(spark, root))
 
 
 def keyword_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of non-null edit comments containing each revert keyword."""
     return ops.keyword_rates(_rev(spark, root))
 
 
 def recurring_hashes(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose content hashes occur on more than one revision, and how often."""
     return ops.recurring_hashes(_rev(spark, root))
 
 
 def byte_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Each revision's size change from its parent revision."""
     return ops.byte_deltas(_rev(spark, root))
 
 
 def edit_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of anonymous and of minor edits."""
     return ops.edit_mix(_rev(spark, root))
 
 
 def revision_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions per page and calendar month."""
     return ops.revision_frequency(_rev(spark, root))
 
 
 def title_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The saved title list as a lookup, the last line of a repeated title winning."""
     return ops.lookup_titles(_titles(spark, root))
 
 

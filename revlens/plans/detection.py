@@ -88,6 +88,7 @@ def detect_vandalism(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def restoration_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One restoration row per revert span, with the restored revision and method."""
     ev = detect_events(spark, root).where(F.col("event_type") == "restoration")
     return ev.select("page_title", "revision_id", "restored_to_revision_id", "detection_method", "party_group")
 

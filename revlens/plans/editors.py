@@ -16,75 +16,93 @@ def editor_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identify_editors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vandalism row's editor id, with anonymous and bot flags."""
     return ops.identify_editors(vandalism(spark, root)).select("revision_id", "vandal_id", "is_anon", "is_bot")
 
 
 def editor_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per editor: rows, first and last edit, active span, distinct pages and parties."""
     return ops.editor_profiles(editor_table(spark, root))
 
 
 def party_focus(spark: SparkSession, root: str) -> DataFrame:
+    """Per editor: share of rows per party and the concentration index (HHI)."""
     return ops.party_focus(editor_table(spark, root))
 
 
 def editor_census(spark: SparkSession, root: str) -> DataFrame:
+    """Editors and their rows as total, anonymous, registered, bot and human."""
     return ops.editor_census(editor_table(spark, root))
 
 
 def edit_count_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, quartiles and maximum of vandalism rows per editor."""
     return ops.edit_count_stats(editor_table(spark, root))
 
 
 def edit_count_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Editors with exactly one row and with at least 2, 5, 10, 50 and 100 rows."""
     return ops.edit_count_thresholds(editor_table(spark, root))
 
 
 def edit_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Editors per log-spaced bin of their row count."""
     return ops.edit_count_histogram(editor_table(spark, root))
 
 
 def party_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """Editors hitting one party versus several, overall and by editor type."""
     return ops.party_loyalty(editor_table(spark, root))
 
 
 def single_party_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Which party the one-party editors hit."""
     return ops.single_party_targets(editor_table(spark, root))
 
 
 def focus_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median concentration index, overall and by editor type."""
     return ops.focus_summary(editor_table(spark, root))
 
 
 def frequent_editor_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Average party shares of editors with at least five rows."""
     return ops.frequent_editor_mix(editor_table(spark, root))
 
 
 def activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """How long editors with two or more rows stay active, overall and by type."""
     return ops.activity_span(editor_table(spark, root))
 
 
 def page_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pages per editor: mean, median and size buckets."""
     return ops.page_diversity(editor_table(spark, root))
 
 
 def top_registered(spark: SparkSession, root: str) -> DataFrame:
+    """The registered editors with the most rows, bots included, with per-party counts."""
     return ops.top_registered(editor_table(spark, root))
 
 
 def top_pages_per_editor(spark: SparkSession, root: str) -> DataFrame:
+    """The most hit pages of each of the busiest registered editors."""
     top = ops.top_registered(editor_table(spark, root))
     return ops.top_pages_per_editor(vandalism(spark, root), top)
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per UTC hour of day for anonymous and registered editors."""
     return ops.hourly_profile(vandalism(spark, root))
 
 
 def hourly_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Busiest and quietest UTC hour of each editor type."""
     return ops.hourly_extremes(ops.hourly_profile(vandalism(spark, root)))
 
 
 def compare_editor_types(spark: SparkSession, root: str) -> DataFrame:
+    """Anonymous and registered editors side by side."""
     return ops.compare_editor_types(editor_table(spark, root))
 
 

@@ -38,18 +38,22 @@ def flatten_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_to_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Dump pages whose stripped title is a cohort title."""
     return ops.filter_to_cohort(_pages(spark, root), _titles(spark, root))
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pages scanned, pages matched and revisions kept per dump file, plus a total."""
     return ops.ingest_summary(_pages(spark, root), _titles(spark, root))
 
 
 def page_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Each dump page with its revision count and its first revision ids."""
     return ops.page_inventory(_pages(spark, root))
 
 
 def dump_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Site metadata and namespaces of each dump file."""
     return ops.dump_catalog(read_table(spark, root, "site_info"))
 
 
@@ -59,6 +63,7 @@ def read_bindings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All revision shards under a folder, with their shard column."""
     return spark.read.schema(SHARDED_REVISIONS).parquet(folder)
 
 

@@ -35,6 +35,7 @@ Report = Callable[[Era], DataFrame]
 
 
 def trend_reports(party_map: DataFrame) -> dict[str, Report]:
+    """The party, time and page reports, keyed by the name of the table each is saved as."""
     spark = party_map.sparkSession
     calendar = trends.election_calendar(spark)
     return {
@@ -123,11 +124,13 @@ def publish(
 
 
 def publish_trend_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save every party, time and page report of the revert log for both eras."""
     events = read_table(spark, root, "revert_log")
     return publish(events, trend_reports(read_table(spark, root, "party_map")), out or work_path(spark, "trend-reports"))
 
 
 def publish_editor_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save every editor report of the revert log for both eras (hourly ones for all time)."""
     events = read_table(spark, root, "revert_log")
     return publish(events, EDITOR_REPORTS, out or work_path(spark, "editor-reports"), EDITOR_REPORTS_ALL_TIME)
 

@@ -27,42 +27,52 @@ def since_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def party_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Vandalism rows per party, with the most and least hit party flagged."""
     return ops.party_counts(vandalism(spark, root))
 
 
 def party_restoration(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median restoration hours per party."""
     return ops.party_restoration(vandalism(spark, root))
 
 
 def top_months(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest calendar months by vandalism rows."""
     return ops.top_months(vandalism(spark, root))
 
 
 def top_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest Monday-to-Sunday weeks by vandalism rows."""
     return ops.top_weeks(vandalism(spark, root))
 
 
 def longest_gap(spark: SparkSession, root: str) -> DataFrame:
+    """The longest quiet period between consecutive vandalism rows."""
     return ops.longest_gap(vandalism(spark, root))
 
 
 def election_proximity(spark: SparkSession, root: str) -> DataFrame:
+    """Vandalism rows in the 90 days before and after each election day."""
     return ops.election_proximity(vandalism(spark, root), ops.election_calendar(spark))
 
 
 def most_vandalized(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with the most vandalism rows."""
     return ops.most_vandalized(vandalism(spark, root))
 
 
 def least_vandalized(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with the fewest vandalism rows among those with any."""
     return ops.least_vandalized(vandalism(spark, root))
 
 
 def restoration_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Pages restored fastest and slowest by median latency."""
     return ops.restoration_ranking(vandalism(spark, root))
 
 
 def method_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Share of vandalism rows per detection method."""
     return ops.method_breakdown(vandalism(spark, root))
 
 
@@ -72,18 +82,22 @@ def method_by_party(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contributor_split(spark: SparkSession, root: str) -> DataFrame:
+    """Vandalism rows with an IP and with a username, counted independently."""
     return ops.contributor_split(vandalism(spark, root))
 
 
 def party_time_series(spark: SparkSession, root: str) -> DataFrame:
+    """Vandalism rows per month and per quarter, one column per party."""
     return ops.party_time_series(vandalism(spark, root))
 
 
 def normalized_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Vandalism per article of each party against its share of articles."""
     return ops.normalized_rates(vandalism(spark, root), read_table(spark, root, "party_map"))
 
 
 def seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Vandalism rows per calendar month across years, with the peak and low months."""
     return ops.seasonality(vandalism(spark, root))
 
 
