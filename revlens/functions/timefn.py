@@ -30,10 +30,12 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def month_start(ts: Column) -> Column:
+    """First day of the UTC month of ``ts``."""
     return F.to_date(F.date_trunc("month", ts))
 
 
 def quarter_start(ts: Column) -> Column:
+    """First day of the UTC quarter of ``ts``."""
     return F.to_date(F.date_trunc("quarter", ts))
 
 

@@ -25,6 +25,7 @@ def _having(claims: DataFrame, prop: str, objects: Iterable[str] | str) -> DataF
 
 
 def humans(claims: DataFrame) -> DataFrame:
+    """Items that are instances of human."""
     return _having(claims, K.P_INSTANCE_OF, K.HUMAN)
 
 
@@ -153,6 +154,7 @@ def affiliations(titles: DataFrame, claims: DataFrame, labels: DataFrame) -> Dat
 
 
 def classify_affiliations(df: DataFrame, column: str = "party_raw", out: str = "party_group") -> DataFrame:
+    """Add the party group implied by a label column."""
     return df.withColumn(out, party_group(F.col(column)))
 
 
@@ -178,6 +180,7 @@ def build_party_dimension(titles: DataFrame, claims: DataFrame, labels: DataFram
 
 
 def dimension_census(titles: DataFrame, parties: DataFrame) -> DataFrame:
+    """Rows per type of the title list and per party group of the party dimension."""
     a = titles.groupBy(F.col("type").alias("value")).agg(F.count(F.lit(1)).alias("n")).withColumn("dimension", F.lit("type"))
     b = parties.groupBy(F.col("party_group").alias("value")).agg(F.count(F.lit(1)).alias("n")).withColumn(
         "dimension", F.lit("party_group"))

@@ -25,6 +25,7 @@ SHARE_COLUMNS = tuple(p.lower() for p in PARTIES)
 
 
 def identify_editors(v: DataFrame) -> DataFrame:
+    """Add vandal_id, is_anon and is_bot to each row."""
     return with_editor(v)
 
 
@@ -52,6 +53,7 @@ def editor_table(v: DataFrame) -> DataFrame:
 
 
 def editor_profiles(t: DataFrame) -> DataFrame:
+    """The profile columns of the per-editor table."""
     return t.select(
         "vandal_id", "edit_count", "is_anon", "is_bot", "first_edit", "last_edit",
         "active_span_seconds", "unique_pages", "unique_parties",
@@ -59,6 +61,7 @@ def editor_profiles(t: DataFrame) -> DataFrame:
 
 
 def party_focus(t: DataFrame) -> DataFrame:
+    """The party shares and concentration index of the per-editor table."""
     return t.select("vandal_id", "edit_count", *SHARE_COLUMNS, "hhi")
 
 
@@ -75,6 +78,7 @@ def _segment_frame(t: DataFrame) -> DataFrame:
 
 
 def editor_census(t: DataFrame) -> DataFrame:
+    """Editors and rows per category (total, anonymous, registered, bot, human), with shares of the total."""
     cats = F.explode(F.array(
         F.lit("total"),
         F.when(F.col("is_anon"), "anonymous").otherwise("registered"),
@@ -97,6 +101,7 @@ def editor_census(t: DataFrame) -> DataFrame:
 
 
 def edit_count_stats(t: DataFrame) -> DataFrame:
+    """Count, mean, exact quartiles and maximum of rows per editor."""
     q = exact_quantiles(t, [], "edit_count", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     a = t.agg(F.count(F.lit(1)).alias("editors"), F.avg("edit_count").alias("mean"), F.max("edit_count").alias("max"))
     return with_totals(a, q).select("editors", "mean", "q1", "median", "q3", F.col("max").cast("long").alias("max"))
@@ -106,6 +111,7 @@ THRESHOLDS = (("1", 1, True), ("2+", 2, False), ("5+", 5, False), ("10+", 10, Fa
 
 
 def edit_count_thresholds(t: DataFrame) -> DataFrame:
+    """Editors with exactly one row and with at least 2, 5, 10, 50 and 100 rows, with shares."""
     aggs = [F.count(F.lit(1)).alias("_all")]
     for name, k, exact in THRESHOLDS:
         cond = (F.col("edit_count") == k) if exact else (F.col("edit_count") >= k)
@@ -144,6 +150,7 @@ def edit_count_histogram(t: DataFrame, bins: int = 49) -> DataFrame:
 
 
 def party_loyalty(t: DataFrame) -> DataFrame:
+    """One-party and multi-party editors per segment (all, anonymous, registered)."""
     s = _segments(t)
     a = s.groupBy("segment").agg(
         F.count_if(F.col("unique_parties") == 1).alias("single"),
@@ -161,6 +168,7 @@ def party_loyalty(t: DataFrame) -> DataFrame:
 
 
 def single_party_targets(t: DataFrame, parties: Sequence[str] = PARTIES) -> DataFrame:
+    """The party each one-party editor hits, counted per party and zero-filled."""
     one = t.where(F.col("unique_parties") == 1)
     target = F.coalesce(*[F.when(F.col(f"n_{p.lower()}") > 0, F.lit(p)) for p in parties])
     c = one.groupBy(target.alias("party")).agg(F.count(F.lit(1)).alias("n"))
@@ -171,6 +179,7 @@ def single_party_targets(t: DataFrame, parties: Sequence[str] = PARTIES) -> Data
 
 
 def focus_summary(t: DataFrame) -> DataFrame:
+    """Editors, mean and exact median HHI per segment."""
     s = _segments(t)
     a = s.groupBy("segment").agg(F.count(F.lit(1)).alias("editors"), F.avg("hhi").alias("mean_hhi"))
     med = exact_quantiles(s, ["segment"], "hhi", {"median_hhi": 0.5})
@@ -179,6 +188,7 @@ def focus_summary(t: DataFrame) -> DataFrame:
 
 
 def frequent_editor_mix(t: DataFrame, min_edits: int = 5, parties: Sequence[str] = PARTIES) -> DataFrame:
+    """Mean and median party shares of editors with at least ``min_edits`` rows; empty if none qualify."""
     q = t.where(F.col("edit_count") >= min_edits)
     stack = ", ".join(f"'{p}', {i}, `{p.lower()}`" for i, p in enumerate(parties))
     long = q.selectExpr(f"stack({len(parties)}, {stack}) as (party, party_order, share)")
@@ -189,6 +199,7 @@ def frequent_editor_mix(t: DataFrame, min_edits: int = 5, parties: Sequence[str]
 
 
 def activity_span(t: DataFrame) -> DataFrame:
+    """Active-span statistics of editors with two or more rows, per segment."""
     s = _segments(t)
     all_n = s.groupBy("segment").agg(F.count(F.lit(1)).alias("_all"))
     m = s.where(F.col("edit_count") >= 2)
@@ -209,6 +220,7 @@ def activity_span(t: DataFrame) -> DataFrame:
 
 
 def page_diversity(t: DataFrame) -> DataFrame:
+    """Mean and median distinct pages per editor, and editors with 1, 2-5 and over 5 pages."""
     p = F.col("unique_pages")
     a = t.agg(
         F.avg(p).alias("mean_pages"), F.count_if(p == 1).alias("one_page"),
@@ -219,6 +231,7 @@ def page_diversity(t: DataFrame) -> DataFrame:
 
 
 def top_registered(t: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` registered editors (bots included) with the most rows, ties by id."""
     order = [F.desc("edit_count"), F.asc("vandal_id")]
     top = t.where(~F.col("is_anon")).orderBy(*order).limit(n)
     return top.select(
@@ -239,6 +252,7 @@ def top_pages_per_editor(v: DataFrame, editors: DataFrame, n: int = 5) -> DataFr
 
 
 def hourly_profile(v: DataFrame) -> DataFrame:
+    """Rows per UTC hour for each editor type, all 24 hours listed, with the share of that type."""
     spark = v.sparkSession
     e = with_editor(v).where(F.col("time").isNotNull())
     c = e.groupBy("is_anon", F.hour("time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
@@ -249,6 +263,7 @@ def hourly_profile(v: DataFrame) -> DataFrame:
 
 
 def hourly_extremes(hourly: DataFrame) -> DataFrame:
+    """Busiest and quietest hour per editor type; the earliest hour wins ties."""
     return hourly.groupBy("is_anon").agg(
         F.min_by("hour", F.struct(-F.col("n"), F.col("hour"))).alias("peak_hour"),
         F.max("n").alias("peak_n"),
@@ -258,6 +273,7 @@ def hourly_extremes(hourly: DataFrame) -> DataFrame:
 
 
 def compare_editor_types(t: DataFrame) -> DataFrame:
+    """Per editor type: editors, rows, mean and median rows, pages, HHI, one-edit share and span."""
     multi = F.col("edit_count") >= 2
     a = t.groupBy("is_anon").agg(
         F.count(F.lit(1)).alias("editors"), F.sum("edit_count").cast("long").alias("edits"),

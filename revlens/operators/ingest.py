@@ -47,6 +47,7 @@ def flatten_revisions(pages: DataFrame) -> DataFrame:
 
 
 def cohort_titles(titles: DataFrame) -> DataFrame:
+    """Distinct cohort titles, as the one column a page filter joins on."""
     return titles.select(F.col("wikipedia_title").alias("_cohort_title")).distinct()
 
 

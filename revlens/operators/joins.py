@@ -26,6 +26,7 @@ def lookup(
     how: str = "left",
     max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
     return big.join(sized_broadcast(small, max_rows), on, how)
 
 

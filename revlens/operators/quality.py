@@ -15,11 +15,13 @@ from revlens.operators.ordered import prefix_sum
 
 
 def shard_stats(revisions: DataFrame) -> DataFrame:
+    """Distinct titles and rows per shard."""
     return revisions.groupBy("shard").agg(
         F.count_distinct("page_title").alias("pages"), F.count(F.lit(1)).alias("revisions")).orderBy("shard")
 
 
 def matched_titles(revisions: DataFrame) -> DataFrame:
+    """Distinct page titles."""
     return revisions.select("page_title").distinct()
 
 
@@ -33,6 +35,7 @@ def reconcile_titles(titles: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def coverage_summary(titles: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One row of title counts, revision total and coverage percentage (0 when nothing is expected)."""
     r = reconcile_titles(titles, revisions).agg(
         F.count_if(F.col("status") != "unexpected").alias("expected"),
         F.count_if(F.col("status") == "found").alias("found"),
@@ -63,6 +66,7 @@ def pages_by_revisions(revisions: DataFrame, titles: DataFrame, n: int = 20) ->
 
 
 def watchlist_check(names: Sequence[str], titles: DataFrame, revisions: DataFrame) -> DataFrame:
+    """For each name: NOT IN LIST, FOUND or MISSING, with its revision count."""
     spark = titles.sparkSession
     w = spark.createDataFrame([(x, i) for i, x in enumerate(names)], "name string, _o int")
     listed = titles.select(F.col("wikipedia_title").alias("_l")).join(
@@ -76,6 +80,7 @@ def watchlist_check(names: Sequence[str], titles: DataFrame, revisions: DataFram
 
 
 def null_profile(df: DataFrame) -> DataFrame:
+    """Percentage of nulls per column, one row per column."""
     cols = df.columns
     a = df.agg(F.count(F.lit(1)).alias("_all"), *[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c}', _{i}" for i, c in enumerate(cols))
@@ -85,6 +90,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def keyword_rates(revisions: DataFrame, keywords: Sequence[str] = REVERT_KEYWORDS) -> DataFrame:
+    """Per keyword, comments containing it and their share of non-null comments."""
     low = F.lower(F.col("comment"))
     a = revisions.agg(F.count("comment").alias("_den"), *[F.count_if(low.contains(k)).alias(f"_{i}") for i, k in enumerate(keywords)])
     stack = ", ".join(f"'{k}', {i}, _{i}" for i, k in enumerate(keywords))
@@ -94,6 +100,7 @@ def keyword_rates(revisions: DataFrame, keywords: Sequence[str] = REVERT_KEYWORD
 
 
 def recurring_hashes(revisions: DataFrame) -> DataFrame:
+    """Per page, hashes seen on more than one row and the largest repeat count."""
     h = revisions.where(F.col("text_sha1").isNotNull() & (F.col("text_sha1") != ""))
     per = h.groupBy("page_title", "text_sha1").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
     return per.groupBy("page_title").agg(F.count(F.lit(1)).alias("n_hashes"), F.max("_c").alias("max_repeats"))
@@ -119,6 +126,7 @@ def byte_deltas(revisions: DataFrame) -> DataFrame:
 
 
 def edit_mix(revisions: DataFrame) -> DataFrame:
+    """Percentages of anonymous and of minor edits."""
     return revisions.agg(
         F.try_divide(100.0 * F.count("contributor_ip"), F.count(F.lit(1)).cast("double")).alias("anon_pct"),
         F.try_divide(100.0 * F.count_if(F.col("is_minor")), F.count(F.lit(1)).cast("double")).alias("minor_pct"),
@@ -126,6 +134,7 @@ def edit_mix(revisions: DataFrame) -> DataFrame:
 
 
 def revision_frequency(revisions: DataFrame) -> DataFrame:
+    """Rows per page and month of a parseable timestamp."""
     t = revisions.withColumn("_t", iso_instant("timestamp")).where(F.col("_t").isNotNull())
     return t.groupBy("page_title", month_start(F.col("_t")).alias("period")).agg(F.count(F.lit(1)).alias("n"))
 

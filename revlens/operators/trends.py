@@ -37,6 +37,7 @@ def since(v: DataFrame, cutoff: str = ERA_CUTOFF) -> DataFrame:
 
 
 def since_counts(v: DataFrame, cutoff: str = ERA_CUTOFF) -> DataFrame:
+    """Rows at or after ``cutoff`` and rows before it; unknown times count in neither."""
     c = iso_instant(F.lit(cutoff))
     return v.agg(F.count_if(F.col("time") >= c).alias("kept"), F.count_if(F.col("time") < c).alias("excluded"))
 
@@ -97,16 +98,19 @@ def _top(df: DataFrame, label: str, n: int, label_order: Column | None = None) -
 
 
 def top_months(v: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` busiest yyyy-MM months, ties by label."""
     m = v.where(F.col("time").isNotNull()).select(F.date_format("time", "yyyy-MM").alias("month"))
     return _top(m, "month", n)
 
 
 def top_weeks(v: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` busiest Monday-to-Sunday weeks, ties by label."""
     w = v.where(F.col("time").isNotNull()).select(week_label(F.col("time")).alias("week"))
     return _top(w, "week", n)
 
 
 def longest_gap(v: DataFrame) -> DataFrame:
+    """The longest gap between consecutive times, with whole days."""
     g = largest_gap(v, "time")
     return g.withColumn("days", F.floor(F.col("seconds") / 86400).cast("long"))
 
@@ -141,16 +145,19 @@ def election_proximity(v: DataFrame, elections: DataFrame, days: int = ELECTION_
 
 
 def page_counts(v: DataFrame) -> DataFrame:
+    """Rows per page and party."""
     return v.groupBy("page_title", "party_group").agg(F.count(F.lit(1)).alias("n"))
 
 
 def most_vandalized(v: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` pages with the most rows, ties by title."""
     order = [F.desc("n"), F.asc("page_title"), F.asc("party_group")]
     top = page_counts(v).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "page_title", "party_group", "n")
 
 
 def least_vandalized(v: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` pages with the fewest rows, ties by title."""
     order = [F.asc("n"), F.asc("page_title"), F.asc("party_group")]
     top = page_counts(v).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "page_title", "party_group", "n")
@@ -171,6 +178,7 @@ def restoration_ranking(v: DataFrame, n: int = 5, min_events: int = 5) -> DataFr
 
 
 def method_breakdown(v: DataFrame) -> DataFrame:
+    """Rows and share per detection method, largest first."""
     counts = v.groupBy("detection_method").agg(F.count(F.lit(1)).alias("n"))
     total = v.agg(F.count(F.lit(1)).alias("_total"))
     return with_totals(counts, total).select("detection_method", "n", _ratio(100 * F.col("n"), F.col("_total")).alias("pct")).orderBy(F.desc("n"), "detection_method")
@@ -189,6 +197,7 @@ def method_by_party(v: DataFrame, parties: Sequence[str] = PARTIES) -> DataFrame
 
 
 def contributor_split(v: DataFrame) -> DataFrame:
+    """Rows with an IP and rows with a username, counted independently, with shares."""
     a = v.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("contributor_ip").alias("with_ip"),

@@ -2,6 +2,7 @@
 
 # A timestamp string read as an ISO-8601 instant ('T' or space, optional Z).
 def iso_sql(col: str) -> str:
+    """DuckDB expression reading a timestamp string as an ISO-8601 instant, null when malformed."""
     return (
         "CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?Z?') "
         "THEN try_cast(regexp_replace(trim({c}), 'Z$', '') AS TIMESTAMP) END"

@@ -87,4 +87,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -19,6 +19,7 @@ from revlens.sources.tables import table_pattern
 
 
 def party_month_counts(events: DataFrame) -> DataFrame:
+    """Vandalism rows with a known time per party and month."""
     v = events.where(F.col("event_type") == "vandalism").withColumn("time", iso_instant("timestamp"))
     v = v.where(F.col("time").isNotNull())
     return v.groupBy("party_group", month_start(F.col("time")).alias("month")).agg(F.count(F.lit(1)).alias("n"))
