@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import detection, editors, ingest, trends
+from revlens.plans import coverage, detection, editors, ingest, trends
 
 FACT_JOBS = [
     detection.sequence_revisions, detection.find_reverts, detection.expand_reverted, detection.detect_events,
-    ingest.ingest_dump_history, trends.party_counts, trends.election_proximity, editors.editor_profiles,
-    editors.top_pages_per_editor,
+    detection.detection_summary, detection.revert_span_depths, ingest.ingest_dump_history, ingest.ingest_summary,
+    trends.party_counts, trends.party_restoration, trends.election_proximity, trends.restoration_ranking,
+    trends.method_breakdown, trends.normalized_rates, trends.seasonality, trends.longest_gap,
+    editors.editor_profiles, editors.editor_census, editors.edit_count_stats, editors.activity_span,
+    editors.top_pages_per_editor, coverage.byte_deltas, coverage.coverage_summary, coverage.pages_by_revisions,
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
