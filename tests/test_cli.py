@@ -8,7 +8,8 @@ from revlens.__main__ import jobs, main
 def test_lists_jobs():
     names = jobs()
     for name in ("detect_vandalism", "party_counts", "build_cohort_titles", "stream_revert_detection",
-                 "publish_editor_reports", "ingest_dump_history", "restoration_by_year"):
+                 "publish_editor_reports", "ingest_dump_history", "restoration_by_year", "revert_span_depths",
+                 "method_by_party"):
         assert name in names
 
 
