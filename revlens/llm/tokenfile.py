@@ -19,8 +19,11 @@ lost executor leaves no half-written file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from revlens.llm.words import BLOCK_BYTES, split_words, text_bytes
 from revlens.session import shuffle_partitions, work_path
@@ -39,7 +43,24 @@ INDEX_RECORD = np.dtype([("doc_id", "<i8"), ("start", "<i8")])
 NO_ID = -(1 << 63)
 
 # Words a task remembers the ids of before it starts afresh.
-CACHED_WORDS = 1 << 21
+CACHED_WORDS = 1 << 20
+
+
+# Letters that normalising leaves composed and that lower-case one by one.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Each task runs on one core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
+
+class ByteLetters(dict):
+    """For ``str.translate``: how the library spells a character's bytes."""
+
+    SPELL = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelt = self.SPELL.pre_tokenize_str(chr(code))[0][0]
+        return spelt
 
 
 class WordEncoder:
@@ -56,6 +77,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(config)
         self.end_id = end_id
         self.dtype = id_type(self.tokenizer.get_vocab_size(), end_id)
+        self.letters = ByteLetters()
         self.plain = self._plain_words()
         self.stands_alone = self._full([" \n ".join(self.PROBE)])[0] == [i for ids in self._full(self.PROBE) for i in ids]
         self._clear()
@@ -69,20 +91,29 @@ class WordEncoder:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _plain_words(self) -> bool:
-        """Whether a lower-case ASCII word and the full stop or comma after it are encoded apart and as they stand."""
-        model = self.tokenizer.model
-        return all(self._full([w + t])[0] == [x.id for p in (w.lower(), t) if p for x in model.tokenize(p)]
-                   for w in ("a", "Reer", "unthinkable", "zqxjv") for t in ("", ".", ","))
+        """Whether Latin words, and the full stop or comma after them, can go to the model directly."""
+        try:
+            return all(self._full([w + t])[0] == self._direct(w) + (self._direct(t) if t else [])
+                       for w in ("a", "Reer", "unthinkable", "zqxjv", "Être", "größe", "niño") for t in ("", ".", ","))
+        except Exception as e:  # the library raises plain exceptions for pieces that a model cannot take
+            if type(e) is not Exception:
+                raise
+            return False
+
+    def _direct(self, piece: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(piece.lower().translate(self.letters))]
 
     def _words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; plain words skip normalising and splitting, which take most of the time."""
-        out: list[list[int] | None] = [None] * len(words)
-        rest, tokenize = [], self.tokenizer.model.tokenize
-        tails = {"": [], **{t: [x.id for x in tokenize(t)] for t in (".", ",") if self.plain}}
+        if not self.plain:
+            return self._full(words)
+        out: list[list[int]] = [[]] * len(words)
+        rest, direct, latin = [], self._direct, LATIN.fullmatch
+        tails = {"": [], ".": direct("."), ",": direct(",")}
         for i, word in enumerate(words):
             core, tail = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if self.plain and core.isascii() and core.isalpha():
-                out[i] = [x.id for x in tokenize(core.lower())] + tails[tail]
+            if latin(core):
+                out[i] = direct(core) + tails[tail]
             else:
                 rest.append(i)
         for i, ids in zip(rest, self._full([words[i] for i in rest])):
@@ -92,7 +123,7 @@ class WordEncoder:
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         ids = self._words(words)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        new = np.fromiter((i for x in ids for i in x), self.dtype, int(lengths.sum()))
+        new = np.fromiter(chain.from_iterable(ids), self.dtype, int(lengths.sum()))
         k = len(self.slot)
         while k + len(ids) > len(self.first):
             self.first, self.length = np.concatenate([self.first] * 2), np.concatenate([self.length] * 2)
@@ -132,8 +163,16 @@ class WordEncoder:
         ends = np.cumsum(lengths)
         ids = self.pool[np.repeat(self.first[slots] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(words.counts)])]
+        ids = np.insert(ids, cuts[1:], self.end_id)
+        cuts += np.arange(len(cuts))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            yield np.append(ids[a:b], self.dtype.type(self.end_id))
+            yield ids[a:b]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(config: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share the known words."""
+    return WordEncoder(config, end_id)
 
 
 def id_type(vocabulary: int, end_id: int) -> np.dtype:
@@ -156,7 +195,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         config = spark.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row, total = WordEncoder(config.value, end_id), 0, 0
+        encoder, row, total = shared_encoder(config.value, end_id), 0, 0
         for batch in batches:
             ids = list(encoder.encode(batch["text"]))
             if not ids:
