@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.sample import fold, per_class_sample
-from revlens.llm.words import _BASE, _INVERSE, _VALUES, Words, _powers, blocks, mix
+from revlens.llm.words import _BASE, _INVERSE, _VALUES, HashIndex, Words, _powers, blocks, mix
 from revlens.sources.tables import read_table
 
 SAMPLE_PER_LABEL = 4000
@@ -59,33 +59,7 @@ def patterns(w: Words) -> np.ndarray:
     return np.stack([capitals > 0.3 * size, shouts > 0.05 * size, w.counts < 5], axis=1)
 
 
-class SignTable:
-    """Finds the place of known sign hashes in a direct-address table."""
-
-    BITS = 20
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = np.append(hashes, np.uint64(0))
-        self.table = np.full(1 << self.BITS, len(hashes), np.int32)
-        self.more: dict[int, int] = {}
-        for i, h in enumerate(hashes.tolist()):
-            at = h & ((1 << self.BITS) - 1)
-            if self.table[at] == len(hashes):
-                self.table[at] = i
-            else:
-                self.more[h] = i  # shares its slot with another sign
-
-    def find(self, h: np.ndarray) -> np.ndarray:
-        """The place of each hash, or -1."""
-        at = self.table[(h & np.uint64((1 << self.BITS) - 1)).astype(np.int64)]
-        out = np.where(self.hashes[at] == h, at, -1)
-        out[at == len(self.hashes) - 1] = -1
-        for other, i in self.more.items():
-            out[h == np.uint64(other)] = i
-        return out
-
-
-def votes(column: pa.Array, table: SignTable, n_signs: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def votes(column: pa.Array, table: HashIndex, n_signs: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Per run of texts: its first row, the (text, sign) pairs present, and the pattern votes."""
     for row, w in blocks(column):
         h, text = signs(w)
@@ -96,7 +70,7 @@ def votes(column: pa.Array, table: SignTable, n_signs: int) -> Iterator[tuple[in
 
 def _vote_matrix(column: pa.Array, hashes: np.ndarray) -> np.ndarray:
     out = np.zeros((len(column), len(hashes) + PATTERNS), np.float32)
-    for row, text, sign, form in votes(column, SignTable(hashes), max(len(hashes), 1)):
+    for row, text, sign, form in votes(column, HashIndex(hashes), max(len(hashes), 1)):
         out[row + text, sign] = 1
         out[row:row + len(form), len(hashes):] = form
     return out
@@ -173,7 +147,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 12, penalty: float =
 
 @dataclass
 class ToxicityModel:
-    table: SignTable
+    table: HashIndex
     weights: np.ndarray
     bias: float
 
@@ -191,11 +165,11 @@ def fit(texts: list[str | None], toxic: list[int], unlabelled: list[str | None]
     column, known = pa.array([*texts, *unlabelled], pa.string()), np.array([*toxic, *[-1] * len(unlabelled)], dtype=np.int64)
     if not (known == 1).any() or not (known == 0).any():
         certain = bool((known == 1).any())
-        return ToxicityModel(SignTable(np.zeros(0, np.uint64)), np.zeros(PATTERNS), 5.0 if certain else -5.0)
+        return ToxicityModel(HashIndex(np.zeros(0, np.uint64)), np.zeros(PATTERNS), 5.0 if certain else -5.0)
     lexicon = mine_lexicon(column.slice(0, len(toxic)), known[:len(toxic)])
     matrix = _vote_matrix(column, lexicon)
     weights, bias = fit_linear(matrix, label_posteriors(matrix, known))
-    return ToxicityModel(SignTable(lexicon), weights, bias)
+    return ToxicityModel(HashIndex(lexicon), weights, bias)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, unlabelled: int = UNLABELLED) -> ToxicityModel:

@@ -135,3 +135,29 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
             tail[has] = (tail[has] + h[(ends[short] - counts[short])[has] + i]) * np.uint64(_BASE)
         hashes, of = np.concatenate([hashes, mix(tail)]), np.concatenate([of, short])
     return hashes, of
+
+
+class HashIndex:
+    """Finds the place of known hashes in a direct-address table."""
+
+    BITS = 20
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.append(hashes, np.uint64(0))
+        self.table = np.full(1 << self.BITS, len(hashes), np.int32)
+        self.more: dict[int, int] = {}
+        for i, h in enumerate(hashes.tolist()):
+            at = h & ((1 << self.BITS) - 1)
+            if self.table[at] == len(hashes):
+                self.table[at] = i
+            else:
+                self.more[h] = i  # shares its slot with another hash
+
+    def find(self, h: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1."""
+        at = self.table[(h & np.uint64((1 << self.BITS) - 1)).astype(np.int64)]
+        out = np.where(self.hashes[at] == h, at, -1)
+        out[at == len(self.hashes) - 1] = -1
+        for other, i in self.more.items():
+            out[h == np.uint64(other)] = i
+        return out
