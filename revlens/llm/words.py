@@ -138,26 +138,32 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class HashIndex:
-    """Finds the place of known hashes in a direct-address table."""
+    """Finds the place of known hashes in direct-address tables.
+
+    Hashes that share a slot of one table go on to the next, which looks at other bits.
+    """
 
     BITS = 20
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = np.append(hashes, np.uint64(0))
-        self.table = np.full(1 << self.BITS, len(hashes), np.int32)
-        self.more: dict[int, int] = {}
-        for i, h in enumerate(hashes.tolist()):
-            at = h & ((1 << self.BITS) - 1)
-            if self.table[at] == len(hashes):
-                self.table[at] = i
-            else:
-                self.more[h] = i  # shares its slot with another hash
+        self.tables: list[np.ndarray] = []
+        left = np.arange(len(hashes))
+        while len(left):
+            slots, first = np.unique(self._slot(hashes[left], len(self.tables)), return_index=True)
+            table = np.full(1 << self.BITS, len(hashes), np.int32)
+            table[slots] = left[first]
+            self.tables.append(table)
+            left = np.delete(left, first)
+
+    def _slot(self, h: np.ndarray, level: int) -> np.ndarray:
+        return ((h >> np.uint64(7 * level % 44)) & np.uint64((1 << self.BITS) - 1)).astype(np.int64)
 
     def find(self, h: np.ndarray) -> np.ndarray:
         """The place of each hash, or -1."""
-        at = self.table[(h & np.uint64((1 << self.BITS) - 1)).astype(np.int64)]
-        out = np.where(self.hashes[at] == h, at, -1)
-        out[at == len(self.hashes) - 1] = -1
-        for other, i in self.more.items():
-            out[h == np.uint64(other)] = i
+        out = np.full(len(h), -1, np.int64)
+        for level, table in enumerate(self.tables):
+            at = table[self._slot(h, level)]
+            hit = (self.hashes[at] == h) & (at < len(self.hashes) - 1)
+            out[hit] = at[hit]
         return out
