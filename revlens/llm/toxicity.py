@@ -208,3 +208,14 @@ def score_toxicity(spark, root: str) -> DataFrame:
     learn = fold("doc_id", 5) != 0
     model = train(docs.where(learn), labels.where(learn))
     return score(docs, model, {"doc_id": F.col("doc_id"), "held_out": fold("doc_id", 5) == 0})
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that the model does not call toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.score(batch["text"]) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
