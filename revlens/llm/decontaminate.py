@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import HashIndex, Words, blocks, split_words, text_bytes
+from revlens.llm.words import HashIndex, Words, blocks, letters_only, split_words, text_bytes
 from revlens.session import materialize
 from revlens.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def window_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, windows = np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            for _, w in blocks(batch["text"]):
+            for _, w in blocks(batch["text"], letters=True):
                 window, n, _ = _half_windows(w)
                 at = index.value.find(w.hashes)
                 pairs = np.unique(window[at >= 0] * len(terms) + at[at >= 0])
@@ -137,7 +137,8 @@ class Benchmark:
 
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
-    w = split_words(*text_bytes(pa.array(texts, pa.string())))
+    data, bounds = text_bytes(pa.array(texts, pa.string()))
+    w = split_words(letters_only(data), bounds)
     return np.split(w.hashes, np.cumsum(w.counts)[:-1])
 
 
@@ -171,7 +172,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``; without
     one, a passage's last words take its place.  Null and empty texts hold no
     passage, and a passage without words is in no document.  Clean documents
-    have no row.  Passages are told by their words, in any case of A-Z.
+    have no row.  Case, punctuation and white space do not count.
     """
     parts = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -191,7 +192,7 @@ def _search(docs: DataFrame, block: Benchmark, schema: str) -> DataFrame:
         b = shared.value
         for batch in batches:
             hits = []
-            for row, w in blocks(batch["text"]):
+            for row, w in blocks(batch["text"], letters=True):
                 ends = np.cumsum(w.counts)
                 for text, start, item, cosine in zip(*(x.tolist() for x in b.candidates(w))):
                     size = len(b.words[item])

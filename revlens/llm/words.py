@@ -22,6 +22,8 @@ BLOCK_BYTES = 1 << 17
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+_LETTERS = _FOLD.copy()
+_LETTERS[[i for i in range(128) if not chr(i).isalnum()]] = 32
 _BASE = 0x9E3779B97F4A7C1B
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _EXACT = np.random.default_rng(20_240_501).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -95,9 +97,21 @@ def split_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Word
     return Words(hashes, np.repeat(np.arange(n), counts), start, end, counts, data, bounds)
 
 
-def blocks(column: pa.Array | pa.ChunkedArray, fold: bool = True) -> Iterator[tuple[int, Words]]:
-    """Words of a string column in runs of whole texts of about ``BLOCK_BYTES``, with each run's first row."""
+def letters_only(data: np.ndarray) -> np.ndarray:
+    """``data`` with ASCII punctuation as spaces and the capitals of the Latin-1 range lowered, for matching texts typed differently."""
+    out = _LETTERS[data]
+    out[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)] += 0x20
+    return out
+
+
+def blocks(column: pa.Array | pa.ChunkedArray, fold: bool = True, letters: bool = False) -> Iterator[tuple[int, Words]]:
+    """Words of a string column in runs of whole texts of about ``BLOCK_BYTES``, with each run's first row.
+
+    ``letters`` applies :func:`letters_only` first.
+    """
     data, bounds = text_bytes(column)
+    if letters:
+        data = letters_only(data)
     row, n = 0, len(bounds) - 1
     while row < n:
         to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, side="right")) - 1)
