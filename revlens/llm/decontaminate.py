@@ -2,8 +2,8 @@
 
 Benchmark passages become TF-IDF vectors, with document frequencies counted
 over the whole corpus.  A distributed randomised SVD gives their latent space.
-Every window of every document that shares enough uncommon words with the
-benchmark is placed in that space, and passages with a high cosine are its
+Every window of every document that holds enough of the passages' rarest
+words is placed in that space, and passages with a high cosine are its
 candidates.  A candidate is confirmed by the longest common subsequence of
 words: long enough for a copy, or, for a paraphrase, fairly long and holding
 the passage's answer.
@@ -26,8 +26,8 @@ from revlens.sources.tables import read_table
 WINDOW = 64  # words; windows start every half window
 RANK = 256
 ITEMS_AT_ONCE = 10_000  # benchmark passages searched in one pass over the corpus
-COMMON = 0.01  # words in a larger share of all windows do not help to find a passage
-SHARED = 3  # uncommon benchmark words a window must hold
+SIGNALS = 8  # the rarest words of each passage
+SHARED = 3  # of these a window must hold
 COSINE = 0.4
 COPIED, PARAPHRASED = 0.8, 0.6  # share of a passage's words found in order
 ANSWER_WORDS = 3
@@ -100,7 +100,8 @@ class Benchmark:
     answers: list[np.ndarray]
     index: HashIndex
     idf: np.ndarray
-    uncommon: np.ndarray
+    signal: np.ndarray  # whether a term is among the rarest of a passage
+    shared: int
     space: np.ndarray  # terms x rank
     latent: np.ndarray  # passages x rank, unit length
 
@@ -108,10 +109,15 @@ class Benchmark:
         """Windows and passages that are close: text, first word, passage, cosine."""
         at = self.index.find(w.hashes)
         half, n, first = _half_windows(w)
-        known = np.flatnonzero(at >= 0)
+        rare = np.flatnonzero((at >= 0) & self.signal[at])
+        likely = np.bincount(half[rare], minlength=n + 1)
+        likely = likely[:-1] + likely[1:] > self.shared - 1  # repeats count here, so no rich window is missed
+        near = likely.copy()
+        near[1:] |= likely[:-1]
+        known = np.flatnonzero((at >= 0) & near[half])
         pairs = np.unique(np.concatenate([half[known], np.maximum(half[known] - 1, first[w.text[known]])]) * len(self.idf) + np.tile(at[known], 2))
         window, term = pairs // len(self.idf), pairs % len(self.idf)
-        rich = np.bincount(window, weights=self.uncommon[term], minlength=n) >= SHARED
+        rich = np.bincount(window, weights=self.signal[term], minlength=n) > self.shared - 1
         window, term = window[rich[window]], term[rich[window]]
         kept, row = np.unique(window, return_inverse=True)
         if not len(kept):
@@ -157,12 +163,14 @@ def prepare(docs: DataFrame, benchmark: DataFrame, part: int, parts: int) -> Ben
     idf = np.log((windows + 1) / (counts + 1)) + 1e-3
     index = HashIndex(terms)
     sparse = [np.unique(index.find(w)) for w in words]
+    rarest = [t[np.argsort(counts[t], kind="stable")[:SIGNALS]] for t in sparse]
+    signal = np.isin(np.arange(len(terms)), np.concatenate(rarest))
     unit = [idf[t] / np.linalg.norm(idf[t]) for t in sparse]
     frame = docs.sparkSession.createDataFrame([(t.tolist(), u.tolist()) for t, u in zip(sparse, unit)], "term array<long>, weight array<double>")
     space = latent_space(frame, len(terms))
     latent = np.stack([u @ space[t] for t, u in zip(sparse, unit)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Benchmark([r["item_id"] for r in rows], words, answers, index, idf.astype(np.float32), counts <= max(COMMON * windows, 3),
+    return Benchmark([r["item_id"] for r in rows], words, answers, index, idf.astype(np.float32), signal, min(SHARED, *map(len, rarest)),
                      space.astype(np.float32), latent.astype(np.float32))
 
 

@@ -110,12 +110,11 @@ def blocks(column: pa.Array | pa.ChunkedArray, fold: bool = True, letters: bool
     ``letters`` applies :func:`letters_only` first.
     """
     data, bounds = text_bytes(column)
-    if letters:
-        data = letters_only(data)
     row, n = 0, len(bounds) - 1
     while row < n:
         to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_BYTES, side="right")) - 1)
-        yield row, split_words(data[bounds[row]:bounds[to]], bounds[row:to + 1] - bounds[row], fold)
+        part = data[bounds[row]:bounds[to]]
+        yield row, split_words(letters_only(part) if letters else part, bounds[row:to + 1] - bounds[row], fold)
         row = to
 
 
