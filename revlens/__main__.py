@@ -6,6 +6,11 @@
 JOB is the name of a job function in ``revlens.plans`` or ``revlens.streaming``
 (any function taking ``(spark, root)``), TABLES the folder holding the input
 tables, OUT where the result table is written.  ``--list`` prints the jobs.
+
+    python -m revlens ingest_xml_dumps 'dumps/*.xml.bz2' OUT --titles TITLES
+
+reads raw XML dumps instead: pages listed in the Parquet table TITLES become
+shards under OUT, and the counts per file are saved in OUT-report.
 """
 
 from __future__ import annotations
@@ -42,6 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("out", nargs="?")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    parser.add_argument("--titles", help="for ingest_xml_dumps: the table of wanted titles")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     known = jobs()
@@ -50,6 +56,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.tables and args.out):
         parser.error("JOB, TABLES and OUT are required")
+    if args.job == "ingest_xml_dumps":
+        if not args.titles:
+            parser.error("ingest_xml_dumps needs --titles")
+        spark = SparkSession.builder.appName("revlens ingest_xml_dumps").getOrCreate()
+        report = ingest.ingest_xml_dumps(spark, args.tables, spark.read.parquet(args.titles), args.out)
+        report.write.mode(args.mode).parquet(f"{args.out.rstrip('/')}-report")
+        print(args.out)
+        return 0
     if args.job not in known:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"revlens {args.job}").getOrCreate()

@@ -8,6 +8,7 @@ adds nothing, so cycles terminate.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def humans(claims: DataFrame) -> DataFrame:
     return _having(claims, K.P_INSTANCE_OF, K.HUMAN)
 
 
-def subclass_closures(claims: DataFrame, root_sets: dict[str, Sequence[str]], max_rounds: int = 10_000) -> DataFrame:
+def subclass_closures(claims: DataFrame, root_sets: dict[str, Sequence[str]]) -> DataFrame:
     """(root_set, class_id): classes reaching a root of each set by zero or more subclass-of steps.
 
     All sets walk the hierarchy together, one round per level.  Each round
@@ -48,7 +49,7 @@ def subclass_closures(claims: DataFrame, root_sets: dict[str, Sequence[str]], ma
     folder = work_path(spark, "closure")
     seeds = sorted({(name, r) for name, roots in root_sets.items() for r in roots})
     spark.createDataFrame(seeds, "root_set string, class_id string").write.parquet(f"{folder}/round=0")
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         seen = spark.read.parquet(folder).select("root_set", "class_id")
         frontier = spark.read.parquet(f"{folder}/round={k - 1}")
         step = frontier.join(edges, frontier["class_id"] == edges["parent"]).select(
@@ -59,12 +60,11 @@ def subclass_closures(claims: DataFrame, root_sets: dict[str, Sequence[str]], ma
             f"{folder}/round={k}")
         if added.get["rows"] == 0:
             return spark.read.parquet(folder).select("root_set", "class_id")
-    raise RuntimeError("subclass closure did not converge")
 
 
-def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_ROOTS, max_rounds: int = 10_000) -> DataFrame:
+def subclass_closure(claims: DataFrame, roots: Sequence[str] = K.OFFICE_CLASS_ROOTS) -> DataFrame:
     """Classes reaching a root by zero or more subclass-of steps (roots included)."""
-    return subclass_closures(claims, {"roots": roots}, max_rounds).select("class_id")
+    return subclass_closures(claims, {"roots": roots}).select("class_id")
 
 
 def cohort_by_occupation(claims: DataFrame) -> DataFrame:

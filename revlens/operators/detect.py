@@ -29,6 +29,9 @@ from revlens.sources.tables import latest_by_row
 
 KEY = "page_title"
 
+# Positions of a span that are listed in one array.
+SPAN_SEGMENT = 1 << 12
+
 
 def position_order(columns: Sequence[str]) -> list:
     """Timestamp string (nulls first), then revision id, then every other column."""
@@ -46,6 +49,16 @@ def sequence_revisions(revisions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> Da
     return ranked.withColumn("pos", F.col("_before") + 1).drop("_before")
 
 
+def staged_history(
+    revisions: DataFrame, keep: Sequence[str] = (), keywords: Sequence[str] = REVERT_KEYWORDS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Positioned revisions, written once with the columns detection needs and those in ``keep``."""
+    sequenced = sequence_revisions(revisions.withColumn("timestamp_dt", iso_instant("timestamp")), hot_rows)
+    flagged = sequenced.withColumn("keyword_hit", contains_any("comment", keywords))
+    needed = [KEY, "pos", "revision_id", "text_sha1", "timestamp_dt", "keyword_hit"]
+    return materialize(flagged.select(*dict.fromkeys([*needed, *keep])), "sequenced")
+
+
 def find_reverts(
     sequenced: DataFrame, keywords: Sequence[str] = REVERT_KEYWORDS, bucket_size: int = POSITION_BUCKET
 ) -> DataFrame:
@@ -57,10 +70,12 @@ def find_reverts(
     """
     if "timestamp_dt" not in sequenced.columns:
         sequenced = sequenced.withColumn("timestamp_dt", iso_instant("timestamp"))
+    if "keyword_hit" not in sequenced.columns:
+        sequenced = sequenced.withColumn("keyword_hit", contains_any("comment", keywords))
     hashed = sequenced.where(F.col("text_sha1").isNotNull() & (F.col("text_sha1") != "")).select(
         KEY, "text_sha1", "pos", "revision_id",
         F.col("timestamp_dt").alias("restoring_ts"),
-        contains_any("comment", keywords).alias("keyword_hit"),
+        "keyword_hit",
     )
     prev = previous_in_group(hashed, [KEY, "text_sha1"], "pos", ["revision_id"], bucket_size)
     return prev.where(F.col("prev_pos").isNotNull() & (F.col("pos") - F.col("prev_pos") > 1)).select(
@@ -81,21 +96,27 @@ def number_groups(spans: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     return dense_index(spans, [KEY, "pos"], "vandalism_group_id", hot_rows=hot_rows)
 
 
-def expand_reverted(spans: DataFrame, sequenced: DataFrame, include_restorer: bool = False) -> DataFrame:
+def expand_reverted(
+    spans: DataFrame, sequenced: DataFrame, include_restorer: bool = False, segment: int = SPAN_SEGMENT
+) -> DataFrame:
     """Join every position strictly inside a span (and the restorer, if asked) to its revision.
 
+    A span is first cut into segments of ``segment`` positions, which are dealt
+    out anew, so a span of any length is many small arrays on many tasks.
     Adds ``span_pos`` and ``restoration_time_seconds`` (restorer's time minus
     this revision's, null when either is unknown) to the revision columns.
     """
     if "timestamp_dt" not in sequenced.columns:
         sequenced = sequenced.withColumn("timestamp_dt", iso_instant("timestamp"))
     last = F.col("pos") if include_restorer else F.col("pos") - 1
-    members = spans.select(
+    segments = spans.select(
         *[c for c in spans.columns if c != "pos"],
-        F.col("pos").alias("span_pos"),
-        F.explode(F.sequence(F.col("prev_pos") + 1, last)).alias("pos"),
-    )
-    joined = members.join(sequenced, [KEY, "pos"])
+        F.col("pos").alias("span_pos"), last.alias("_last"),
+        F.explode(F.sequence(F.col("prev_pos") + 1, last, F.lit(segment).cast("long"))).alias("_from"),
+    ).repartition(KEY, "_from")
+    members = segments.withColumn(
+        "pos", F.explode(F.sequence("_from", F.least("_last", F.col("_from") + F.lit(segment - 1))))).drop("_from", "_last")
+    joined = members.join(sequenced.drop("keyword_hit"), [KEY, "pos"])
     latency = F.when(F.col("pos") < F.col("span_pos"), seconds_between(F.col("restoring_ts"), F.col("timestamp_dt")))
     return joined.withColumn("restoration_time_seconds", latency)
 
@@ -122,8 +143,9 @@ def detect_vandalism(
     hot_rows: int = HOT_KEY_ROWS,
     bucket_size: int = POSITION_BUCKET,
     group_ids: bool = True,
+    columns: Sequence[str] = EVENT_COLUMNS,
 ) -> DataFrame:
-    """Revert events: vandalism rows and one restoration row per span, 20 columns.
+    """Revert events: vandalism rows and one restoration row per span, with the given ``columns``.
 
     ``parties`` is a (wikipedia_title, party_group) lookup.  ``sequenced``
     may pass in already-positioned revisions.  ``hot_rows`` and
@@ -132,8 +154,8 @@ def detect_vandalism(
     skipped and ``vandalism_group_id`` is null, for reports that never read it.
     """
     if sequenced is None:
-        base = revisions.select(*REVISION_COLUMNS).withColumn("timestamp_dt", iso_instant("timestamp"))
-        sequenced = materialize(sequence_revisions(base, hot_rows), "sequenced")
+        kept = [c for c in REVISION_COLUMNS if c in columns]
+        sequenced = staged_history(revisions.select(*REVISION_COLUMNS), kept, keywords, hot_rows)
     # Spans feed both the numbering and the expansion; written once, the look-back shuffle runs once.
     spans = materialize(corroborate(find_reverts(sequenced, keywords, bucket_size)), "spans")
     if group_ids:
@@ -147,7 +169,14 @@ def detect_vandalism(
         .withColumn("restored_to_revision_id", F.when(restoring, F.col("restored_revision_id")))
     )
     events = attach_party(events, parties)
-    return events.select(*EVENT_COLUMNS)
+    return events.select(*columns)
+
+
+def restoration_rows(spans: DataFrame, parties: DataFrame) -> DataFrame:
+    """One row per span: the restoring and the restored revision, the method and the party."""
+    return attach_party(corroborate(spans), parties).select(
+        KEY, F.col("restoring_revision_id").alias("revision_id"), F.col("restored_revision_id").alias("restored_to_revision_id"),
+        "detection_method", "party_group")
 
 
 def span_depths(spans: DataFrame, parties: DataFrame) -> DataFrame:
@@ -160,17 +189,20 @@ def span_depths(spans: DataFrame, parties: DataFrame) -> DataFrame:
     return counts.select("party_group", "depth", "spans", share.alias("pct_of_party"))
 
 
-def detection_summary(revisions: DataFrame, events: DataFrame) -> DataFrame:
-    """One row of control totals for a detection run."""
+def detection_summary(revisions: DataFrame, spans: DataFrame, sequenced: DataFrame) -> DataFrame:
+    """One row of control totals for a detection run.
+
+    All but the distinct flagged revisions follow from the spans' ends.
+    """
     rev = revisions.agg(
         F.count(F.lit(1)).alias("revisions"), F.count_distinct(KEY).alias("pages")
     )
-    vand = F.col("event_type") == "vandalism"
-    ev = events.agg(
-        F.count_distinct(F.when(vand, F.col(KEY))).alias("pages_with_vandalism"),
-        F.count_distinct("vandalism_group_id").alias("groups"),
-        F.count_if(vand).alias("vandalism_rows"),
-        F.count_if(F.col("event_type") == "restoration").alias("restoration_rows"),
-        F.count_distinct(F.when(vand, F.col("revision_id"))).alias("flagged_revisions"),
+    counts = spans.agg(
+        F.count_distinct(KEY).alias("pages_with_vandalism"),
+        F.count(F.lit(1)).alias("groups"),
+        F.coalesce(F.sum(F.col("pos") - F.col("prev_pos") - 1), F.lit(0)).cast("long").alias("vandalism_rows"),
+        F.count(F.lit(1)).alias("restoration_rows"),
     )
-    return with_totals(rev, ev)
+    members = expand_reverted(spans.select(KEY, "prev_pos", "pos", "restoring_ts"), sequenced.select(KEY, "pos", "revision_id", "timestamp_dt"))
+    flagged = members.agg(F.count_distinct("revision_id").alias("flagged_revisions"))
+    return with_totals(with_totals(rev, counts), flagged)

@@ -273,7 +273,10 @@ def hourly_extremes(hourly: DataFrame) -> DataFrame:
 
 
 def compare_editor_types(t: DataFrame) -> DataFrame:
-    """Per editor type: editors, rows, mean and median rows, pages, HHI, one-edit share and span."""
+    """Per editor type: editors, rows, mean and median rows, pages, HHI, one-edit share and span.
+
+    Both types are listed; one without editors has zero counts and null means.
+    """
     multi = F.col("edit_count") >= 2
     a = t.groupBy("is_anon").agg(
         F.count(F.lit(1)).alias("editors"), F.sum("edit_count").cast("long").alias("edits"),
@@ -283,7 +286,9 @@ def compare_editor_types(t: DataFrame) -> DataFrame:
         F.avg(F.when(multi, F.col("active_span_seconds"))).alias("mean_span_seconds"),
     )
     med = exact_quantiles(t, ["is_anon"], "edit_count", {"median_edits": 0.5})
-    return a.join(med, "is_anon", "left").orderBy("is_anon").select(
-        "is_anon", "editors", "edits", "mean_edits", "median_edits", "mean_pages", "mean_hhi", "one_edit_pct",
+    both = t.sparkSession.createDataFrame([(False,), (True,)], "is_anon boolean")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("editors", "edits")]
+    return both.join(a, "is_anon", "left").join(med, "is_anon", "left").orderBy("is_anon").select(
+        "is_anon", *counts, "mean_edits", "median_edits", "mean_pages", "mean_hhi", "one_edit_pct",
         "mean_span_seconds",
     )

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
+# Largest dimension, in rows and in bytes of text and numbers, that is shipped to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
+    """``small`` with a broadcast hint if it has at most ``max_rows`` rows and ``BROADCAST_BYTE_LIMIT`` bytes.
 
     Larger inputs are returned unchanged, so the planner falls back to a
     shuffle join (and AQE may still broadcast when runtime sizes allow).
     """
-    n = small.limit(max_rows + 1).count()  # stops early when the input is large
-    return F.broadcast(small) if n <= max_rows else small
+    long = [f.name for f in small.schema if f.dataType.typeName() in ("string", "binary")]
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) for c in long), F.lit(8 * len(small.columns)))
+    size = small.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(small) if size["rows"] <= max_rows and size["bytes"] <= BROADCAST_BYTE_LIMIT else small
 
 
 def lookup(

@@ -19,13 +19,6 @@ from revlens.session import materialize, shuffle_partitions
 _PID = "_pid"
 
 
-def _eq_all(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 # Rows of one key that a single task may rank with a plain window.
 HOT_KEY_ROWS = 1_000_000
 
@@ -64,7 +57,7 @@ def prefix_sum(
         warm = df.join(F.broadcast(hot), list(keys), "left_semi")
         return _prefix_by_window(cold, keys, order, weight, out).unionByName(
             prefix_sum_ranged(warm, keys, order, weight, out, partitions))
-    if df.limit(hot_rows + 1).count() <= hot_rows:
+    if df.count() <= hot_rows:
         return _prefix_by_window(df, keys, order, weight, out)
     return prefix_sum_ranged(df, keys, order, weight, out, partitions)
 
@@ -170,10 +163,11 @@ def largest_gap(df: DataFrame, ts: str, partitions: int | None = None) -> DataFr
     Distinct instants are range-partitioned; each partition finds its own
     gaps, and the edges between partitions are closed from per-partition
     minima and maxima.  One row (gap_start, gap_end, seconds), the earliest
-    gap winning ties; empty when there are fewer than two values.
+    gap winning ties; a zero gap when all values are equal; empty when there
+    are fewer than two values.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
-    t = df.where(F.col(ts).isNotNull()).select(F.unix_micros(F.col(ts)).alias("_s")).distinct()
+    t = df.where(F.col(ts).isNotNull()).groupBy(F.unix_micros(F.col(ts)).alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
     ranged = materialize(t.repartitionByRange(n, "_s").withColumn(_PID, F.spark_partition_id()), "instants")
     inner = ranged.withColumn("_prev", F.lag("_s").over(Window.partitionBy(_PID).orderBy("_s"))).where(
         F.col("_prev").isNotNull()
@@ -181,7 +175,9 @@ def largest_gap(df: DataFrame, ts: str, partitions: int | None = None) -> DataFr
     edges = ranged.groupBy(_PID).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
     edges = edges.withColumn("_prev_hi", F.lag("_hi").over(Window.orderBy(_PID))).where(F.col("_prev_hi").isNotNull())
     edges = edges.select(F.col("_prev_hi").alias("a"), F.col("_lo").alias("b"))
-    gaps = inner.unionByName(edges).withColumn("_len", F.col("b") - F.col("a"))
+    ends = ranged.agg(F.min("_s").alias("a"), F.max("_s").alias("b"), F.sum("_n").alias("_n"))
+    equal = ends.where((F.col("a") == F.col("b")) & (F.col("_n") > 1)).select("a", "b")
+    gaps = inner.unionByName(edges).unionByName(equal).withColumn("_len", F.col("b") - F.col("a"))
     best = gaps.orderBy(F.desc("_len"), F.asc("a")).limit(1)
     return best.select(
         F.timestamp_micros("a").alias("gap_start"),

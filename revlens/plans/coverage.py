@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import quality as ops
-from revlens.session import work_path
+from revlens.session import materialize, work_path
 from revlens.sources.sinks import write_text_lines
 from revlens.sources.tables import read_table
 
@@ -90,7 +90,7 @@ def title_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def write_title_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the matched and missing title lists as text files; returns their lines."""
-    lines = ops.title_lists(_titles(spark, root), _rev(spark, root))
+    lines = materialize(ops.title_lists(_titles(spark, root), _rev(spark, root)), "title-lists")
     folder = out or work_path(spark, "title-lists")
     for name in ("matched", "missing"):
         write_text_lines(lines.where(lines["list"] == name), f"{folder}/{name}")

@@ -33,7 +33,7 @@ def sequence_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sequenced(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(ops.sequence_revisions(typed(_revisions(spark, root))), "sequenced")
+    return ops.staged_history(_revisions(spark, root))
 
 
 def find_reverts(spark: SparkSession, root: str) -> DataFrame:
@@ -89,23 +89,21 @@ def detect_vandalism(spark: SparkSession, root: str, out: str | None = None) ->
 
 def restoration_rows(spark: SparkSession, root: str) -> DataFrame:
     """One restoration row per revert span, with the restored revision and method."""
-    ev = detect_events(spark, root).where(F.col("event_type") == "restoration")
-    return ev.select("page_title", "revision_id", "restored_to_revision_id", "detection_method", "party_group")
+    return ops.restoration_rows(ops.find_reverts(_sequenced(spark, root)), _parties(spark, root))
 
 
 def detection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Control totals of one detection run."""
-    rev = _revisions(spark, root)
-    events = ops.detect_vandalism(rev, _parties(spark, root))
-    events = materialize(events.select("page_title", "revision_id", "event_type", "vandalism_group_id"), "events")
-    return ops.detection_summary(rev, events)
+    sequenced = _sequenced(spark, root)
+    spans = materialize(ops.find_reverts(sequenced), "spans")
+    return ops.detection_summary(_revisions(spark, root), spans, sequenced)
 
 
 def party_vandalism_and_restoration(spark: SparkSession, root: str) -> DataFrame:
     """Which party's pages are reverted most, and how fast they are restored, from raw revisions."""
     # Only the party and the latency of vandalism rows are kept, so the written table stays narrow.
-    events = ops.detect_vandalism(_revisions(spark, root), _parties(spark, root), group_ids=False)
-    events = events.select("event_type", "timestamp", "restoration_time_seconds", "party_group")
+    columns = ("event_type", "timestamp", "restoration_time_seconds", "party_group")
+    events = ops.detect_vandalism(_revisions(spark, root), _parties(spark, root), group_ids=False, columns=columns)
     v = materialize(trends.vandalism_rows(events).drop("timestamp", "time"), "party-latency")
     counts = trends.party_counts(v).select("party", "n")
     hours = trends.party_restoration(v)

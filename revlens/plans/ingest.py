@@ -123,9 +123,12 @@ def ingest_xml_dumps(spark: SparkSession, paths: list[str] | str, titles: DataFr
 
 
 def ingest_dump_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Ingest the saved dump pages of cohort titles as shards; returns the shard rows."""
+    """Ingest the saved dump pages of cohort titles as shards; returns the shard rows.
+
+    The pages scanned and matched per file are saved beside them, in ``<out>-report``.
+    """
     folder = out or work_path(spark, "shards")
-    ingest_pages(_pages(spark, root), _titles(spark, root), folder)
+    ingest_pages(_pages(spark, root), _titles(spark, root), folder).write.parquet(f"{folder.rstrip('/')}-report")
     return read_shards(spark, folder)
 
 

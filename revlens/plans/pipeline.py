@@ -53,10 +53,14 @@ def trend_reports(party_map: DataFrame) -> dict[str, Report]:
         "party_time_series": lambda e: trends.party_time_series(e.v),
         "normalized_rates": lambda e: trends.normalized_rates(e.v, party_map),
         "seasonality": lambda e: trends.seasonality(e.v),
+        "restoration_by_year": lambda e: trends.restoration_by_year(e.v),
+        "method_by_party": lambda e: trends.method_by_party(e.v),
     }
 
 
 EDITOR_REPORTS: dict[str, Report] = {
+    "editor_profiles": lambda e: editors.editor_profiles(e.editors),
+    "party_focus": lambda e: editors.party_focus(e.editors),
     "editor_census": lambda e: editors.editor_census(e.editors),
     "edit_count_stats": lambda e: editors.edit_count_stats(e.editors),
     "edit_count_thresholds": lambda e: editors.edit_count_thresholds(e.editors),
@@ -76,6 +80,8 @@ EDITOR_REPORTS_ALL_TIME: dict[str, Report] = {
     "hourly_profile": lambda e: editors.hourly_profile(e.v),
     "hourly_extremes": lambda e: editors.hourly_extremes(editors.hourly_profile(e.v)),
 }
+# How many rows the later era keeps and leaves out, counted over all time.
+ERA_COUNTS: dict[str, Report] = {"era_counts": lambda e: trends.since_counts(e.v)}
 
 # Reports written at the same time.  Each is a small aggregate over the same written rows, so
 # running several at once keeps the cluster busy between their short stages.
@@ -99,8 +105,9 @@ def publish(
     spark = events.sparkSession
     # Written once, partitioned by year, so the later era reads only the years it can hold.
     path = work_path(spark, "vandalism")
-    trends.vandalism_rows(events).withColumn("_year", F.year("time")).write.partitionBy("_year").parquet(path)
-    stored = spark.read.parquet(path)
+    rows = trends.vandalism_rows(events).withColumn("_year", F.year("time"))
+    rows.hint("rebalance", "_year").write.partitionBy("_year").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)  # without rows there is no file to read the columns from
     v = stored.drop("_year")
     later = stored.where(F.col("_year") >= int(cutoff[:4])).drop("_year")
     eras = {"all_time": Era(v), "since_cutoff": Era(trends.since(later, cutoff))}
@@ -126,7 +133,7 @@ def publish(
 def publish_trend_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Save every party, time and page report of the revert log for both eras."""
     events = read_table(spark, root, "revert_log")
-    return publish(events, trend_reports(read_table(spark, root, "party_map")), out or work_path(spark, "trend-reports"))
+    return publish(events, trend_reports(read_table(spark, root, "party_map")), out or work_path(spark, "trend-reports"), ERA_COUNTS)
 
 
 def publish_editor_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -156,7 +163,7 @@ def refresh(
     revisions = combine_shards(spark, f"{out}/shards", f"{out}/revisions")
     write_events(detect.detect_vandalism(revisions, parties.select("wikipedia_title", "party_group")), f"{out}/revert_events")
     events = spark.read.parquet(f"{out}/revert_events")
-    a = publish(events, trend_reports(parties), f"{out}/reports")
+    a = publish(events, trend_reports(parties), f"{out}/reports", ERA_COUNTS)
     b = publish(events, EDITOR_REPORTS, f"{out}/reports", EDITOR_REPORTS_ALL_TIME)
     tables = spark.createDataFrame(
         [(n, "all_time", f"{out}/{n}") for n in ("titles", "parties", "shards", "revisions", "revert_events")],
