@@ -135,7 +135,7 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         return h, text
     steps = _powers(_BASE, length)
     total = np.zeros(len(h), dtype=np.uint64)
-    for i in range(length):
+    for i in range(min(length, len(h))):
         total[:len(h) - i] += h[i:] * steps[length - 1 - i]
     ends = np.cumsum(counts)
     whole = np.arange(len(h)) + length <= ends[text]
