@@ -57,6 +57,36 @@ def test_near_duplicates(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_crowded_buckets_are_joined_like_all_pairs(spark):
+    """Texts on both sides of the threshold in one bucket: chains, a second group and lone texts."""
+    base, other, rng = prose(20, 120, 5000), prose(21, 120, 5000), np.random.default_rng(4)
+    texts = []
+    for start in (base, other):
+        for i in range(40):
+            words = list(start)
+            for at in rng.integers(0, 120, i % 4):
+                words[at] = f"new{rng.integers(1 << 30)}"
+            texts.append(" ".join(words))
+    chain = list(base)
+    for i in range(0, 60, 4):  # each text close to the one before, the last far from the first
+        chain[i] = f"step{i}"
+        texts.append(" ".join(chain))
+    texts += [" ".join([*base[:60], *prose(30 + i, 60, 5000)]) for i in range(15)]
+    texts = list(dict.fromkeys(texts))
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and neardup.similarity(texts[i], texts[j]) >= 0.8:
+                root = [root[j] if r == root[i] else r for r in root]
+    groups = {frozenset(i for i, r in enumerate(root) if r == g) for g in root}
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    buckets = rows.selectExpr("7L AS bucket", "key AS node")
+    links = neardup.link_buckets(buckets, spark.createDataFrame([], "a long, b long"), rows, 0.8)
+    found = {r["node"]: r["root"] for r in neardup.connected_components(links).collect()}
+    assert {frozenset(i for i in range(len(texts)) if found.get(i, i) == g) for g in map(lambda i: found.get(i, i), range(len(texts)))} == groups
+    assert len(groups) > 2
+
+
 def test_signatures_estimate_weighted_similarity():
     a = prose(5, 300)
     texts = [" ".join(a), " ".join([*a[:150], *prose(6, 150)]), " ".join([*a, *a])]
