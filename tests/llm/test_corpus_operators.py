@@ -57,7 +57,8 @@ def test_near_duplicates(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
-def test_crowded_buckets_are_joined_like_all_pairs(spark):
+@pytest.mark.parametrize("block", [1 << 20, 30_000])
+def test_crowded_buckets_are_joined_like_all_pairs(spark, monkeypatch, block):
     """Texts on both sides of the threshold in one bucket: chains, a second group and lone texts."""
     base, other, rng = prose(20, 120, 5000), prose(21, 120, 5000), np.random.default_rng(4)
     texts = []
@@ -81,10 +82,13 @@ def test_crowded_buckets_are_joined_like_all_pairs(spark):
     groups = {frozenset(i for i, r in enumerate(root) if r == g) for g in root}
     rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
     buckets = rows.selectExpr("7L AS bucket", "key AS node")
-    links = neardup.link_buckets(buckets, spark.createDataFrame([], "a long, b long"), rows, 0.8)
+    monkeypatch.setattr(neardup, "FAMILY_BLOCK_BYTES", block)
+    compared = neardup.compare_pairs(neardup._bucket_pairs(buckets)[0], rows)
+    links = neardup.link_buckets(buckets, compared, rows, 0.8)
     found = {r["node"]: r["root"] for r in neardup.connected_components(links).collect()}
     assert {frozenset(i for i in range(len(texts)) if found.get(i, i) == g) for g in map(lambda i: found.get(i, i), range(len(texts)))} == groups
-    assert len(groups) > 2
+    alone = {r["node"]: r["root"] for r in neardup.connected_components(compared.where("similarity >= 0.8")).collect()}
+    assert len(groups) > 2 and len({alone.get(i, i) for i in range(len(texts))}) > len(groups)
 
 
 def test_signatures_estimate_weighted_similarity():
