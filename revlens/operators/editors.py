@@ -292,3 +292,28 @@ def compare_editor_types(t: DataFrame) -> DataFrame:
         "is_anon", *counts, "mean_edits", "median_edits", "mean_pages", "mean_hhi", "one_edit_pct",
         "mean_span_seconds",
     )
+
+
+# An editor who comes back after a longer gap than this counts as returning.
+RETURN_GAP_SECONDS = 30 * 86400
+
+
+def editor_return_rate(v: DataFrame) -> DataFrame:
+    """Editors with two consecutive rows more than 30 days apart, per editor type.
+
+    Rows less than the gap apart share a period or lie in neighbouring ones,
+    so each editor is reduced to the first and last time per period before
+    its times are put in order.
+    """
+    e = with_editor(v)
+    at = F.unix_micros("time")
+    gap = RETURN_GAP_SECONDS * 1_000_000
+    periods = e.where(F.col("time").isNotNull()).groupBy("vandal_id", F.floor(at / gap).alias("period")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("vandal_id").orderBy("first"))
+    back = periods.withColumn("gap", F.col("first") - before).where(F.col("gap") > gap).select("vandal_id").distinct().withColumn("back", F.lit(True))
+    n = e.select("vandal_id", "is_anon").distinct().join(back, "vandal_id", "left").groupBy("is_anon").agg(
+        F.count(F.lit(1)).alias("editors"), F.count("back").alias("returning"))
+    types = v.sparkSession.createDataFrame([(False,), (True,)], "is_anon boolean")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return types.join(n, "is_anon", "left").orderBy("is_anon").select(
+        "is_anon", count("editors"), count("returning"), (100 * F.col("returning") / F.col("editors")).alias("return_pct"))

@@ -264,3 +264,15 @@ def seasonality(v: DataFrame) -> DataFrame:
         _ratio(F.col("total"), F.col("_years")).alias("avg_per_year"),
         (hit & (peak == 1)).alias("is_peak"), (hit & (low == 1)).alias("is_low"),
     ).orderBy("month")
+
+
+def vandalism_spikes(v: DataFrame) -> DataFrame:
+    """Days with at least five rows on a page, and over five times its daily mean of the 90 days before.
+
+    Rows are counted per page and day first, so ordering a page's days is
+    little work however often the page is hit.
+    """
+    days = v.where(F.col("time").isNotNull()).groupBy("page_title", F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("page_title").orderBy(F.unix_date("day")).rangeBetween(-90, -1)
+    found = days.withColumn("prior", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
+    return found.where((F.col("n") >= 5) & (18 * F.col("n") > F.col("prior"))).select("page_title", "day", "n", "prior")

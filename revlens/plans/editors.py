@@ -25,6 +25,11 @@ def editor_profiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.editor_profiles(editor_table(spark, root))
 
 
+def editor_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of editors who come back after more than 30 days, to tell one-off vandals from returning ones."""
+    return ops.editor_return_rate(vandalism(spark, root))
+
+
 def party_focus(spark: SparkSession, root: str) -> DataFrame:
     """Per editor: share of rows per party and the concentration index (HHI)."""
     return ops.party_focus(editor_table(spark, root))
@@ -217,3 +222,10 @@ SELECT is_anon, count(*) AS editors, sum(edit_count)::BIGINT AS edits, avg(edit_
        avg(active_span_seconds) FILTER (edit_count >= 2) AS mean_span_seconds
 FROM f GROUP BY is_anon ORDER BY is_anon"""
 
+EDITOR_RETURN_RATE_SQL = E + """
+, g AS (SELECT vandal_id, epoch(time) - lag(epoch(time)) OVER (PARTITION BY vandal_id ORDER BY time) AS gap FROM e2 WHERE time IS NOT NULL)
+, r AS (SELECT DISTINCT vandal_id FROM g WHERE gap > 2592000)
+SELECT a.is_anon, count(t.vandal_id) AS editors, count(r.vandal_id) AS returning,
+       100.0 * count(r.vandal_id) / nullif(count(t.vandal_id), 0) AS return_pct
+FROM (VALUES (false), (true)) a(is_anon) LEFT JOIN t ON t.is_anon = a.is_anon LEFT JOIN r ON r.vandal_id = t.vandal_id
+GROUP BY a.is_anon ORDER BY a.is_anon"""

@@ -26,6 +26,11 @@ def since_cutoff(spark: SparkSession, root: str) -> DataFrame:
     return ops.since_counts(vandalism(spark, root))
 
 
+def vandalism_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a page's vandalism jumps far above its usual level, to hold against that day's news."""
+    return ops.vandalism_spikes(vandalism(spark, root))
+
+
 def party_counts(spark: SparkSession, root: str) -> DataFrame:
     """Vandalism rows per party, with the most and least hit party flagged."""
     return ops.party_counts(vandalism(spark, root))
@@ -240,3 +245,10 @@ def approx_page_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 STREAM_PARTY_COUNTS_SQL = V + """
 SELECT party_group, CAST(date_trunc('month', time) AS DATE) AS month, count(*) AS n FROM v WHERE time IS NOT NULL GROUP BY 1, 2"""
+
+VANDALISM_SPIKES_SQL = V + """
+, d AS (SELECT page_title, CAST(time AS DATE) AS day, count(*) AS n FROM v WHERE time IS NOT NULL GROUP BY ALL)
+, p AS (SELECT a.page_title, a.day, a.n, coalesce(sum(b.n), 0)::BIGINT AS prior
+        FROM d a LEFT JOIN d b ON a.page_title IS NOT DISTINCT FROM b.page_title AND b.day >= a.day - 90 AND b.day < a.day
+        GROUP BY ALL)
+SELECT * FROM p WHERE n >= 5 AND 18 * n > prior"""
