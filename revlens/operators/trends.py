@@ -276,3 +276,21 @@ def vandalism_spikes(v: DataFrame) -> DataFrame:
     before = Window.partitionBy("page_title").orderBy(F.unix_date("day")).rangeBetween(-90, -1)
     found = days.withColumn("prior", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
     return found.where((F.col("n") >= 5) & (18 * F.col("n") > F.col("prior"))).select("page_title", "day", "n", "prior")
+
+
+def restorers_by_year(events: DataFrame) -> DataFrame:
+    """Restorations per year by bots, people and anonymous editors, and how long the oldest damage had stood.
+
+    Takes revert events of both types.  Negative and unknown latencies are
+    ignored; restorations without any count, but not in the median.
+    """
+    damage = vandalism_rows(events).where("restoration_time_seconds IS NOT NULL").groupBy("vandalism_group_id").agg(
+        (F.max("restoration_time_seconds") / 3600.0).alias("hours"))
+    bot = F.lower("contributor_username").contains("bot")
+    who = F.when(F.col("contributor_ip").isNotNull(), "anonymous").when(bot, "bot").otherwise("human")
+    rows = events.where(F.col("event_type") == "restoration").withColumn("year", F.year(iso_instant("timestamp"))).where("year IS NOT NULL")
+    rows = rows.select("year", who.alias("restorer"), "vandalism_group_id").join(damage, "vandalism_group_id", "left")
+    n = rows.groupBy("year", "restorer").agg(F.count(F.lit(1)).alias("restorations"))
+    share = 100.0 * F.col("restorations") / F.sum("restorations").over(Window.partitionBy("year"))  # three rows per year
+    median = exact_quantiles(rows, ["year", "restorer"], "hours", {"median_hours": 0.5})
+    return n.withColumn("pct", share).join(median, ["year", "restorer"], "left").select("year", "restorer", "restorations", "pct", "median_hours")

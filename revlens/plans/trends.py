@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import approx
 from revlens.operators import trends as ops
-from revlens.plans.sqlparts import PARTY_LIST, VANDALISM_ROWS_CTE
+from revlens.plans.sqlparts import PARTY_LIST, VANDALISM_ROWS_CTE, iso_sql
 from revlens.schemas import EVENT_COLUMNS
 from revlens.sources.tables import read_table
 
@@ -26,6 +26,11 @@ def since_cutoff(spark: SparkSession, root: str) -> DataFrame:
     return ops.since_counts(vandalism(spark, root))
 
 
+def restorers_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Who restores pages each year and how fast, to test whether bots made the defence faster."""
+    return ops.restorers_by_year(read_table(spark, root, "revert_log"))
+
+
 def vandalism_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a page's vandalism jumps far above its usual level, to hold against that day's news."""
     return ops.vandalism_spikes(vandalism(spark, root))
@@ -252,3 +257,11 @@ VANDALISM_SPIKES_SQL = V + """
         FROM d a LEFT JOIN d b ON a.page_title IS NOT DISTINCT FROM b.page_title AND b.day >= a.day - 90 AND b.day < a.day
         GROUP BY ALL)
 SELECT * FROM p WHERE n >= 5 AND 18 * n > prior"""
+
+RESTORERS_BY_YEAR_SQL = V + f"""
+, d AS (SELECT vandalism_group_id AS g, max(restoration_time_seconds) / 3600.0 AS hours FROM v GROUP BY ALL)
+, r AS (SELECT CAST(year({iso_sql('"timestamp"')}) AS INTEGER) AS year, vandalism_group_id AS g,
+               CASE WHEN contributor_ip IS NOT NULL THEN 'anonymous' WHEN contributor_username ILIKE '%bot%' THEN 'bot' ELSE 'human' END AS restorer
+        FROM revert_log WHERE event_type = 'restoration')
+SELECT year, restorer, count(*) AS restorations, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY year) AS pct, median(hours) AS median_hours
+FROM r LEFT JOIN d ON r.g = d.g WHERE year IS NOT NULL GROUP BY year, restorer"""
