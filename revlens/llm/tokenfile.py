@@ -44,10 +44,10 @@ NO_ID = -(1 << 63)
 
 # Words a task remembers the ids of before it starts afresh.
 CACHED_WORDS = 1 << 20
+_PLACES = 1 << 22  # of the table that finds them; a block adds far fewer words than are left free
 
-
-# Letters that normalising leaves composed and that lower-case one by one.
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Letters that normalising leaves composed and that lower-case one by one, then ASCII marks other than the apostrophe.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 # Each task runs on one core.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -77,63 +77,77 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(config)
         self.end_id = end_id
         self.dtype = id_type(self.tokenizer.get_vocab_size(), end_id)
+        self.model = self.tokenizer.model
         self.letters = ByteLetters()
         self.plain = self._plain_words()
         self.stands_alone = self._full([" \n ".join(self.PROBE)])[0] == [i for ids in self._full(self.PROBE) for i in ids]
         self._clear()
 
     def _clear(self) -> None:
-        self.slot: dict[int, int] = {}
-        self.first, self.length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.pool, self.used = np.zeros(1 << 18, self.dtype), 0
+        """Forget all words; slot 0 is the end id."""
+        self.table, self.known = np.zeros(_PLACES, np.int32), 1
+        self.hashes, self.first, self.length = (np.zeros(1 << 16, t) for t in (np.uint64, np.int64, np.int64))
+        self.pool, self.used = np.zeros(1 << 18, self.dtype), 1
+        self.pool[0], self.length[0] = self.end_id, 1
 
     def _full(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _plain_words(self) -> bool:
-        """Whether Latin words, and the full stop or comma after them, can go to the model directly."""
+        """Whether Latin words can go to the model directly, apart from the marks after them."""
         try:
-            return all(self._full([w + t])[0] == self._direct(w) + (self._direct(t) if t else [])
-                       for w in ("a", "Reer", "unthinkable", "zqxjv", "Être", "größe", "niño") for t in ("", ".", ","))
+            return all(self._full([w + t])[0] == self._direct(w) + self._full([t])[0]
+                       for w in ("a", "Reer", "unthinkable", "zqxjv", "Être", "größe", "niño") for t in ("", ".", ",", "***", ")-", "$_"))
         except Exception as e:  # the library raises plain exceptions for pieces that a model cannot take
             if type(e) is not Exception:
                 raise
             return False
 
     def _direct(self, piece: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(piece.lower().translate(self.letters))]
+        piece = piece.lower()
+        return [t.id for t in self.model.tokenize(piece if piece.isascii() else piece.translate(self.letters))]
 
     def _words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word; plain words skip normalising and splitting, which take most of the time."""
         if not self.plain:
             return self._full(words)
-        out: list[list[int]] = [[]] * len(words)
-        rest, direct, latin = [], self._direct, LATIN.fullmatch
-        tails = {"": [], ".": direct("."), ",": direct(",")}
-        for i, word in enumerate(words):
-            core, tail = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if latin(core):
-                out[i] = direct(core) + tails[tail]
-            else:
-                rest.append(i)
-        for i, ids in zip(rest, self._full([words[i] for i in rest])):
-            out[i] = ids
-        return out
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        found = [PLAIN.fullmatch(word) for word in words]
+        tails = list({m[2] for m in found if m})
+        tail = dict(zip(tails, self._full(tails)))
+        rest = iter(self._full([word for word, m in zip(words, found) if not m]))
+        return [self._direct(m[1]) + tail[m[2]] if m else next(rest) for m in found]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each word, 0 for unknown ones; a word stands at its hash's place or at the next free one."""
+        slots = np.zeros(len(hashes), np.int64)
+        left, place = np.arange(len(hashes)), (hashes % np.uint64(_PLACES)).astype(np.int64)
+        while len(left):
+            slot = self.table[place]
+            same = self.hashes[slot] == hashes[left]
+            slots[left[same]] = slot[same]
+            on = ~same & (slot > 0)
+            left, place = left[on], (place[on] + 1) % _PLACES
+        return slots
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         ids = self._words(words)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         new = np.fromiter(chain.from_iterable(ids), self.dtype, int(lengths.sum()))
-        k = len(self.slot)
-        while k + len(ids) > len(self.first):
-            self.first, self.length = np.concatenate([self.first] * 2), np.concatenate([self.length] * 2)
+        k, to = self.known, self.known + len(ids)
+        while to > len(self.first):
+            self.hashes, self.first, self.length = (np.concatenate([x, x]) for x in (self.hashes, self.first, self.length))
         while self.used + len(new) > len(self.pool):
             self.pool = np.concatenate([self.pool] * 2)
         self.pool[self.used:self.used + len(new)] = new
-        self.length[k:k + len(ids)] = lengths
-        self.first[k:k + len(ids)] = self.used + np.cumsum(lengths) - lengths
-        self.used += len(new)
-        self.slot.update(zip(hashes, range(k, k + len(ids))))
+        self.hashes[k:to], self.length[k:to] = hashes, lengths
+        self.first[k:to] = self.used + np.cumsum(lengths) - lengths
+        self.known, self.used = to, self.used + len(new)
+        left, place = np.arange(k, to), (hashes % np.uint64(_PLACES)).astype(np.int64)
+        while len(left):
+            free = self.table[place] == 0
+            self.table[place[free]] = left[free]
+            on = self.table[place] != left
+            left, place = left[on], (place[on] + 1) % _PLACES
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a string column (null: empty), the end id last."""
@@ -150,22 +164,22 @@ class WordEncoder:
 
     def _block(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         words = split_words(data, bounds, fold=False)
-        unique, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.slot) > CACHED_WORDS:
+        if self.known > CACHED_WORDS:
             self._clear()
-        keys = unique.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.slot]
-        if new:
-            raw, places = data.tobytes(), at[new]
-            self._learn([keys[i] for i in new], [raw[a:b].decode() for a, b in zip(words.start[places].tolist(), words.end[places].tolist())])
-        slots = np.fromiter(map(self.slot.__getitem__, keys), np.int64, len(keys))[inverse]
+        slots = self._find(words.hashes)
+        new = np.flatnonzero(slots == 0)
+        if len(new):
+            hashes, at, inverse = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+            raw, places = data.tobytes(), new[at]
+            slots[new] = self.known + inverse
+            self._learn(hashes, [raw[a:b].decode() for a, b in zip(words.start[places].tolist(), words.end[places].tolist())])
+        last = np.cumsum(words.counts)
+        slots = np.insert(slots, last, 0)
         lengths = self.length[slots]
         ends = np.cumsum(lengths)
-        ids = self.pool[np.repeat(self.first[slots] - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(words.counts)])]
-        ids = np.insert(ids, cuts[1:], self.end_id)
-        cuts += np.arange(len(cuts))
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        ids = self.pool[np.repeat(self.first[slots] - (ends - lengths), lengths) + np.arange(ends[-1])]
+        cuts = [0, *ends[last + np.arange(len(last))].tolist()]
+        for a, b in zip(cuts, cuts[1:]):
             yield ids[a:b]
 
 
