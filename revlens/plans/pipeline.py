@@ -148,13 +148,16 @@ def refresh(
     sitelinks: DataFrame,
     descriptions: DataFrame,
     labels: DataFrame,
+    site_info: DataFrame,
     out: str,
 ) -> DataFrame:
     """Graph → cohort and party dimension → cohort pages → shards → events → reports.
 
-    Everything is written under ``out``; returns the index of saved tables.
+    Everything is written under ``out``, with a catalog of the dumps' sites and
+    namespaces; returns the index of saved tables.
     """
     spark = pages.sparkSession
+    ingest.dump_catalog(site_info).write.mode("overwrite").parquet(f"{out}/dump_catalog")
     titles = materialize(cohort.build_cohort_titles(claims, sitelinks, descriptions), "titles")
     write_dimension(titles, f"{out}/titles", "wikipedia_title")
     parties = materialize(cohort.build_party_dimension(titles.withColumn("row_num", F.lit(0)), claims, labels), "parties")
@@ -166,10 +169,10 @@ def refresh(
     a = publish(events, trend_reports(parties), f"{out}/reports", ERA_COUNTS)
     b = publish(events, EDITOR_REPORTS, f"{out}/reports", EDITOR_REPORTS_ALL_TIME)
     tables = spark.createDataFrame(
-        [(n, "all_time", f"{out}/{n}") for n in ("titles", "parties", "shards", "revisions", "revert_events")],
+        [(n, "all_time", f"{out}/{n}") for n in ("dump_catalog", "titles", "parties", "shards", "revisions", "revert_events")],
         "report string, era string, path string")
     sizes = {
-        "titles": titles.count(), "parties": parties.count(),
+        "dump_catalog": spark.read.parquet(f"{out}/dump_catalog").count(), "titles": titles.count(), "parties": parties.count(),
         "shards": spark.read.parquet(f"{out}/shards").count(), "revisions": revisions.count(), "revert_events": events.count(),
     }
     counts = spark.createDataFrame(list(sizes.items()), "report string, rows long")
@@ -178,6 +181,6 @@ def refresh(
 
 def refresh_from_dumps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the whole chain from the saved dump pages and graph tables of ``root``."""
-    t = {n: read_table(spark, root, n) for n in ("page_dumps", "kg_claims", "kg_sitelinks", "kg_descriptions", "kg_labels")}
-    return refresh(t["page_dumps"], t["kg_claims"], t["kg_sitelinks"], t["kg_descriptions"], t["kg_labels"],
+    t = {n: read_table(spark, root, n) for n in ("page_dumps", "kg_claims", "kg_sitelinks", "kg_descriptions", "kg_labels", "site_info")}
+    return refresh(t["page_dumps"], t["kg_claims"], t["kg_sitelinks"], t["kg_descriptions"], t["kg_labels"], t["site_info"],
                    out or work_path(spark, "refresh"))

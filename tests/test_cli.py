@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from revlens.__main__ import jobs, main
+from revlens.schemas import TITLES
+from tests.test_sources import DUMP
 
 
 def test_lists_jobs():
@@ -18,3 +20,22 @@ def test_runs_a_job(spark, small, tmp_path):
     assert main(["party_counts", small, out]) == 0
     got = spark.read.parquet(out)
     assert got.columns == ["party", "n", "pct", "is_most", "is_least"] and got.count() == 4
+
+
+def test_reads_raw_dumps_named_by_a_pattern(spark, tmp_path):
+    for n in (1, 2):
+        (tmp_path / f"enwiki-history{n}.xml").write_text(DUMP, encoding="utf-8")
+    titles, out = str(tmp_path / "titles"), str(tmp_path / "shards")
+    spark.createDataFrame([("Q1", "Jane Example", "politician", "")], TITLES).write.parquet(titles)
+    assert main(["ingest_xml_dumps", str(tmp_path / "*.xml"), out, "--titles", titles]) == 0
+    kept = spark.read.schema("revision_id long, shard string").parquet(out).collect()
+    assert sorted((r.shard, r.revision_id) for r in kept) == [("1", 100), ("1", 101), ("2", 100), ("2", 101)]
+    report = spark.read.parquet(f"{out}-report").collect()
+    assert sorted((r.pages_scanned, r.pages_matched, r.revisions_kept) for r in report) == [(2, 1, 2), (2, 1, 2), (4, 2, 4)]
+
+
+def test_refresh_saves_the_dump_catalog(spark, small, tmp_path):
+    out = str(tmp_path / "index")
+    assert main(["refresh_from_dumps", small, out]) == 0
+    sizes = {r.report: r.rows for r in spark.read.parquet(out).where("era = 'all_time'").collect()}
+    assert sizes["dump_catalog"] > 0 and {"titles", "revert_events", "party_counts", "editor_census"} <= set(sizes)
