@@ -1,10 +1,11 @@
 """Benchmark passages in a corpus, found by latent semantic retrieval.
 
 Benchmark passages become TF-IDF vectors, with document frequencies counted
-over the whole corpus.  A distributed randomised SVD gives their latent space.
-Every window of every document that holds enough of the passages' rarest
-words is placed in that space, and passages with a high cosine are its
-candidates.  A candidate is confirmed by the longest common subsequence of
+over the whole corpus.  The passages are dealt into groups of bounded size,
+and randomised SVDs, run in parallel, give each group its latent space.  Every
+window of every document that holds enough of a group's rarest words is placed
+in the group's space, and passages with a high cosine are its candidates.  So
+how well a passage is found does not depend on how many others there are.  A candidate is confirmed by the longest common subsequence of
 words: long enough for a copy, or, for a paraphrase, fairly long and holding
 the passage's answer.
 """
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.words import HashIndex, Words, blocks, letters_only, split_words, text_bytes
@@ -24,7 +25,7 @@ from revlens.session import materialize
 from revlens.sources.tables import read_table
 
 WINDOW = 64  # words; windows start every half window
-RANK = 256
+GROUP = 256  # passages that share a latent space, which has as many dimensions
 ITEMS_AT_ONCE = 10_000  # benchmark passages searched in one pass over the corpus
 SIGNALS = 8  # the rarest words of each passage
 SHARED = 3  # of these a window must hold
@@ -64,31 +65,67 @@ def _half_windows(w: Words) -> tuple[np.ndarray, int, np.ndarray]:
     return first[w.text] + place // half, int(first[-1]), first
 
 
-def latent_space(vectors: DataFrame, terms: int, rank: int = RANK, rounds: int = 2) -> np.ndarray:
-    """The leading right singular vectors of the sparse rows (``term`` and ``weight`` arrays), by a randomised SVD.
-
-    Each round multiplies the matrix and its transpose with a thin random
-    basis: tasks add up their rows' share, and only sums of the basis' size
-    come back.
-    """
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((terms, min(rank + 16, terms))))[0]
-    spark = vectors.sparkSession
+def latent_space(rows: np.ndarray, rounds: int = 2) -> np.ndarray:
+    """The right singular vectors of ``rows``, as many as there are rows at most, by a randomised SVD."""
+    n, terms = rows.shape
+    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((terms, min(n + 16, terms))))[0]
     for _ in range(rounds + 1):
-        shared = spark.sparkContext.broadcast(basis)
+        basis, values, _ = np.linalg.svd(rows.T @ (rows @ basis), full_matrices=False)
+    return basis[:, values > 1e-9 * max(values.max(initial=0), 1e-300)][:, :n]
+
+
+@dataclass
+class Group:
+    """Passages with a latent space of their own."""
+
+    items: np.ndarray  # places of the passages in the benchmark
+    place: np.ndarray  # of each term of the benchmark among the group's terms, or -1
+    idf: np.ndarray
+    signal: np.ndarray  # whether a term is among the rarest of a passage
+    space: np.ndarray  # terms x dimensions
+    latent: np.ndarray  # passages x dimensions, unit length
+
+    def near(self, window: np.ndarray, term: np.ndarray, n: int, shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows and passages that are close, from each window's distinct terms: window, passage, cosine."""
+        term = self.place[term]
+        window, term = window[term >= 0], term[term >= 0]
+        rich = np.bincount(window, weights=self.signal[term], minlength=n) > shared - 1
+        window, term = window[rich[window]], term[rich[window]]
+        kept, row = np.unique(window, return_inverse=True)
+        vectors = np.zeros((len(kept), len(self.idf)), np.float32)
+        vectors[row, term] = self.idf[term]
+        latent = vectors @ self.space
+        cosine = latent @ self.latent.T / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
+        i, item = np.nonzero(cosine >= COSINE)
+        return kept[i], self.items[item], cosine[i, item]
+
 
-        def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(shared.value)
-            for batch in batches:
-                for term, weight in zip(batch["term"].to_pylist(), batch["weight"].to_pylist()):
-                    total[term] += np.outer(weight, np.array(weight) @ shared.value[term])
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch({"term": pa.array(used), "row": pa.array([x.tobytes() for x in total[used]], pa.binary())})
+def group_passages(spark: SparkSession, sparse: list[np.ndarray], idf: np.ndarray, rarest: list[np.ndarray]) -> list[Group]:
+    """Deal passages, given by their terms, into groups, and find the latent space of each in a task of its own."""
+    parts = np.array_split(np.arange(len(sparse)), -(-len(sparse) // GROUP))
+    used = [np.unique(np.concatenate([sparse[i] for i in part])) for part in parts]
+    unit = [idf[t] / np.linalg.norm(idf[t]) for t in sparse]
 
-        total = np.zeros_like(basis)
-        for r in vectors.mapInArrow(share, "term long, row binary").toLocalIterator():
-            total[r["term"]] += np.frombuffer(r["row"])
-        basis, values, _ = np.linalg.svd(total, full_matrices=False)
-    return basis[:, values > 1e-9 * max(values.max(initial=0), 1e-300)][:, :rank]
+    def solve(table: pa.Table) -> pa.Table:
+        rows = np.zeros((len(table), table["terms"][0].as_py()))
+        for row, term, weight in zip(rows, table["term"].to_pylist(), table["weight"].to_pylist()):
+            row[term] = weight
+        return pa.table({"part": table["part"][:1], "space": pa.array([latent_space(rows).astype(np.float32).tobytes()], pa.binary())})
+
+    frame = spark.createDataFrame(
+        [(g, len(used[g]), np.searchsorted(used[g], sparse[i]).tolist(), unit[i].tolist()) for g, part in enumerate(parts) for i in part],
+        "part int, terms int, term array<int>, weight array<double>")
+    groups = []
+    for r in frame.groupBy("part").applyInArrow(solve, "part int, space binary").toLocalIterator():
+        items, terms = parts[r["part"]], used[r["part"]]
+        place = np.full(len(idf), -1, np.int32)
+        place[terms] = np.arange(len(terms))
+        space = np.frombuffer(r["space"], np.float32).reshape(len(terms), -1)
+        latent = np.stack([unit[i] @ space[place[sparse[i]]] for i in items])
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        signal = np.isin(terms, np.concatenate([rarest[i] for i in items]))
+        groups.append(Group(items, place, idf[terms].astype(np.float32), signal, space, latent.astype(np.float32)))
+    return groups
 
 
 @dataclass
@@ -99,11 +136,9 @@ class Benchmark:
     words: list[np.ndarray]  # hashes of each passage's words
     answers: list[np.ndarray]
     index: HashIndex
-    idf: np.ndarray
     signal: np.ndarray  # whether a term is among the rarest of a passage
     shared: int
-    space: np.ndarray  # terms x rank
-    latent: np.ndarray  # passages x rank, unit length
+    groups: list[Group]
 
     def candidates(self, w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Windows and passages that are close: text, first word, passage, cosine."""
@@ -115,20 +150,13 @@ class Benchmark:
         near = likely.copy()
         near[1:] |= likely[:-1]
         known = np.flatnonzero((at >= 0) & near[half])
-        pairs = np.unique(np.concatenate([half[known], np.maximum(half[known] - 1, first[w.text[known]])]) * len(self.idf) + np.tile(at[known], 2))
-        window, term = pairs // len(self.idf), pairs % len(self.idf)
-        rich = np.bincount(window, weights=self.signal[term], minlength=n) > self.shared - 1
-        window, term = window[rich[window]], term[rich[window]]
-        kept, row = np.unique(window, return_inverse=True)
-        if not len(kept):
+        terms = len(self.signal)
+        pairs = np.unique(np.concatenate([half[known], np.maximum(half[known] - 1, first[w.text[known]])]) * terms + np.tile(at[known], 2))
+        if not len(pairs):
             return (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
-        vectors = np.zeros((len(kept), len(self.idf)), np.float32)
-        vectors[row, term] = self.idf[term]
-        latent = vectors @ self.space
-        cosine = latent @ self.latent.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-        i, item = np.nonzero(cosine >= COSINE)
-        text = np.searchsorted(first, kept[i], side="right") - 1
-        return text, (kept[i] - first[text]) * (WINDOW // 2), item, cosine[i, item]
+        window, item, cosine = (np.concatenate(x) for x in zip(*(g.near(pairs // terms, pairs % terms, n, self.shared) for g in self.groups)))
+        text = np.searchsorted(first, window, side="right") - 1
+        return text, (window - first[text]) * (WINDOW // 2), item, cosine
 
     def overlap(self, item: int, words: np.ndarray) -> tuple[float, bool]:
         """The share of a passage's words that ``words`` holds in order, and whether its answer is there."""
@@ -165,13 +193,8 @@ def prepare(docs: DataFrame, benchmark: DataFrame, part: int, parts: int) -> Ben
     sparse = [np.unique(index.find(w)) for w in words]
     rarest = [t[np.argsort(counts[t], kind="stable")[:SIGNALS]] for t in sparse]
     signal = np.isin(np.arange(len(terms)), np.concatenate(rarest))
-    unit = [idf[t] / np.linalg.norm(idf[t]) for t in sparse]
-    frame = docs.sparkSession.createDataFrame([(t.tolist(), u.tolist()) for t, u in zip(sparse, unit)], "term array<long>, weight array<double>")
-    space = latent_space(frame, len(terms))
-    latent = np.stack([u @ space[t] for t, u in zip(sparse, unit)])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Benchmark([r["item_id"] for r in rows], words, answers, index, idf.astype(np.float32), signal, min(SHARED, *map(len, rarest)),
-                     space.astype(np.float32), latent.astype(np.float32))
+    return Benchmark([r["item_id"] for r in rows], words, answers, index, signal, min(SHARED, *map(len, rarest)),
+                     group_passages(docs.sparkSession, sparse, idf, rarest))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -124,6 +124,16 @@ def test_benchmark_passages(spark, docs, none):
     assert decontaminate.find_passages(corpus, items.limit(0)).count() == 0
 
 
+def test_copies_are_found_among_many_passages(spark):
+    rng = np.random.default_rng(13)
+    usual = lambda n: [f"w{i}" for i in (20_000 * rng.random(n) ** 3).astype(int)]
+    passages = [usual(n) for n in rng.integers(15, 50, 2500)]
+    copies = range(0, 2500, 25)
+    corpus = spark.createDataFrame([(i, " ".join([*usual(100), *passages[i], *usual(100)])) for i in copies], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_passages(corpus, items).collect()} == {(i, i) for i in copies}
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
