@@ -4,7 +4,8 @@ Unit vectors whose cosine reaches the threshold lie within a small distance of
 each other.  After a rotation, the coordinates are cut into blocks, and each
 block gets its share of the squared distance.  Two such vectors are then
 within the share in at least one block, so a range join on every block finds
-all of them.  What the joins propose is verified in full.
+all of them.  What the joins propose is verified in full.  Crowded cells are
+cut into blocks, and every two blocks meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.words import mix
+from revlens.operators.joins import lookup
 from revlens.session import materialize
 from revlens.sources.tables import read_table
 
 COSINE = 0.98
 BLOCKS = 8
-CELL_VECTORS = 5_000  # about as many vectors of one label share a grid cell
+CELL_VECTORS = 5_000  # about as many vectors of one label share a grid cell, or a block of a crowded one
 
 _SLACK = 1e-9  # for rounding in the rotation
+_PAIRS = 50_000  # verified at a time
 
 
 def rotation(size: int) -> np.ndarray:
@@ -80,42 +83,61 @@ def _cells(vectors: DataFrame, cosine: float) -> DataFrame:
 CELL_COLUMNS = ["label", "size", "block", "cell", "home", "key", "copies", "embedding"]
 
 
+def _meetings(cells: DataFrame) -> DataFrame:
+    """``cells`` with the part (``own``) of its cell that each vector is in, once for each two parts (``left``, ``right``) that meet.
+
+    A cell has one part for about every ``CELL_VECTORS`` vectors.
+    """
+    place = ["label", "size", "block", "cell"]
+    crowded = cells.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts")).where("parts > 1")
+    crowded = materialize(crowded, "crowded-cells")
+    if crowded.isEmpty():
+        return cells.select("*", *[F.lit(0).alias(c) for c in ("own", "left", "right")])
+    parts = F.coalesce("parts", F.lit(1))
+    own = lookup(cells, crowded, place).withColumn("own", F.pmod(F.xxhash64("key"), parts).cast("int"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return met.select(*CELL_COLUMNS, "own", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+
+
 def _links_in_cell(table: pa.Table, cosine: float) -> pa.Table:
     """Per linked vector: a vector of its component, and, if it is at home in the cell, how many it links with.
 
-    A pair within the budget of an earlier block is left to that block, so
-    that it counts once.
+    Where two parts of a cell meet, only vectors of different parts are
+    compared.  A pair within the budget of an earlier block is left to that
+    block, so that it counts once.
     """
     size, block = table["size"][0].as_py(), table["block"][0].as_py()
     unit = _unit(table["embedding"].combine_chunks())
     turned = unit @ rotation(size)
     parts, budgets = _budget(cosine, size)
     key, copies = table["key"].to_numpy(), table["copies"].to_numpy()
-    home = np.flatnonzero(table["home"].to_numpy())
+    home, own = table["home"].to_numpy(), table["own"].to_numpy()
+    left, right = table["left"][0].as_py(), table["right"][0].as_py()
     root = np.arange(len(key))
     links, linked_any = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
 
-    def within(rows: np.ndarray, b: int) -> np.ndarray:
-        x = turned[:, parts[b]]
-        square = (x * x).sum(axis=1)
-        return square[rows][:, None] + square - 2 * x[rows] @ x.T <= budgets[b]
+    def within(rows: np.ndarray, others: np.ndarray, b: int) -> np.ndarray:
+        x, y = turned[np.ix_(rows, parts[b])], turned[np.ix_(others, parts[b])]
+        return (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * x @ y.T <= budgets[b]
 
-    for start in range(0, len(home), 512):
-        rows = home[start:start + 512]
-        linked = within(rows, block)
-        linked[np.arange(len(rows)), rows] = False
+    turns = [(np.flatnonzero(home & (own == a)), np.flatnonzero(own == b)) for a, b in {(left, right), (right, left)}]
+    for rows, others in ((mine[start:start + 512], others) for mine, others in turns for start in range(0, len(mine), 512)):
+        linked = within(rows, others, block) & (rows[:, None] != others)
         if not linked.any():
             continue
         for b in range(block):
-            linked &= ~within(rows, b)
+            linked &= ~within(rows, others, b)
         i, j = np.nonzero(linked)
-        good = np.einsum("ij,ij->i", unit[rows[i]], unit[j]) >= cosine
+        j = others[j]
+        good = np.concatenate([np.zeros(0, bool), *(np.einsum("ij,ij->i", unit[rows[i[k:k + _PAIRS]]], unit[j[k:k + _PAIRS]]) >= cosine for k in range(0, len(i), _PAIRS))])
         i, j = i[good], j[good]
         n = np.bincount(i, weights=copies[j], minlength=len(rows)).astype(np.int64)
+        first = np.searchsorted(i, np.arange(len(rows) + 1))
         for r in np.flatnonzero(n):
-            mates = np.append(j[i == r], rows[r])
+            mates = np.append(j[first[r]:first[r + 1]], rows[r])
             groups = np.unique(root[mates])
-            root[np.isin(root, groups)] = groups[0]
+            if len(groups) > 1:
+                root[np.isin(root, groups)] = groups[0]
             linked_any[mates] = True
         links[rows] = n
     return pa.table({"key": key[linked_any], "links": links[linked_any], "mate": key[root[linked_any]]})
@@ -139,7 +161,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     # Each further axis leaves about two thirds of a cell's vectors.
     per_label = distinct.groupBy("label").agg(F.greatest(F.lit(1), F.ceil(F.log(F.count(F.lit(1)) / CELL_VECTORS) / 0.4)).cast("int").alias("axes"))
     cells = _cells(distinct.join(per_label, "label").withColumn("size", F.size("embedding")), cosine)
-    links = materialize(cells.groupBy("label", "size", "block", "cell").applyInArrow(lambda t: _links_in_cell(t, cosine), "key long, links long, mate long"), "vector-links")
+    links = materialize(_meetings(cells).groupBy("label", "size", "block", "cell", "left", "right").applyInArrow(lambda t: _links_in_cell(t, cosine), "key long, links long, mate long"), "vector-links")
     roots = connected_components(links.select(F.col("key").alias("a"), F.col("mate").alias("b"))).withColumnRenamed("node", "key")
     groups = distinct.select("key", "first", "copies").join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left").join(roots, "key", "left")
     groups = groups.withColumn("root", F.coalesce("root", "key"))

@@ -149,6 +149,23 @@ def test_vectors_against_all_pairs(spark):
     assert vectordup.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_tight_clusters_of_vectors_are_shared_among_tasks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    v = (rng.standard_normal(16) + 0.1 * rng.standard_normal((700, 16))).astype(np.float32)
+    unit = v.astype(float) / np.linalg.norm(v.astype(float), axis=1, keepdims=True)
+    compare = vectordup._links_in_cell
+
+    def bounded(table, cosine):
+        assert len(table) <= 300
+        return compare(table, cosine)
+
+    monkeypatch.setattr(vectordup, "CELL_VECTORS", 100)
+    monkeypatch.setattr(vectordup, "_links_in_cell", bounded)
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(v)], "vec_id long, embedding array<float>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vectordup.similar_vectors(table).collect()}
+    assert [found[i] for i in range(700)] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 def test_mixture_meets_targets(docs, none):
     rows = mixture.mixture_report(docs).collect()
     assert len(rows) == 11 and all(r["taken"] <= 3 * r["size"] for r in rows)
