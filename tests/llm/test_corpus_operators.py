@@ -213,6 +213,16 @@ def test_base_spans(spark):
     assert pii.redact(docs, pii.NO_MODEL).first()["text"].startswith("é <email> 10.0.0.256 <ip>")
 
 
+def test_unusual_personal_data_is_learnt(spark):
+    """All numbers and addresses here are made up for the test."""
+    rows = []
+    for i in range(400):
+        rows += [f"please call 202-555-{1000 + i} today", f"write to jo{i} [at] example [dot] org now", f"part 102-155-{1000 + i} is sold out", f"mail a{i}@example.org"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    spans = dict(pii.find_spans(docs, pii.train(docs)).select("doc_id", pii.span_text(pii.F.col("spans"))).collect())
+    assert [spans[i] for i in range(4)] == ["phone:12:24", "email:9:35", "", "email:5:19"]
+
+
 def test_token_files_round_trip(spark, docs, none, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, folder = Tokenizer.from_file(path), str(tmp_path / "tokens")
