@@ -118,6 +118,24 @@ def blocks(column: pa.Array | pa.ChunkedArray, fold: bool = True, letters: bool
         row = to
 
 
+def whole_texts(bounds: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """First and last row (exclusive) of runs of whole texts that hold about ``size`` bytes, or a single longer text."""
+    row, n = 0, len(bounds) - 1
+    while row < n:
+        to = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1)
+        yield row, to
+        row = to
+
+
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray, each: int = 1) -> pa.Array:
+    """Strings made of the byte ranges ``data[start[i]:end[i]]``, ``each`` consecutive ranges to a string."""
+    size = end - start
+    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)
+    offsets = np.ascontiguousarray(ends[::each])
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
+
+
 def hash_words(words: list[str]) -> np.ndarray:
     """The hashes that :func:`split_words` gives single words; each must hold no white space."""
     if not words:
