@@ -60,8 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.titles:
             parser.error("ingest_xml_dumps needs --titles")
         spark = SparkSession.builder.appName("revlens ingest_xml_dumps").getOrCreate()
-        report = ingest.ingest_xml_dumps(spark, args.tables, spark.read.parquet(args.titles), args.out)
-        report.write.mode(args.mode).parquet(f"{args.out.rstrip('/')}-report")
+        ingest.ingest_xml_dumps(spark, args.tables, spark.read.parquet(args.titles), args.out, args.mode)
         print(args.out)
         return 0
     if args.job not in known:

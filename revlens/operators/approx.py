@@ -1,7 +1,8 @@
 """Approximate reports for inputs too large for exact answers.
 
 * quantiles: Spark's ``percentile_approx`` (a mergeable quantile summary);
-* distinct editors: HyperLogLog++ (``approx_count_distinct``);
+* distinct editors: HyperLogLog++ (``approx_count_distinct``), and sketches
+  kept per month that answer any span of months;
 * heavy-hitter pages: a Misra-Gries summary per partition, merged by a
   shuffle on the page key.  Counts are never over-estimated and are
   under-estimated by at most N / (k + 1).
@@ -12,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.constants import PARTIES
 from revlens.functions.editorfn import vandal_id
+from revlens.functions.timefn import month_start
 from revlens.operators.joins import with_totals
 from revlens.operators.trends import party_frame
 
@@ -35,6 +37,30 @@ def approx_distinct_editors(v: DataFrame, rsd: float = 0.01) -> DataFrame:
     return v.groupBy("party_group").agg(F.approx_count_distinct(vandal_id(), rsd).alias("editors")).orderBy("party_group")
 
 
+# 2**14 registers: a relative standard deviation of 0.8%.
+SKETCH_SIZE = 14
+
+
+def monthly_editors(v: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """One HyperLogLog sketch of the reverted editors per month: ``month``, ``sketch``."""
+    month = month_start(F.col("time")).alias("month")
+    return v.where("time IS NOT NULL").groupBy(month).agg(F.hll_sketch_agg(vandal_id(), F.lit(size)).alias("sketch"))
+
+
+def editors_over_any_period(months: DataFrame) -> DataFrame:
+    """About how many distinct editors each span of months had, from the sketches of :func:`monthly_editors` alone.
+
+    Each month's sketch goes to every month that a span can begin with, where
+    running unions give one result per end.  The table of sketches has one row
+    per month, so all spans of decades are some ten thousand rows.
+    """
+    all_months = months.agg(F.collect_set("month").alias("starts"))
+    spans = with_totals(months, all_months).withColumn("from_month", F.explode(F.filter("starts", lambda m: m <= F.col("month"))))
+    so_far = Window.partitionBy("from_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    editors = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far))
+    return spans.select("from_month", F.col("month").alias("to_month"), editors.alias("editors"))
+
+
 def _misra_gries(key: str, k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}

@@ -22,14 +22,14 @@ from revlens.functions.constants import OTHER_PARTY, REVERT_KEYWORDS
 from revlens.functions.textfn import contains_any
 from revlens.functions.timefn import iso_instant, seconds_between
 from revlens.operators.joins import lookup, with_totals
-from revlens.operators.ordered import HOT_KEY_ROWS, POSITION_BUCKET, dense_index, prefix_sum, previous_in_group
+from revlens.operators.ordered import HOT_KEY_ROWS, POSITION_BUCKET, dense_index, prefix_max, prefix_sum, previous_in_group
 from revlens.schemas import EVENT_COLUMNS, REVISION_COLUMNS
 from revlens.session import materialize
 from revlens.sources.tables import latest_by_row
 
 KEY = "page_title"
 
-# Positions of a span that are listed in one array.
+# Most positions of a span that are listed in one array.
 SPAN_SEGMENT = 1 << 12
 
 
@@ -96,31 +96,48 @@ def number_groups(spans: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     return dense_index(spans, [KEY, "pos"], "vandalism_group_id", hot_rows=hot_rows)
 
 
+def span_positions(spans: DataFrame, include_last: bool = False, segment: int = SPAN_SEGMENT) -> DataFrame:
+    """One row per position strictly inside each span (and its last one, if asked); the span's own ``pos`` becomes ``span_pos``.
+
+    Longer spans than ``segment`` positions are first cut up and dealt out
+    anew, so a span of any length is many small arrays on many tasks.
+    """
+    last = F.col("pos") if include_last else F.col("pos") - 1
+    ends = spans.select(*[c for c in spans.columns if c != "pos"], F.col("pos").alias("span_pos"), last.alias("_last")).where(F.col("prev_pos") < F.col("_last"))
+    if spans.where(F.col("pos") - F.col("prev_pos") > segment).isEmpty():
+        return ends.withColumn("pos", F.explode(F.sequence(F.col("prev_pos") + 1, "_last"))).drop("_last")
+    segments = ends.withColumn("_from", F.explode(F.sequence(F.col("prev_pos") + 1, F.col("_last"), F.lit(segment).cast("long")))).repartition(KEY, "_from")
+    return segments.withColumn(
+        "pos", F.explode(F.sequence("_from", F.least("_last", F.col("_from") + F.lit(segment - 1))))).drop("_from", "_last")
+
+
 def expand_reverted(
     spans: DataFrame, sequenced: DataFrame, include_restorer: bool = False, segment: int = SPAN_SEGMENT
 ) -> DataFrame:
     """Join every position strictly inside a span (and the restorer, if asked) to its revision.
 
-    A span is first cut into segments of ``segment`` positions, which are dealt
-    out anew, so a span of any length is many small arrays on many tasks.
     Adds ``span_pos`` and ``restoration_time_seconds`` (restorer's time minus
     this revision's, null when either is unknown) to the revision columns.
     """
     if "timestamp_dt" not in sequenced.columns:
         sequenced = sequenced.withColumn("timestamp_dt", iso_instant("timestamp"))
-    last = F.col("pos") if include_restorer else F.col("pos") - 1
-    segments = spans.select(
-        *[c for c in spans.columns if c != "pos"],
-        F.col("pos").alias("span_pos"), last.alias("_last"),
-        F.explode(F.sequence(F.col("prev_pos") + 1, last, F.lit(segment).cast("long"))).alias("_from"),
-    ).repartition(KEY, "_from")
-    members = segments.withColumn(
-        "pos", F.explode(F.sequence("_from", F.least("_last", F.col("_from") + F.lit(segment - 1))))).drop("_from", "_last")
-    joined = members.join(sequenced.drop("keyword_hit"), [KEY, "pos"])
+    joined = span_positions(spans, include_restorer, segment).join(sequenced.drop("keyword_hit"), [KEY, "pos"])
     latency = F.when(F.col("pos") < F.col("span_pos"), seconds_between(F.col("restoring_ts"), F.col("timestamp_dt")))
     return joined.withColumn("restoration_time_seconds", latency)
 
 
+def covered_positions(spans: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``page_title`` and ``pos`` of every revision inside at least one span, each once.
+
+    Spans nest and overlap.  In the order of their beginnings, each span only
+    adds what lies behind the furthest end so far, so a page gives no more
+    rows than it has revisions, however many spans hold them.
+    """
+    known = prefix_max(spans.select(KEY, "prev_pos", "pos"), [KEY], ["prev_pos", "pos"], "pos", "_end", hot_rows=hot_rows)
+    rest = known.withColumn("prev_pos", F.greatest("prev_pos", F.col("_end") - 1)).where(F.col("pos") - F.col("prev_pos") > 1)
+    return span_positions(materialize(rest.drop("_end"), "covered-spans")).select(KEY, "pos")
+
+
 def party_lookup(party_map: DataFrame) -> DataFrame:
     """Title → party group, from the latest line of each title."""
     return latest_by_row(party_map.select("wikipedia_title", "party_group", "row_num"), "wikipedia_title").select(
@@ -203,6 +220,5 @@ def detection_summary(revisions: DataFrame, spans: DataFrame, sequenced: DataFra
         F.coalesce(F.sum(F.col("pos") - F.col("prev_pos") - 1), F.lit(0)).cast("long").alias("vandalism_rows"),
         F.count(F.lit(1)).alias("restoration_rows"),
     )
-    members = expand_reverted(spans.select(KEY, "prev_pos", "pos", "restoring_ts"), sequenced.select(KEY, "pos", "revision_id", "timestamp_dt"))
-    flagged = members.agg(F.count_distinct("revision_id").alias("flagged_revisions"))
+    flagged = covered_positions(spans).join(sequenced.select(KEY, "pos", "revision_id"), [KEY, "pos"]).agg(F.count_distinct("revision_id").alias("flagged_revisions"))
     return with_totals(with_totals(rev, counts), flagged)

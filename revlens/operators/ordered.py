@@ -9,7 +9,8 @@ key keeps the cheaper single-shuffle window plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,21 @@ HOT_KEY_ROWS = 1_000_000
 POSITION_BUCKET = 1 << 16
 
 
+@dataclass(frozen=True)
+class Total:
+    """How the rows before a row are put together: in one slice, across slices, and without any row."""
+
+    of: Callable[[str], Column]
+    join: Callable[[Column, Column], Column]
+    none: float | None
+    kind: str = "long"
+
+
+SUM = Total(F.sum, lambda a, b: a + b, 0)
+MAX = Total(F.max, F.greatest, None)
+PRODUCT = Total(F.product, lambda a, b: a * b, 1.0, "double")
+
+
 def prefix_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -43,42 +59,79 @@ def prefix_sum(
 
     Keys with at most ``hot_rows`` rows are ranked by an ordinary window (one
     task per key, bounded by ``hot_rows``).  Larger keys are split over many
-    tasks by :func:`prefix_sum_ranged`.  The hot-key list has at most
+    tasks.  The hot-key list has at most
     rows / ``hot_rows`` entries, so broadcasting it is bounded.
     """
+    return _before(df, keys, order, weight, out, partitions, hot_rows, SUM)
+
+
+def prefix_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of the rows before this one within ``keys``, null if there is none.
+
+    Skewed keys are split over tasks as in :func:`prefix_sum`.
+    """
+    return _before(df, keys, order, value, out, partitions, hot_rows, MAX)
+
+
+def prefix_product(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    factor: str,
+    out: str,
+    partitions: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add ``out``: the product of ``factor`` over the rows before this one within ``keys``, 1 if there is none.
+
+    Skewed keys are split over tasks as in :func:`prefix_sum`.
+    """
+    return _before(df, keys, order, factor, out, partitions, hot_rows, PRODUCT)
+
+
+def _before(df, keys, order, weight, out, partitions, hot_rows, total: Total) -> DataFrame:
     if keys:
         # At most rows / hot_rows keys can be hot, so this list is small by construction.
         sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         hot_rows_found = sizes.where(F.col("_n") > hot_rows).select(*keys).collect()
         if not hot_rows_found:
-            return _prefix_by_window(df, keys, order, weight, out)
+            return _prefix_by_window(df, keys, order, weight, out, total)
         hot = df.sparkSession.createDataFrame(hot_rows_found, sizes.select(*keys).schema)
         cold = df.join(F.broadcast(hot), list(keys), "left_anti")
         warm = df.join(F.broadcast(hot), list(keys), "left_semi")
-        return _prefix_by_window(cold, keys, order, weight, out).unionByName(
-            prefix_sum_ranged(warm, keys, order, weight, out, partitions))
+        return _prefix_by_window(cold, keys, order, weight, out, total).unionByName(
+            _prefix_ranged(warm, keys, order, weight, out, partitions, total))
     if df.count() <= hot_rows:
-        return _prefix_by_window(df, keys, order, weight, out)
-    return prefix_sum_ranged(df, keys, order, weight, out, partitions)
+        return _prefix_by_window(df, keys, order, weight, out, total)
+    return _prefix_ranged(df, keys, order, weight, out, partitions, total)
 
 
-def _prefix_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: str | None, out: str) -> DataFrame:
+def _prefix_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: str | None, out: str, total: Total) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*[F.col(o) if isinstance(o, str) else o for o in order])
     if weight is None:
         return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
-    before = F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return df.withColumn(out, before.cast("long"))
+    before = F.coalesce(total.of(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(total.none))
+    return df.withColumn(out, before.cast(total.kind))
 
 
-def prefix_sum_ranged(
+def _prefix_ranged(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     weight: str | None,
     out: str,
-    partitions: int | None = None,
+    partitions: int | None,
+    total: Total,
 ) -> DataFrame:
-    """:func:`prefix_sum` for keys too large for one task.
+    """:func:`prefix_sum` or :func:`prefix_max` for keys too large for one task.
 
     Rows are range-partitioned on keys and order together, so one key is
     spread over many partitions; each partition ranks its own slice of a key,
@@ -95,18 +148,18 @@ def prefix_sum_ranged(
         local = F.row_number().over(local_w) - 1
         block_weight = F.count(F.lit(1))
     else:
-        local = F.coalesce(F.sum(weight).over(local_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        block_weight = F.sum(weight)
-    ranked = ranged.withColumn("_local", local.cast("long"))
-    blocks = ranged.groupBy(*keys, _PID).agg(block_weight.cast("long").alias("_bw"))
+        local = F.coalesce(total.of(weight).over(local_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(total.none))
+        block_weight = total.of(weight)
+    ranked = ranged.withColumn("_local", local.cast(total.kind))
+    blocks = ranged.groupBy(*keys, _PID).agg(block_weight.cast(total.kind).alias("_bw"))
     before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_off", F.coalesce(F.sum("_bw").over(before), F.lit(0))).drop("_bw")
+    offsets = blocks.withColumn("_off", F.coalesce(total.of("_bw").over(before), F.lit(total.none))).drop("_bw")
     offsets = offsets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(_PID).alias("_opid"), "_off")
     cond = ranked[_PID] == offsets["_opid"]
     for i, k in enumerate(keys):
         cond = cond & (ranked[k] == offsets[f"_k{i}"])
     joined = ranked.join(offsets, cond, "inner")
-    return joined.withColumn(out, (F.col("_off") + F.col("_local")).cast("long")).drop(
+    return joined.withColumn(out, total.join(F.col("_off"), F.col("_local")).cast(total.kind)).drop(
         _PID, "_local", "_off", "_opid", *[f"_k{i}" for i in range(len(keys))]
     )
 

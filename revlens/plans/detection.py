@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import detect as ops
-from revlens.operators import trends
+from revlens.operators import survival, trends
 from revlens.plans.sqlparts import PARTY_LIST, iso_sql
 from revlens.schemas import REVERT_EVENTS
 from revlens.session import materialize, work_path
@@ -45,7 +45,7 @@ def find_reverts(spark: SparkSession, root: str) -> DataFrame:
 def expand_reverted(spark: SparkSession, root: str) -> DataFrame:
     """Each revision strictly inside each span, once per span, with its latency."""
     seq = _sequenced(spark, root)
-    rows = ops.expand_reverted(ops.find_reverts(seq), seq)
+    rows = ops.expand_reverted(materialize(ops.find_reverts(seq), "spans"), seq)
     return rows.select("page_title", "span_pos", "revision_id", "pos", "restoration_time_seconds")
 
 
@@ -71,6 +71,11 @@ def revert_span_depths(spark: SparkSession, root: str) -> DataFrame:
     return ops.span_depths(spans, _parties(spark, root))
 
 
+def edit_survival(spark: SparkSession, root: str) -> DataFrame:
+    """The share of each party's edits that outlives any time, counting edits that still stand."""
+    return survival.edit_survival(survival.edit_lifetimes(_revisions(spark, root)), _parties(spark, root))
+
+
 def detect_events(spark: SparkSession, root: str) -> DataFrame:
     """Revert events of the revision table, not yet written."""
     return ops.detect_vandalism(_revisions(spark, root), _parties(spark, root))

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions.textfn import blank_to_null
 from revlens.operators import ingest as ops
 from revlens.operators.joins import lookup, sized_broadcast
 from revlens.schemas import SHARDED_REVISIONS
 from revlens.session import materialize, work_path
 from revlens.sources.dimensions import flatten_bindings
-from revlens.sources.dumps import dump_records, parse_pages, record_revisions, record_title
-from revlens.sources.sinks import fs_glob, list_shards, write_shards
+from revlens.sources.dumps import archived_records, dump_records, parse_pages, record_revisions, record_title
+from revlens.sources.sinks import fs_glob, list_shards, write_shards, write_text_lines
 from revlens.sources.tables import read_table
 
 MANIFEST = "_manifest"
@@ -91,35 +92,56 @@ def ingest_pages(pages: DataFrame, titles: DataFrame, folder: str) -> DataFrame:
     return ops.ingest_summary(pages, titles)
 
 
-def ingest_xml_dumps(spark: SparkSession, paths: list[str] | str, titles: DataFrame, folder: str) -> DataFrame:
-    """Raw XML dump files → cohort revision shards under ``folder``, in one pass over the XML.
+def ingest_records(records: DataFrame, titles: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Raw page records → cohort revision shards under ``folder``, in one pass over the XML.
 
-    Page records are split on ``</page>`` (plain files are split over many
-    tasks) and matched on their decoded title before parsing.  One narrow
+    Pages are matched on their decoded title before parsing.  One narrow
     staged table keeps every page's file and match flag, and the raw text of
-    matched pages only; the per-file summary and the parse both read it, so
-    the dumps are read once.  Returns pages scanned and matched and revisions
-    kept per file, plus a total row.
+    matched pages only; the per-file report and the parse both read it, so
+    the dumps are read once.
+
+    Saves and returns the report (``<folder>-report``): pages scanned and
+    matched and revisions kept per file, plus a total row.  The matched titles
+    are saved in order (``<folder>-titles``).
     """
-    rec = dump_records(spark, paths)
-    rec = rec.withColumn("_title", record_title(F.col("value")))
+    spark = records.sparkSession
+    rec = records.withColumn("_title", record_title(F.col("value")))
     t = ops.cohort_titles(titles)
     flagged = lookup(rec, t, rec["_title"] == t["_cohort_title"], "left")
     matched = F.col("_cohort_title").isNotNull()
+    # A page counts once, however many records hold its revisions.
+    page = F.col("value").isNotNull() & (F.col("part") == 0)
     staged = materialize(
-        flagged.select("file_name", matched.alias("matched"), F.when(matched, F.col("value")).alias("value")),
+        flagged.select("file_name", page.alias("page"), matched.alias("matched"), "_cohort_title", F.when(matched, F.col("value")).alias("value")),
         "dump-records",
     )
-    pages = parse_pages(staged.where(F.col("matched")))
-    write_shards(ops.flatten_revisions(ops.filter_to_cohort(pages, titles)), folder)
+    revisions = ops.flatten_revisions(parse_pages(staged.where(F.col("matched"))))
+    write_shards(revisions.withColumn("redirect_target", blank_to_null("redirect_target")), folder)
     counts = read_shards(spark, folder).groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
     _record(spark, folder, counts)
-    summary = staged.rollup("file_name").agg(
-        F.count(F.lit(1)).alias("pages_scanned"),
-        F.count_if("matched").alias("pages_matched"),
+    report, found = f"{folder.rstrip('/')}-report", f"{folder.rstrip('/')}-titles"
+    staged.rollup("file_name").agg(
+        F.count_if("page").alias("pages_scanned"),
+        F.count_if(F.col("page") & F.col("matched")).alias("pages_matched"),
         F.sum(F.when(F.col("matched"), record_revisions(F.col("value"))).otherwise(0)).cast("long").alias("revisions_kept"),
-    )
-    return summary.orderBy(F.col("file_name").asc_nulls_last())
+    ).write.mode(mode).parquet(report)
+    write_text_lines(staged.where("matched").select("_cohort_title").distinct(), found, "_cohort_title", "_cohort_title")
+    return spark.read.parquet(report).orderBy(F.col("file_name").asc_nulls_last())
+
+
+def ingest_xml_dumps(spark: SparkSession, paths: list[str] | str, titles: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """:func:`ingest_records` of dump files named by path or pattern; a path that matches nothing is an error."""
+    return ingest_records(dump_records(spark, paths), titles, folder, mode)
+
+
+def ingest_dump_archives(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the raw dumps held in ``xml_dump_files``, packed or not; returns the shard rows.
+
+    The report and the matched titles are saved beside the shards, see :func:`ingest_records`.
+    """
+    folder = out or work_path(spark, "shards")
+    ingest_records(archived_records(read_table(spark, root, "xml_dump_files")), _titles(spark, root), folder)
+    return read_shards(spark, folder)
 
 
 def ingest_dump_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

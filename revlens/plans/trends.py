@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import approx
+from revlens.operators import approx, turning
 from revlens.operators import trends as ops
 from revlens.plans.sqlparts import PARTY_LIST, VANDALISM_ROWS_CTE, iso_sql
 from revlens.schemas import EVENT_COLUMNS
+from revlens.session import materialize
 from revlens.sources.tables import read_table
 
 
@@ -36,6 +37,21 @@ def vandalism_spikes(spark: SparkSession, root: str) -> DataFrame:
     return ops.vandalism_spikes(vandalism(spark, root))
 
 
+def party_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a party's vandalism lastingly changes level, to test a cut chosen by hand."""
+    return turning.party_turning_points(vandalism(spark, root))
+
+
+def election_effect_certainty(spark: SparkSession, root: str) -> DataFrame:
+    """How certain each election's effect is when pages are taken as a sample, so that one busy page can't make it."""
+    return turning.election_effect_certainty(vandalism(spark, root), ops.election_calendar(spark))
+
+
+def editors_over_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reverted editors in every span of months, from one saved summary per month."""
+    return approx.editors_over_any_period(materialize(approx.monthly_editors(vandalism(spark, root)), "monthly-editors"))
+
+
 def party_counts(spark: SparkSession, root: str) -> DataFrame:
     """Vandalism rows per party, with the most and least hit party flagged."""
     return ops.party_counts(vandalism(spark, root))

@@ -38,6 +38,11 @@ def small() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger() -> str:
+    return os.path.join(data_dir(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
