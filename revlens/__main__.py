@@ -22,10 +22,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import cohort, coverage, detection, editors, ingest, pipeline, trends
-from revlens.streaming import party_counts, revert_stream
+from revlens.plans import cohort, coverage, detection, disputes, editors, ingest, pipeline, trends
+from revlens.streaming import attack_sessions, party_counts, revert_stream
 
-MODULES = (cohort, coverage, detection, editors, ingest, pipeline, trends, party_counts, revert_stream)
+MODULES = (cohort, coverage, detection, disputes, editors, ingest, pipeline, trends, attack_sessions, party_counts, revert_stream)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import detect as ops
-from revlens.operators import survival, trends
+from revlens.operators import signals, survival, trends
 from revlens.plans.sqlparts import PARTY_LIST, iso_sql
 from revlens.schemas import REVERT_EVENTS
 from revlens.session import materialize, work_path
@@ -76,6 +76,16 @@ def edit_survival(spark: SparkSession, root: str) -> DataFrame:
     return survival.edit_survival(survival.edit_lifetimes(_revisions(spark, root)), _parties(spark, root))
 
 
+def party_gap_at_equal_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a party's pages are reverted more than equally busy pages of all parties."""
+    return signals.party_gap_at_equal_activity(_revisions(spark, root), _parties(spark, root))
+
+
+def detect_blanking_and_spam(spark: SparkSession, root: str) -> DataFrame:
+    """Edits that suddenly shrink or swell a page and are undone at once, and whether their hash gives them away."""
+    return signals.blanking_and_spam(_revisions(spark, root))
+
+
 def detect_events(spark: SparkSession, root: str) -> DataFrame:
     """Revert events of the revision table, not yet written."""
     return ops.detect_vandalism(_revisions(spark, root), _parties(spark, root))
