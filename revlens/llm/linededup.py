@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import _BASE, _INVERSE, _powers, mix, split_words, text_bytes
+from revlens.llm.words import _BASE, _INVERSE, _powers, mix, slices, split_words, text_bytes, whole_texts
 from revlens.session import materialize
 from revlens.sources.tables import read_table
 
@@ -43,7 +44,7 @@ class Lines:
         ends = np.cumsum(w.counts)
         self.text, self.number, self.size = text[long], number[long], w.counts[long]
         self.first = (ends - w.counts)[long]
-        self.bytes = list(zip(starts[:-1][long].tolist(), starts[1:][long].tolist()))
+        self.start, self.end = starts[:-1][long], starts[1:][long]
         self.data = data
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.hashes * _powers(_BASE, len(w.hashes)), dtype=np.uint64)])
         self.back = _powers(_INVERSE, len(w.hashes) + 1)
@@ -65,12 +66,16 @@ class Lines:
                 keys.append(mix(h * np.uint64(31) + size.astype(np.uint64) * np.uint64(256) + side))
         return np.stack(keys, axis=1)
 
-    def variants(self, i: int) -> np.ndarray:
-        """Hashes of a line without its first, second, ... word, and of the whole line at last."""
-        a, b = self.first[i], self.first[i] + self.size[i]
-        at = np.arange(a, b)
-        before, after = self.run(np.full(len(at), a), at), self.run(at + 1, np.full(len(at), b))
-        return mix(np.append(before + after * _powers(_BASE, len(at)), self.run(np.array([a]), np.array([b]))))
+    def variants(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Line, place and hash of each of the ``lines`` without its first, second, ... word, and of the whole line as place -1."""
+        size, first = self.size[lines], self.first[lines]
+        of = np.repeat(np.arange(len(lines)), size)
+        place = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
+        at, end = first[of] + place, (first + size)[of]
+        steps = _powers(_BASE, int(size.max(initial=0)) + 1)
+        cut = mix(self.run(first[of], at) + self.run(at + 1, end) * steps[place])
+        whole = mix(self.run(first, first + size))
+        return np.append(lines[of], lines), np.append(place, np.full(len(lines), -1)), np.append(cut, whole)
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -81,14 +86,21 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
 
 
+def _line_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
+    """Runs of whole texts, and their lines."""
+    for batch in batches:
+        for row, to in whole_texts(text_bytes(batch["text"])[1]):
+            part = batch.slice(row, to - row)
+            yield part, Lines(part["text"])
+
+
 def _scan(texts: DataFrame) -> DataFrame:
     """Every long line: its document ``row``, ``number``, ``line`` hash and half keys."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Lines(batch["text"])
+        for part, found in _line_blocks(batches):
             halves = found.halves().view(np.int64) if len(found.text) else np.zeros((0, 4), np.int64)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(pa.array(found.text)), "text_key": batch["text_key"].take(pa.array(found.text)), "number": pa.array(found.number),
+                "doc_id": part["doc_id"].take(pa.array(found.text)), "text_key": part["text_key"].take(pa.array(found.text)), "number": pa.array(found.number),
                 "line": pa.array(found.whole().view(np.int64)), "halves": pa.FixedSizeListArray.from_arrays(pa.array(halves.reshape(-1)), 4).cast(pa.list_(pa.int64()))})
 
     return texts.mapInArrow(lines, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_key long, number long, line long, halves array<long>")
@@ -97,17 +109,15 @@ def _scan(texts: DataFrame) -> DataFrame:
 def _expand(texts: DataFrame) -> DataFrame:
     """Variants of the lines whose numbers a text lists in ``numbers``; the variant of the whole line has place -1."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Lines(batch["text"])
-            wanted = [set(x) for x in batch["numbers"].to_pylist()]
-            whole = found.whole().view(np.int64)
-            for i in range(len(found.text)):
-                if int(found.number[i]) in wanted[found.text[i]]:
-                    keys = found.variants(i).view(np.int64)
-                    a, b = found.bytes[i]
-                    place = np.append(np.arange(len(keys) - 1), -1)
-                    words = [None] * (len(keys) - 1) + [found.data[a:b].tobytes().decode()]
-                    yield pa.record_batch({"line": pa.array(np.full(len(keys), whole[i])), "variant": pa.array(keys), "place": pa.array(place), "words": pa.array(words, pa.string())})
+        for part, found in _line_blocks(batches):
+            numbers = pc.list_flatten(part["numbers"]).to_numpy().astype(np.int64)
+            most = int(max(numbers.max(initial=0), found.number.max(initial=0))) + 1
+            wanted = pc.list_parent_indices(part["numbers"]).to_numpy() * most + numbers
+            line, place, keys = found.variants(np.flatnonzero(np.isin(found.text * most + found.number, wanted)))
+            spelt = pa.array(np.where(place < 0, np.cumsum(place < 0) - 1, 0), mask=place >= 0)
+            whole = line[place < 0]
+            words = slices(found.data, found.start[whole], found.end[whole]).cast(pa.string()).take(spelt)
+            yield pa.record_batch({"line": pa.array(found.whole().view(np.int64)[line]), "variant": pa.array(keys.view(np.int64)), "place": pa.array(place), "words": words})
 
     return texts.mapInArrow(expand, "line long, variant long, place long, words string")
 
