@@ -47,7 +47,8 @@ CACHED_WORDS = 1 << 20
 _PLACES = 1 << 22  # of the table that finds them; a block adds far fewer words than are left free
 
 # Letters that normalising leaves composed and that lower-case one by one, then ASCII marks other than the apostrophe.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+# U+0130 is left out: its lower case is two characters.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 # Each task runs on one core.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -5,13 +5,14 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from revlens.llm import collocations, passagededup, sourceaudit
+from revlens.llm import collocations, linededup, mixture, passagededup, sourceaudit, tokenfile
 
 SCHEMA = "doc_id long, text string, lang string, source string, term string, key string, row int"
 
@@ -137,3 +138,40 @@ def test_repeated_passages(docs, rows, none, crowd):
     expected = sorted(plain_passages(rows))
     assert sorted(got) == expected and sum(r[2] > 0 for r in expected) > 10
     assert passagededup.cut_repeated_passages(none).collect() == []
+
+
+def test_small_sources_meet_their_targets(spark):
+    """Three sources of 150 words each with weights 1, 2 and 3: 75, 150 and 225 words."""
+    docs = spark.createDataFrame([(10 * s + i, "some words " * 15, "en", f"s{s}", "", "", 0) for s in range(3) for i in range(5)], SCHEMA)
+    taken = defaultdict(int)
+    for r in mixture.mixture_report(docs).collect():
+        assert r["taken"] <= 3 * r["size"]
+        taken[r["target"]] += r["taken"]
+    assert taken.keys() == {75.0, 150.0, 225.0} and all(abs(n - target) <= 2 for target, n in taken.items())
+
+
+def test_repeated_lines_match_a_plain_loop(spark):
+    """Lines of at least five words that equal an earlier line, or are one changed, added or missing word away from it."""
+    rng = np.random.default_rng(2)
+    base = [[f"w{x}" for x in rng.integers(0, 30, rng.integers(3, 12))] for _ in range(25)]
+    docs = []
+    for i in range(40):
+        lines = []
+        for _ in range(int(rng.integers(1, 6))):
+            w = list(base[rng.integers(0, len(base))])
+            if rng.random() < 0.4:
+                at = int(rng.integers(0, len(w)))
+                w[at:at + int(rng.integers(0, 2))] = ["new"] * int(rng.integers(0, 2))
+            lines.append(" ".join(w))
+        docs.append((i, "\n".join(lines), "en", "a", "", "", 0))
+    every = [(i, n, line.split()) for i, text, *_ in docs for n, line in enumerate(text.split("\n")) if len(line.split()) >= linededup.MIN_WORDS]
+    expected = {(i, n) for k, (i, n, w) in enumerate(every) if any(linededup.within_one_edit(w, v) for _, _, v in every[:k])}
+    got = {(r["doc_id"], r["number"]) for r in linededup.repeated_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert got == expected and 10 < len(expected) < len(every)
+
+
+def test_every_latin_letter_is_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokenfile.WordEncoder(f.read(), 2)
+    words = [f"a{chr(c)}b" for c in range(0xC0, 0x250)] + ["İstanbul", "ıĮį"]
+    assert encoder._words(words) == [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
