@@ -28,6 +28,8 @@ UNLABELLED = 2000
 BEGINNINGS = (4, 5, 6)  # bytes of a word's beginning that a lexicon voter may look at
 LEXICON = 1024
 PATTERNS = 3
+_RANGE_BITS = 4
+_RANGES = 1 << _RANGE_BITS
 
 _TRIM = np.zeros(256, dtype=bool)
 _TRIM[[ord(c) for c in ".,;:!?\"'()[]*-"]] = True
@@ -69,7 +71,7 @@ def votes(column: pa.Array, table: HashIndex, n_signs: int) -> Iterator[tuple[in
 
 
 def _vote_matrix(column: pa.Array, hashes: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(column), len(hashes) + PATTERNS), np.float32)
+    out = np.zeros((len(column), len(hashes) + PATTERNS), np.int8)
     for row, text, sign, form in votes(column, HashIndex(hashes), max(len(hashes), 1)):
         out[row + text, sign] = 1
         out[row:row + len(form), len(hashes):] = form
@@ -83,18 +85,25 @@ def mine_lexicon(column: pa.Array, toxic: np.ndarray) -> np.ndarray:
     when the likelihood ratio of that difference would not arise by chance
     among as many signs as occur in three texts or more.
     """
-    found = []
+    found: dict[bool, list[np.ndarray]] = {True: [np.zeros(0, np.uint64)], False: [np.zeros(0, np.uint64)]}
     for row, w in blocks(column):
         h, text = signs(w)
         order = np.lexsort((h, text))
         h, text = h[order], text[order]
         new = np.append(True, (h[1:] != h[:-1]) | (text[1:] != text[:-1])) if len(h) else np.zeros(0, bool)
-        found.append((h[new], toxic[row + text[new]]))
-    if not found:
-        return np.zeros(0, np.uint64)
-    unique, at = np.unique(np.concatenate([h for h, _ in found]), return_inverse=True)
-    label = np.concatenate([y for _, y in found])
-    bad, good = (np.bincount(at, weights=label == v, minlength=len(unique)) for v in (1, 0))
+        marked = toxic[row + text[new]] == 1
+        for label, hashes in found.items():
+            hashes.append(h[new][marked == label])
+    # Signs are counted by ranges of their hashes, so that sorting needs little memory.
+    signs_, bad_, good_ = [], [], []
+    pools = [np.concatenate(found.pop(label)) for label in (True, False)]
+    for part in range(_RANGES):
+        mine = [pool[pool >> np.uint64(64 - _RANGE_BITS) == part] for pool in pools]
+        unique, at = np.unique(np.concatenate(mine), return_inverse=True)
+        signs_.append(unique)
+        bad_.append(np.bincount(at[:len(mine[0])], minlength=len(unique)))
+        good_.append(np.bincount(at[len(mine[0]):], minlength=len(unique)))
+    unique, bad, good = (np.concatenate(x) for x in (signs_, bad_, good_))
     n_bad, n_good = max((toxic == 1).sum(), 1), max((toxic == 0).sum(), 1)
     df, p = bad + good, n_bad / (n_bad + n_good)
     ratio = 2 * (bad * np.log(np.maximum(bad, 1e-9) / (df * p)) + good * np.log(np.maximum(good, 1e-9) / (df * (1 - p))))
@@ -103,6 +112,11 @@ def mine_lexicon(column: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return unique[marks[np.argsort(-ratio[marks], kind="stable")[:LEXICON]]]
 
 
+def _parts(n: int) -> list[slice]:
+    """Blocks of texts, so that only small parts of the votes are held in double precision."""
+    return [slice(i, i + 512) for i in range(0, n, 512)]
+
+
 def label_posteriors(votes_: np.ndarray, known: np.ndarray, rounds: int = 15) -> np.ndarray:
     """The probability that each text is toxic, by a generative model of the votes.
 
@@ -116,15 +130,17 @@ def label_posteriors(votes_: np.ndarray, known: np.ndarray, rounds: int = 15) ->
     y = np.where(seen, known, prior).astype(np.float64)
     for _ in range(rounds):
         on, off = y.sum() + 1, (1 - y).sum() + 1
-        hit = (votes_.T @ y + 0.5 * prior) / on
-        false = (votes_.T @ (1 - y) + 0.05) / off
+        fired = sum(votes_[part].T @ np.stack([y[part], 1 - y[part]], axis=1) for part in _parts(len(y)))
+        hit, false = (fired[:, 0] + 0.5 * prior) / on, (fired[:, 1] + 0.05) / off
         hit, false = np.clip(hit, 1e-5, 1 - 1e-5), np.clip(false, 1e-5, 1 - 1e-5)
-        rest = votes_ - np.outer(y, hit) - np.outer(1 - y, false)
-        together = rest.T @ rest
+        together = np.zeros((votes_.shape[1], votes_.shape[1]))
+        for part in _parts(len(y)):
+            rest = votes_[part] - np.outer(y[part], hit) - np.outer(1 - y[part], false)
+            together += rest.T @ rest
         scale = np.sqrt(np.maximum(np.diag(together), 1e-9))
         shared = ((together / scale[:, None] / scale) ** 2).sum(axis=1)
         fires, silent = np.log(hit / false) / shared, np.log((1 - hit) / (1 - false)) / shared
-        logit = np.log(prior / (1 - prior)) + votes_ @ (fires - silent) + silent.sum()
+        logit = np.log(prior / (1 - prior)) + silent.sum() + np.concatenate([votes_[part] @ (fires - silent) for part in _parts(len(y))])
         new = np.where(seen, 0.9 * known + 0.1 / (1 + np.exp(-np.clip(logit, -30, 30))), 1 / (1 + np.exp(-np.clip(logit, -30, 30))))
         if np.abs(new - y).max() < 1e-4:
             return new
@@ -134,13 +150,15 @@ def label_posteriors(votes_: np.ndarray, known: np.ndarray, rounds: int = 15) ->
 
 def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 12, penalty: float = 0.05) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps; returns the weights and the constant."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
-    ridge = np.full(x.shape[1], penalty)
-    w = np.zeros(x.shape[1])
+    ridge = np.full(x.shape[1] + 1, penalty)
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - ridge * w
-        curve = (x * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ x + np.diag(ridge)
+        slope, curve = -ridge * w, np.diag(ridge)
+        for part in _parts(len(y)):
+            rows = np.hstack([x[part], np.ones((len(x[part]), 1))])
+            p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+            slope += rows.T @ (y[part] - p)
+            curve += (rows * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ rows
         w = w + np.clip(np.linalg.solve(curve, slope), -4, 4)
     return w[:-1], float(w[-1])
 
@@ -160,13 +178,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out + self.bias, -30, 30)))
 
 
-def fit(texts: list[str | None], toxic: list[int], unlabelled: list[str | None] = ()) -> ToxicityModel:
-    """Fit on texts held in memory; without any toxic text every score is near 0."""
-    column, known = pa.array([*texts, *unlabelled], pa.string()), np.array([*toxic, *[-1] * len(unlabelled)], dtype=np.int64)
+def fit(column: pa.Array, known: np.ndarray) -> ToxicityModel:
+    """Fit on texts held in memory, those with a label (1 or 0) before those without (-1); without any toxic text every score is near 0."""
     if not (known == 1).any() or not (known == 0).any():
         certain = bool((known == 1).any())
         return ToxicityModel(HashIndex(np.zeros(0, np.uint64)), np.zeros(PATTERNS), 5.0 if certain else -5.0)
-    lexicon = mine_lexicon(column.slice(0, len(toxic)), known[:len(toxic)])
+    labelled = int((known >= 0).sum())
+    lexicon = mine_lexicon(column.slice(0, labelled), known[:labelled])
     matrix = _vote_matrix(column, lexicon)
     weights, bias = fit_linear(matrix, label_posteriors(matrix, known))
     return ToxicityModel(HashIndex(lexicon), weights, bias)
@@ -180,10 +198,12 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL,
     """
     marks = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = per_class_sample(marks, "toxic", "doc_id", per_label)
-    sample = sorted(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("long").alias("toxic"), "doc_id")
     others = docs.select("doc_id", "text").join(marks, "doc_id", "left_anti").withColumn("_one", F.lit(1))
-    more = sorted(r["text"] or "" for r in per_class_sample(others, "_one", "doc_id", unlabelled).select("text").collect())
-    return fit([r["text"] for r in sample], [r["toxic"] for r in sample], more)
+    more = per_class_sample(others, "_one", "doc_id", unlabelled).select("text", F.lit(-1).cast("long").alias("toxic"), "doc_id")
+    order = [("doc_id", "ascending"), ("text", "ascending")]
+    texts = pa.concat_tables([rows.toArrow().sort_by(order).select(["text", "toxic"]).cast(pa.schema([("text", pa.large_string()), ("toxic", pa.int64())])) for rows in (sample, more)])
+    return fit(texts["text"].combine_chunks(), texts["toxic"].to_numpy())
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: dict[str, Column] | None = None) -> DataFrame:

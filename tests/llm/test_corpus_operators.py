@@ -197,10 +197,23 @@ def test_languages(spark, docs, none):
 
 def test_toxicity():
     texts = [" ".join([*prose(i, 40), *(["blarg"] if i % 3 == 0 else [])]) for i in range(120)]
-    model = toxicity.fit(texts, [int(i % 3 == 0) for i in range(120)])
+    model = toxicity.fit(pa.array(texts), np.array([int(i % 3 == 0) for i in range(120)]))
     new = [" ".join(prose(900, 40)), " ".join([*prose(901, 40), "Blarg!"]), "", None]
     assert (model.score(pa.array(new)) >= 0.5).tolist() == [False, True, False, False]
-    assert (toxicity.fit([], []).score(pa.array(["a", None])) < 0.5).all()
+    assert (toxicity.fit(pa.array([], pa.string()), np.zeros(0, int)).score(pa.array(["a", None])) < 0.5).all()
+
+
+def test_toxicity_of_tables(spark, docs, none):
+    """Learnt from a table with repeated, missing and contradicting labels; every row gets a score."""
+    texts = [(i, " ".join([*prose(i, 40), *(["blarg"] if i % 3 == 0 else [])])) for i in range(150)]
+    labels = [(i, int(i % 3 == 0)) for i in range(120)] + [(3, 1), (6, 0), (None, 1), (999, 1), (5, 7), (4, None)]
+    table = spark.createDataFrame([*texts, (None, "no id"), texts[0]], "doc_id long, text string")
+    model = toxicity.train(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score(table, model, {"doc_id": table["doc_id"]}).collect()}
+    assert len(found) == 151 and all(found[i] == int(i % 3 == 0) for i in range(150)) and found[None] == 0
+    assert sorted(r["doc_id"] for r in toxicity.keep_clean(docs, model).collect()) == sorted(r["doc_id"] for r in docs.collect())
+    model = toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.keep_clean(docs, model).count() == docs.count()
 
 
 def test_base_spans(spark):
