@@ -23,6 +23,7 @@ from revlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
+LEAST_BLOCKS = 500  # a source too small for so many blocks has shorter ones, so that it still meets its target
 SHARD_SLOTS = 4096
 MAX_PASSES = 3
 SEED = 20_240_611
@@ -32,7 +33,7 @@ _RUN_DOCS = 20_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), passes: int = MAX_PASSES) -> DataFrame:
-    """Words each source should give: ``source``, ``source_size``, ``target``, ``number``.
+    """Words each source should give, and the length of its blocks: ``source``, ``source_size``, ``target``, ``number``, ``width``.
 
     Sources in code-point order, null last, take the ``weights`` in turn and
     share the total size; none gives more than ``passes`` times its own size,
@@ -51,7 +52,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), pas
     d = d.withColumn("_share", (F.sum("source_size").over(every) - capped) / left)
     share = F.min_by(F.when(F.col("_share") <= F.col("_level"), F.col("_share")),
                      F.when(F.col("_share") <= F.col("_level"), F.struct("_level", "number"))).over(every)
-    return d.select("source", "source_size", F.least("cap", share * F.col("w")).alias("target"), "number")
+    width = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.col("source_size") / LEAST_BLOCKS)))
+    return d.select("source", "source_size", F.least("cap", share * F.col("w")).alias("target"), "number", width.alias("width"))
 
 
 def place_documents(docs: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = SEED) -> DataFrame:
+def draw_slots(targets: DataFrame, shard_slots: int = SHARD_SLOTS, seed: int = SEED) -> DataFrame:
     """The blocks the mix takes: ``number`` of the source, ``block``, ``pass``, ``shard``, ``slot``.
 
     Every shard draws its source counts from the multinomial of the targets.
@@ -102,7 +104,7 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     then goes to further shards, so that each source gives its target.
     """
     spark = targets.sparkSession
-    blocks = F.ceil(F.col("source_size") / block_words)
+    blocks = F.ceil(F.col("source_size") / F.col("width"))
     shares = targets.where("source_size > 0").select(
         "number", blocks.alias("blocks"), F.round(F.col("target") / F.col("source_size") * blocks).cast("long").alias("slots"))
     rows = shares.where("slots > 0").orderBy("number").collect()  # three numbers per source
@@ -142,22 +144,22 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
                     "number": pa.array(np.full(n, number[source])), "block": pa.array(block), "pass": pa.array(passes.astype(np.int32)),
                     "shard": pa.array(np.full(n, shard)), "slot": pa.array(np.arange(n, dtype=np.int32))})
 
-    return kept.unionByName(lacking).select("shard", "source", "first", "n").mapInArrow(fill, schema)
+    return kept.unionByName(lacking).select("shard", "source", "first", "n").repartition("shard").mapInArrow(fill, schema)
 
 
-def mix_blocks(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix_blocks(placed: DataFrame, targets: DataFrame) -> DataFrame:
     """What the mix takes of each document: ``row``, ``pass``, ``shard``, ``slot``, ``from_word``, ``to_word`` (exclusive).
 
     Slots and document pieces meet on the source and block number.
     """
-    at = lookup(placed.where("size > 0"), targets.select(F.col("source").alias("_s"), "number"), F.col("source").eqNullSafe(F.col("_s")), "inner")
+    at = lookup(placed.where("size > 0"), targets.select(F.col("source").alias("_s"), "number", "width"), F.col("source").eqNullSafe(F.col("_s")), "inner")
     end = F.col("start") + F.col("size")
-    blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
-    pieces = at.select("row", "number", "start", "size", F.explode(blocks).alias("block")).select(
+    blocks = F.sequence(F.floor(F.col("start") / F.col("width")), F.floor((end - 1) / F.col("width")))
+    pieces = at.select("row", "number", "start", "size", "width", F.explode(blocks).alias("block")).select(
         "row", "number", "block",
-        F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("from_word"),
-        F.least(F.col("size"), (F.col("block") + 1) * block_words - F.col("start")).alias("to_word"))
-    return draw_slots(targets, block_words).join(pieces, ["number", "block"]).select("row", "pass", "shard", "slot", "from_word", "to_word")
+        F.greatest(F.lit(0), F.col("block") * F.col("width") - F.col("start")).alias("from_word"),
+        F.least(F.col("size"), (F.col("block") + 1) * F.col("width") - F.col("start")).alias("to_word"))
+    return draw_slots(targets).join(pieces, ["number", "block"]).select("row", "pass", "shard", "slot", "from_word", "to_word")
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:
@@ -170,7 +172,7 @@ def mixture_report(docs: DataFrame) -> DataFrame:
     placed = place_documents(docs)
     targets = materialize(source_targets(placed), "mix-targets")
     taken = mix_blocks(placed, targets).groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    told = lookup(placed, targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "inner")
+    told = lookup(placed, targets.drop("width").withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "inner")
     return told.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
