@@ -78,7 +78,7 @@ def latent_space(rows: np.ndarray, rounds: int = 2) -> np.ndarray:
 class Group:
     """Passages with a latent space of their own."""
 
-    items: np.ndarray  # places of the passages in the benchmark
+    items: np.ndarray  # places of the pieces in the benchmark
     place: np.ndarray  # of each term of the benchmark among the group's terms, or -1
     idf: np.ndarray
     signal: np.ndarray  # whether a term is among the rarest of a passage
@@ -134,6 +134,7 @@ class Benchmark:
 
     items: list[int]
     words: list[np.ndarray]  # hashes of each passage's words
+    piece_of: np.ndarray  # the passage of each piece
     answers: list[np.ndarray]
     index: HashIndex
     signal: np.ndarray  # whether a term is among the rarest of a passage
@@ -156,7 +157,7 @@ class Benchmark:
             return (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
         window, item, cosine = (np.concatenate(x) for x in zip(*(g.near(pairs // terms, pairs % terms, n, self.shared) for g in self.groups)))
         text = np.searchsorted(first, window, side="right") - 1
-        return text, (window - first[text]) * (WINDOW // 2), item, cosine
+        return text, (window - first[text]) * (WINDOW // 2), self.piece_of[item], cosine
 
     def overlap(self, item: int, words: np.ndarray) -> tuple[float, bool]:
         """The share of a passage's words that ``words`` holds in order, and whether its answer is there."""
@@ -190,10 +191,13 @@ def prepare(docs: DataFrame, benchmark: DataFrame, part: int, parts: int) -> Ben
     counts, windows = window_counts(docs, terms)
     idf = np.log((windows + 1) / (counts + 1)) + 1e-3
     index = HashIndex(terms)
-    sparse = [np.unique(index.find(w)) for w in words]
+    # Long passages are searched in pieces no longer than a window, and checked as a whole.
+    cut = [np.array_split(w, -(-len(w) // WINDOW)) for w in words]
+    sparse = [np.unique(index.find(piece)) for pieces in cut for piece in pieces]
     rarest = [t[np.argsort(counts[t], kind="stable")[:SIGNALS]] for t in sparse]
     signal = np.isin(np.arange(len(terms)), np.concatenate(rarest))
-    return Benchmark([r["item_id"] for r in rows], words, answers, index, signal, min(SHARED, *map(len, rarest)),
+    piece_of = np.repeat(np.arange(len(words)), [len(pieces) for pieces in cut])
+    return Benchmark([r["item_id"] for r in rows], words, piece_of, answers, index, signal, min(SHARED, *map(len, rarest)),
                      group_passages(docs.sparkSession, sparse, idf, rarest))
 
 
@@ -224,13 +228,17 @@ def _search(docs: DataFrame, block: Benchmark, schema: str) -> DataFrame:
         for batch in batches:
             hits = []
             for row, w in blocks(batch["text"], letters=True):
-                ends = np.cumsum(w.counts)
+                ends, sure = np.cumsum(w.counts), set()
                 for text, start, item, cosine in zip(*(x.tolist() for x in b.candidates(w))):
+                    if (text, item) in sure:  # found in full before, as a long passage is in each of its windows
+                        continue
                     size = len(b.words[item])
                     low = ends[text] - w.counts[text]
                     share, answered = b.overlap(item, w.hashes[low + max(0, start - size):min(ends[text], low + start + WINDOW + size)])
                     if share >= COPIED or share >= PARAPHRASED and answered:
                         hits.append((row + text, b.items[item], share, cosine))
+                        if share == 1:
+                            sure.add((text, item))
             if hits:
                 rows, items, shares, cosines = zip(*hits)
                 yield pa.record_batch([batch["doc_id"].take(pa.array(rows)), pa.array(items), pa.array(shares, pa.float64()), pa.array(cosines, pa.float64())],
