@@ -139,7 +139,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = distinct.select("line", "first").join(near, "line", "left_semi")
     numbers = near.groupBy(F.col("first.text_key").alias("text_key")).agg(F.collect_set("first.number").alias("numbers"))
     once = texts.select("text", "text_key").join(numbers, "text_key").dropDuplicates(["text_key"])
-    variants = materialize(_expand(once).dropDuplicates(["line", "variant", "place"]).join(distinct.select("line", "first"), "line"), "line-variants")
+    variants = materialize(_expand(once).join(distinct.select("line", "first"), "line"), "line-variants")
     me = F.struct("first", "line")
     # The earliest line for each variant: left by deleting the same place, by deleting any place, or being the variant itself.
     same = variants.where("place >= 0").groupBy("variant", "place").agg(F.min(me).alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
