@@ -94,21 +94,21 @@ def mine_lexicon(column: pa.Array, toxic: np.ndarray) -> np.ndarray:
         marked = toxic[row + text[new]] == 1
         for label, hashes in found.items():
             hashes.append(h[new][marked == label])
-    # Signs are counted by ranges of their hashes, so that sorting needs little memory.
-    signs_, bad_, good_ = [], [], []
-    pools = [np.concatenate(found.pop(label)) for label in (True, False)]
-    for part in range(_RANGES):
-        mine = [pool[pool >> np.uint64(64 - _RANGE_BITS) == part] for pool in pools]
-        unique, at = np.unique(np.concatenate(mine), return_inverse=True)
-        signs_.append(unique)
-        bad_.append(np.bincount(at[:len(mine[0])], minlength=len(unique)))
-        good_.append(np.bincount(at[len(mine[0]):], minlength=len(unique)))
-    unique, bad, good = (np.concatenate(x) for x in (signs_, bad_, good_))
     n_bad, n_good = max((toxic == 1).sum(), 1), max((toxic == 0).sum(), 1)
-    df, p = bad + good, n_bad / (n_bad + n_good)
-    ratio = 2 * (bad * np.log(np.maximum(bad, 1e-9) / (df * p)) + good * np.log(np.maximum(good, 1e-9) / (df * (1 - p))))
-    lift = (bad / n_bad) / ((good + 0.5) / n_good)
-    marks = np.flatnonzero((lift > 4) & (ratio > 2 * np.log(max((df > 2).sum(), 2))))
+    p = n_bad / (n_bad + n_good)
+    common, strong, strength = 0, [], []
+    for part in range(_RANGES):  # signs are counted by ranges of their hashes, which takes little memory
+        bad, good = (np.concatenate([h[h >> np.uint64(64 - _RANGE_BITS) == part] for h in found[label]]) for label in (True, False))
+        unique, at = np.unique(np.concatenate([bad, good]), return_inverse=True)
+        bad, good = np.bincount(at[:len(bad)], minlength=len(unique)), np.bincount(at[len(bad):], minlength=len(unique))
+        common += int((bad + good > 2).sum())
+        lifted = (bad / n_bad) / ((good + 0.5) / n_good) > 4
+        unique, bad, good = unique[lifted], bad[lifted], good[lifted]
+        df = bad + good
+        strong.append(unique)
+        strength.append(2 * (bad * np.log(np.maximum(bad, 1e-9) / (df * p)) + good * np.log(np.maximum(good, 1e-9) / (df * (1 - p)))))
+    unique, ratio = np.concatenate(strong), np.concatenate(strength)
+    marks = np.flatnonzero(ratio > 2 * np.log(max(common, 2)))
     return unique[marks[np.argsort(-ratio[marks], kind="stable")[:LEXICON]]]
 
 
