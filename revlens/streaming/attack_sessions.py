@@ -10,7 +10,6 @@ stored rows whenever they are asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.functions.editorfn import vandal_id
 from revlens.functions.timefn import iso_instant
