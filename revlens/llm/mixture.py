@@ -159,7 +159,8 @@ def mix_blocks(placed: DataFrame, targets: DataFrame) -> DataFrame:
         "row", "number", "block",
         F.greatest(F.lit(0), F.col("block") * F.col("width") - F.col("start")).alias("from_word"),
         F.least(F.col("size"), (F.col("block") + 1) * F.col("width") - F.col("start")).alias("to_word"))
-    return draw_slots(targets).join(pieces, ["number", "block"]).select("row", "pass", "shard", "slot", "from_word", "to_word")
+    # Slots are made in Python, so Spark would take them for a small table and broadcast them.
+    return draw_slots(targets).hint("merge").join(pieces, ["number", "block"]).select("row", "pass", "shard", "slot", "from_word", "to_word")
 
 
 def mixture_report(docs: DataFrame) -> DataFrame:

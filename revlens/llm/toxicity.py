@@ -203,7 +203,10 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL,
     more = per_class_sample(others, "_one", "doc_id", unlabelled).select("text", F.lit(-1).cast("long").alias("toxic"), "doc_id")
     order = [("doc_id", "ascending"), ("text", "ascending")]
     texts = pa.concat_tables([rows.toArrow().sort_by(order).select(["text", "toxic"]).cast(pa.schema([("text", pa.large_string()), ("toxic", pa.int64())])) for rows in (sample, more)])
-    return fit(texts["text"].combine_chunks(), texts["toxic"].to_numpy())
+    model = fit(texts["text"].combine_chunks(), texts["toxic"].to_numpy())
+    del texts
+    pa.default_memory_pool().release_unused()  # the driver goes on with other work
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: dict[str, Column] | None = None) -> DataFrame:
