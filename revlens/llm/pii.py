@@ -260,11 +260,11 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def find_personal_data(spark, root: str) -> DataFrame:
-    """Personal data in every document: counts by kind, all spans, and a digest of the base spans."""
+    """Personal data in every document: base spans counted by kind and as a digest, and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     d = find_spans(docs, train(docs))
 
     def count(kind: int) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
 
     return d.select("doc_id", *map(count, range(len(KINDS))), F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))

@@ -236,6 +236,15 @@ def test_unusual_personal_data_is_learnt(spark):
     assert [spans[i] for i in range(4)] == ["phone:12:24", "email:9:35", "", "email:5:19"]
 
 
+def test_counts_are_of_base_spans(spark, tmp_path):
+    """All numbers and addresses here are made up for the test."""
+    rows = [t for i in range(400) for t in (f"please call 202-555-{1000 + i} today", f"part 102-155-{1000 + i} is sold out", f"mail a{i}@example.org")]
+    spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in pii.find_personal_data(spark, str(tmp_path)).where("doc_id < 3").collect()}
+    assert [found[i]["spans"] for i in range(3)] == ["phone:12:24", "", "email:5:19"]
+    assert [(found[i]["n_email"], found[i]["n_phone"]) for i in range(3)] == [(0, 0), (0, 0), (1, 0)]
+
+
 def test_token_files_round_trip(spark, docs, none, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, folder = Tokenizer.from_file(path), str(tmp_path / "tokens")
