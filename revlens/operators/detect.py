@@ -111,7 +111,8 @@ def span_positions(spans: DataFrame, segment: int = SPAN_SEGMENT) -> DataFrame:
         segments = ends.withColumn("_from", F.explode(F.sequence(F.col("prev_pos") + 1, F.col("_last"), F.lit(segment).cast("long")))).repartition(KEY, "_from")
         found = segments.withColumn(
             "pos", F.explode(F.sequence("_from", F.least("_last", F.col("_from") + F.lit(segment - 1))))).drop("_from", "_last")
-    return found
+    # The planner takes these rows for as few as the spans, and would broadcast them in a join.
+    return found.hint("merge")
 
 
 def span_members(spans: DataFrame, rows: DataFrame, include_last: bool = False, block: int = MEMBER_BLOCK) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from revlens.operators import detect
 from revlens.plans import coverage, detection, editors, ingest, trends
+from revlens.sources.tables import read_table
 
 FACT_JOBS = [
     detection.sequence_revisions, detection.find_reverts, detection.expand_reverted, detection.detect_events,
@@ -53,3 +55,9 @@ def test_broadcast_only_below_the_row_bound(spark):
 def test_span_members_are_not_broadcast(spark, small):
     """Files of spans are small, the rows listed from them are not."""
     assert "BroadcastHashJoin" not in plan_text(detection.expand_reverted(spark, small))
+
+
+def test_covered_positions_are_not_broadcast(spark, small):
+    history = detect.staged_history(read_table(spark, small, "revision_rows"))
+    inside = detect.covered_positions(detect.find_reverts(history))
+    assert "BroadcastHashJoin" not in plan_text(inside.join(history, ["page_title", "pos"]))
