@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.operators import detect
+from revlens.operators import detect, disputes
 from revlens.plans import coverage, detection, editors, ingest, trends
 from revlens.sources.tables import read_table
 
@@ -61,3 +61,7 @@ def test_covered_positions_are_not_broadcast(spark, small):
     history = detect.staged_history(read_table(spark, small, "revision_rows"))
     inside = detect.covered_positions(detect.find_reverts(history))
     assert "BroadcastHashJoin" not in plan_text(inside.join(history, ["page_title", "pos"]))
+
+
+def test_members_of_disputes_are_not_broadcast(spark, small):
+    assert "BroadcastHashJoin" not in plan_text(disputes.reverted_editors(read_table(spark, small, "revision_rows"))[1])
