@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.operators import detect, disputes
+from revlens.operators import detect, disputes, risk
 from revlens.plans import coverage, detection, editors, ingest, trends
 from revlens.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def test_covered_positions_are_not_broadcast(spark, small):
 
 def test_members_of_disputes_are_not_broadcast(spark, small):
     assert "BroadcastHashJoin" not in plan_text(disputes.reverted_editors(read_table(spark, small, "revision_rows"))[1])
+
+
+def test_risk_is_scored_without_broadcasts_and_functions_of_a_model(spark, small):
+    text = plan_text(risk.score_revert_risk(read_table(spark, small, "revision_rows")))
+    assert "BroadcastHashJoin" not in text and "UDF" not in text
