@@ -153,23 +153,19 @@ def narrower_buckets(large: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Dat
     return pairs.distinct(), crowded.join(members.groupBy("members", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").select("bucket", "node")
 
 
-def compared_candidates(nodes: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+def compared_candidates(nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compared pairs of nodes that agree in a band, the buckets too large for all their pairs, and the texts of both.
 
-    A bucket can be large because its texts are alike, and then the pivot
-    links them; or because they merely share a common passage.  So only
-    members that the comparison with the pivot leaves open go into narrower
-    buckets.
+    Of large buckets with the same members, one is returned (``bucket``, ``node``).
     """
     banded = nodes.select("node", F.explode("bands").alias("bucket")).where("bucket != 0")
     pairs, large = _bucket_pairs(banded)
     pairs, large = materialize(pairs.distinct(), "pairs"), materialize(large, "large-buckets")
     used = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = materialize(lookup(texts, used, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
-    compared = materialize(compare_pairs(pairs, wanted), "compared")
-    more, crowded = narrower_buckets(open_members(large, compared, threshold), nodes)
-    more = materialize(compare_pairs(more.join(pairs, ["a", "b"], "left_anti"), wanted), "compared-more")
-    return compared.union(more), crowded, wanted
+    members = large.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("members"), F.count(F.lit(1)).alias("n"))
+    crowded = large.join(members.groupBy("members", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi")
+    return materialize(compare_pairs(pairs, wanted), "compared"), crowded.select("bucket", "node"), wanted
 
 
 def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -269,7 +265,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     signed = materialize(_banded(texts), "signatures")
     worded = signed.where(F.element_at("bands", 1) != 0)
     nodes = worded.groupBy(F.col("key").alias("node")).agg(F.first("bands").alias("bands"))
-    compared, crowded, wanted = compared_candidates(nodes, texts.select("key", "text"), threshold)
+    compared, crowded, wanted = compared_candidates(nodes, texts.select("key", "text"))
     links = link_buckets(crowded, compared, wanted, threshold)
     counts = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count(F.lit(1)).alias("near"))
     groups = worded.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first")).join(counts, "key", "left")

@@ -91,6 +91,16 @@ def test_crowded_buckets_are_joined_like_all_pairs(spark, monkeypatch, block):
     assert len(groups) > 2 and len({alone.get(i, i) for i in range(len(texts))}) > len(groups)
 
 
+def test_texts_that_meet_in_one_crowded_bucket_alone_are_linked(spark):
+    """Pairs of near copies among unlike texts, all in one bucket and in no other together."""
+    texts = [" ".join(prose(50 + i, 100, 5000)) for i in range(20)]
+    texts += [f"{t} end" for t in texts[:4]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    nodes = spark.createDataFrame([(i, [7, 100 + i]) for i in range(len(texts))], "node long, bands array<long>")
+    compared, crowded, wanted = neardup.compared_candidates(nodes, rows)
+    assert {tuple(r) for r in neardup.link_buckets(crowded, compared, wanted, 0.8).collect()} == {(i, 20 + i) for i in range(4)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = prose(5, 300)
     texts = [" ".join(a), " ".join([*a[:150], *prose(6, 150)]), " ".join([*a, *a])]
