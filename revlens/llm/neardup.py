@@ -140,19 +140,6 @@ def _bucket_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.union(stars), large.select("bucket", "node")
 
 
-def narrower_buckets(large: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of members of large buckets that agree in a second band too, and the buckets still too large for all their pairs.
-
-    Of crowded buckets with the same members, one is returned (``bucket``, ``node``).
-    """
-    narrower = large.join(nodes, "node").select("node", "bucket", F.explode("bands").alias("other")).where("other > bucket").select(
-        F.xxhash64("bucket", "other").alias("bucket"), "node")
-    pairs, crowded = _bucket_pairs(narrower)
-    crowded = materialize(crowded, "crowded-buckets")
-    members = crowded.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("members"), F.count(F.lit(1)).alias("n"))
-    return pairs.distinct(), crowded.join(members.groupBy("members", "n").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi").select("bucket", "node")
-
-
 def compared_candidates(nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compared pairs of nodes that agree in a band, the buckets too large for all their pairs, and the texts of both.
 
