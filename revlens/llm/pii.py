@@ -43,8 +43,10 @@ LOOSE = {
     "phone": r"(?<![0-9A-Za-z+])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9A-Za-z])",
 }
 
+# Texts without a match hold no proposal.
+HINT = r"[0-9@]|[\[(]at"
+
 FEATURES = ("kind", "length", "digits", "letters", "breaks", "brackets", "plus", "checksum", "first", "before", "after", "valid", "named")
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.9
 _CONTEXT = 12
 _NAMING = 24  # characters before a proposal that may name its kind
@@ -190,22 +192,19 @@ def _as_case(node) -> str:
     return f"CASE WHEN {{x}}[{split.featureIndex()}] <= {split.threshold()!r}D THEN {left} ELSE {right} END"
 
 
-def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> SpanModel:
-    """Fit the trees on the proposals of about ``documents`` texts and calibrate the thresholds on the other half of them.
+def train(docs: DataFrame) -> SpanModel:
+    """Fit the trees on the proposals of one half of all texts and calibrate the thresholds on those of the other half.
 
     A kind's threshold is the lowest that keeps the share of proposals with
     :func:`evidence` at ``PRECISION`` or more, among those that touch no base
     span, as only they can be added; a kind without one adds nothing.
     """
-    texts = docs.where("text IS NOT NULL").select("text")
-    share = min(1.0, documents / max(texts.count(), 1))
-    steps = 1 << 30
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) < int(share * steps))
-    both = sample.select(base_spans(F.col("text")).alias("base"), proposals(F.col("text")).alias("more"), (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("fit"))
-    rows = both.where("size(more) > 0").select("base", "fit", F.explode("more").alias("s")).select(
+    text = F.col("text")
+    both = docs.where(text.rlike(HINT)).select(base_spans(text).alias("base"), proposals(text).alias("more"), (F.xxhash64("text", F.lit(1)) % 2 == 0).alias("fit"))
+    # An outer explode, as a plain one would make the planner look for proposals once more, to leave out texts without any.
+    rows = both.select("base", "fit", F.explode_outer("more").alias("s")).where("s IS NOT NULL").select(
         "fit", F.col("s.kind").alias("kind"), F.col("s.x").alias("x"), evidence(F.col("s")).cast("double").alias("label"), _touches(F.col("s"), F.col("base")).alias("covered"))
-    # Dealt out anew, so that all tasks read documents and the trees still get few parts.
-    rows = materialize(rows.repartition(4), "pii-proposals")
+    rows = materialize(rows, "pii-proposals")
     labels = {r["label"] for r in rows.where("fit").select("label").distinct().collect()}
     if 1.0 not in labels:
         return NO_MODEL
@@ -233,7 +232,7 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     d = d.withColumn("base", F.when(F.col("_text").rlike("[0-9@]"), base_spans(F.col("_text"))).otherwise(base_spans(F.lit(""))))
     if not model.trees:
         return d.withColumn("spans", F.col("base")).drop("_text")
-    d = d.withColumn("_more", F.when(F.col("_text").rlike(r"[0-9@]|[\[(]at"), proposals(F.col("_text"))).otherwise(proposals(F.lit(""))))
+    d = d.withColumn("_more", F.when(F.col("_text").rlike(HINT), proposals(F.col("_text"))).otherwise(proposals(F.lit(""))))
     limits = ", ".join(f"{t!r}D" for t in model.thresholds)
     taken = F.expr(f"transform(filter(_more, s -> {model.score('s.x')} >= array({limits})[s.kind]), s -> struct(s.start, s.kind, s.end, s.value))")
     d = d.withColumn("_taken", F.filter(taken, lambda s: ~_touches(s, F.col("base"))))

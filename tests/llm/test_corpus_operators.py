@@ -246,6 +246,15 @@ def test_unusual_personal_data_is_learnt(spark):
     assert [spans[i] for i in range(4)] == ["phone:12:24", "email:9:35", "", "email:5:19"]
 
 
+def test_rare_personal_data_is_learnt_from_a_large_table(spark):
+    """All numbers here are made up for the test."""
+    rows = [t for i in range(400) for t in (f"please call 202-555-{1000 + i} today", f"part 102-155-{1000 + i} is sold out")]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    plain = spark.range(4_000_000).selectExpr("id AS doc_id", "'nothing to see' AS text")
+    spans = dict(pii.find_spans(docs, pii.train(docs.union(plain))).select("doc_id", pii.span_text(pii.F.col("spans"))).collect())
+    assert [spans[i] for i in range(2)] == ["phone:12:24", ""]
+
+
 def test_counts_are_of_base_spans(spark, tmp_path):
     """All numbers and addresses here are made up for the test."""
     rows = [t for i in range(400) for t in (f"please call 202-555-{1000 + i} today", f"part 102-155-{1000 + i} is sold out", f"mail a{i}@example.org")]
