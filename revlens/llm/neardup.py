@@ -180,21 +180,28 @@ def open_members(buckets: DataFrame, compared: DataFrame, threshold: float) -> D
     return met.join(outside, "bucket").where(F.col("similarity") <= F.col("nearest") + (1 - threshold) + 1e-9).select("bucket", "node")
 
 
-def _links_in_block(table: pa.Table, threshold: float) -> pa.Table:
-    """One link for each text of the ``left`` block and each other component it is similar to in the ``right`` one."""
+def _meetings(members: DataFrame) -> DataFrame:
+    """``members`` (``family``, ``node``, ``text`` and more) once for every two blocks of a family that they belong to."""
+    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("text") + 200) / FAMILY_BLOCK_BYTES).alias("n"))
+    own = members.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("node"), "n"))
+    return own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
+        F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", *members.columns)
+
+
+def _alike(table: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the ``left`` block, and the other rows of the ``right`` one whose texts are similar to its own."""
     found = []
     for row, w in blocks(table["text"]):
         of, element, weight = weighted_shingles(*runs(w, SHINGLE_WORDS)[::-1])
         found.append((of + row, element, weight))
     of, element, weight = (np.concatenate(x) for x in zip(*found))
-    n, node, root, own = len(table), table["node"].to_numpy(), table["root"].to_numpy(), table["own"].to_numpy()
+    n, own = len(table), table["own"].to_numpy()
     size = np.bincount(of, weights=weight, minlength=n)
     right = np.flatnonzero(own[of] == table["right"][0].as_py())
     right = right[np.argsort(element[right], kind="stable")]
     first = np.searchsorted(element[right], element)
     count = np.searchsorted(element[right], element, side="right") - first
     bounds = np.searchsorted(of, np.arange(n + 1))
-    a, b = [], []
     for i in np.flatnonzero(own == table["left"][0].as_py()):
         mine = np.arange(bounds[i], bounds[i + 1])
         shared = np.zeros(n)
@@ -202,7 +209,16 @@ def _links_in_block(table: pa.Table, threshold: float) -> pa.Table:
             k = count[part]
             at = right[np.repeat(first[part] - (np.cumsum(k) - k), k) + np.arange(k.sum())]
             shared += np.bincount(of[at], weights=np.minimum(weight[at], np.repeat(weight[part], k)), minlength=n)
-        alike = np.flatnonzero((shared / np.maximum(size + size[i] - shared, 1) >= threshold) & (root != root[i]))
+        shared[i] = 0
+        yield i, np.flatnonzero(shared / np.maximum(size + size[i] - shared, 1) >= threshold)
+
+
+def _links_in_block(table: pa.Table, threshold: float) -> pa.Table:
+    """One link for each text of the ``left`` block and each other component it is similar to in the ``right`` one."""
+    node, root = table["node"].to_numpy(), table["root"].to_numpy()
+    a, b = [], []
+    for i, alike in _alike(table, threshold):
+        alike = alike[root[alike] != root[i]]
         alike = alike[np.unique(root[alike], return_index=True)[1]]
         a.append(np.full(len(alike), node[i]))
         b.append(node[alike])
@@ -210,6 +226,36 @@ def _links_in_block(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def _counts_in_block(table: pa.Table, threshold: float) -> pa.Table:
+    """How many texts of the other block each text is similar to; a block that meets itself counts its own."""
+    near, apart = np.zeros(len(table), np.int64), table["left"][0] != table["right"][0]
+    for i, alike in _alike(table, threshold):
+        near[i] += len(alike)
+        if apart:
+            near[alike] += 1
+    some = np.flatnonzero(near)
+    return pa.table({"key": table["node"].to_numpy()[some], "near": near[some]})
+
+
+def count_links(buckets: DataFrame, compared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``key`` and ``near``: to how many other texts each text is similar.
+
+    Overlapping ``buckets`` form a family, all of whose texts are compared with
+    one another; they are counted where they meet, so a large group of similar
+    texts gives no row per pair.  All other pairs are in ``compared``.
+    """
+    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"))
+    overlaps = connected_components(buckets.join(hubs, "bucket").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    families = buckets.select("node").distinct().join(overlaps.toDF("node", "family"), "node", "left").withColumn("family", F.coalesce("family", "node"))
+    families = materialize(families, "families")
+    inside = _meetings(families.join(texts.toDF("node", "text"), "node")).groupBy("family", "left", "right").applyInArrow(
+        lambda t: _counts_in_block(t, threshold), "key long, near long")
+    links = compared.where(F.col("similarity") >= threshold).join(families.toDF("a", "_a"), "a", "left").join(families.toDF("b", "_b"), "b", "left")
+    links = links.where(F.col("_a").isNull() | F.col("_b").isNull() | (F.col("_a") != F.col("_b")))
+    ends = links.select(F.explode(F.array("a", "b")).alias("key"), F.lit(1).cast("long").alias("near"))
+    return inside.union(ends).groupBy("key").agg(F.sum("near").alias("near"))
+
+
 def link_buckets(buckets: DataFrame, compared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The links of ``compared``, and those that join similar members of ``buckets`` which are still in different components.
 
@@ -227,23 +273,19 @@ def link_buckets(buckets: DataFrame, compared: DataFrame, texts: DataFrame, thre
     families = connected_components(left.select(F.col("node").alias("a"), F.col("hub").alias("b"))).toDF("node", "family")
     members = left.select("node", "root").distinct().join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     members = materialize(members.join(texts.toDF("node", "text"), "node"), "family-texts")
-    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("text") + 200) / FAMILY_BLOCK_BYTES).alias("n"))
-    own = members.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("node"), "n"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
-        "family", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "node", "root", "text")
-    more = met.groupBy("family", "left", "right").applyInArrow(lambda t: _links_in_block(t, threshold), "a long, b long")
+    more = _meetings(members).groupBy("family", "left", "right").applyInArrow(lambda t: _links_in_block(t, threshold), "a long, b long")
     return materialize(links.union(more).distinct(), "near-links")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, every_link: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``n_links``, ``component_id``, ``kept``.
 
     Documents with the same text, and those whose similarity was found to
     reach ``threshold``, share a component, named after its smallest document
     id; that document is kept.  ``n_links`` counts the other documents with
-    the same text and the different texts it was directly found similar to;
-    in large groups, texts are compared until the group is joined, not all
-    with one another.
+    the same text and the different texts it is directly similar to.  Without
+    ``every_link``, the texts of large groups are only compared until the group
+    is joined, and ``n_links`` counts the links found on the way.
     Texts of fewer than five words are one shingle.  Null texts and texts
     without words are like nothing and always kept.  Rows that repeat a
     document id keep one row each; ids may not be null.
@@ -254,7 +296,10 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     nodes = worded.groupBy(F.col("key").alias("node")).agg(F.first("bands").alias("bands"))
     compared, crowded, wanted = compared_candidates(nodes, texts.select("key", "text"))
     links = link_buckets(crowded, compared, wanted, threshold)
-    counts = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count(F.lit(1)).alias("near"))
+    if every_link:
+        counts = count_links(crowded, compared, wanted, threshold)
+    else:
+        counts = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count(F.lit(1)).alias("near"))
     groups = worded.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first")).join(counts, "key", "left")
     groups = groups.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     groups = materialize(groups, "text-groups")
@@ -274,7 +319,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Data
 
     Of rows that repeat that id, one stays.
     """
-    found = materialize(near_duplicates(docs, threshold), "near-duplicates")
+    found = materialize(near_duplicates(docs, threshold, every_link=False), "near-duplicates")
     gone = found.where("NOT kept").select("doc_id").distinct()
     left = docs.join(gone, "doc_id", "left_anti")
     repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")

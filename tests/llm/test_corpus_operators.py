@@ -101,6 +101,23 @@ def test_texts_that_meet_in_one_crowded_bucket_alone_are_linked(spark):
     assert {tuple(r) for r in neardup.link_buckets(crowded, compared, wanted, 0.8).collect()} == {(i, 20 + i) for i in range(4)}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 10_000])
+def test_links_of_large_groups_are_all_counted(spark, monkeypatch, block):
+    """Near copies of one text, some too far from one another, against all pairs."""
+    base, texts = prose(70, 150, 5000), []
+    for i in range(30):
+        words = list(base)
+        for k in range(i % 4 + 1):
+            words[(7 * i + 31 * k) % 150] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    texts += [" ".join(prose(80 + i, 100, 5000)) for i in range(5)]
+    alike = np.array([[i != j and neardup.similarity(a, b) >= 0.8 for j, b in enumerate(texts)] for i, a in enumerate(texts)])
+    monkeypatch.setattr(neardup, "FAMILY_BLOCK_BYTES", block)
+    found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_links"] for r in found} == dict(enumerate(alike.sum(axis=1).tolist()))
+    assert 0 < alike[:30, :30].sum() < 30 * 29
+
+
 def test_signatures_estimate_weighted_similarity():
     a = prose(5, 300)
     texts = [" ".join(a), " ".join([*a[:150], *prose(6, 150)]), " ".join([*a, *a])]
