@@ -1,14 +1,18 @@
 """Language-model scores from a class-based bigram model (Brown et al., 1992).
 
-Every word belongs to a class.  A text's probability is that of its sequence
-of classes, times that of each word within its class.  Exchange clustering
-finds the classes: starting from a first guess, each word moves to the class
-that makes the training text likeliest, until few words move.
-
-Frequent words are clustered one by one.  All others are clustered in groups
-that share their last letters, so every word of the corpus has a class, and
-each keeps its own count.  Counts cover all training texts; only tables of a
-fixed size travel to the tasks.
+Every word belongs to a class.  A text's probability is that of each word's
+class after the word before it, times that of the word within its class.
+
+Two clusterings find the classes.  Exchange clustering groups what stands
+before a word: each item moves to the class that makes the training text
+likeliest, until few move.  The most frequent words are items of their own,
+all others share one with the words that end in the same letters.  Then every
+word of the corpus, however rare, gets the class whose words follow most
+nearly the same classes as it does (Dhillon et al., 2003).  A word seen seldom
+leans on the words of its ending.
+
+Counts cover all training texts; only tables of a fixed size travel to the
+tasks.
 """
 
 from __future__ import annotations
@@ -28,11 +32,15 @@ from revlens.session import materialize, shuffle_partitions
 from revlens.sources.tables import read_table
 
 FREQUENT = 1 << 18  # words whose counts are shipped to every task
-CLUSTERED = 760  # frequent words that are clustered one by one
+CLUSTERED = 760  # frequent words that are told apart as the word before another
 ENDINGS = 263  # groups of the other words
 CLASSES = 64
 ADD = 0.5
+ROUNDS = 4  # of moving the frequent words to better classes
+LEAN = 8.0  # uses that the words of its ending add to those of a word
 _BUCKET_WORDS = 2_000_000  # rare words that one task counts together
+_PARTS = 64  # in which the uses of frequent words are added up
+_HELD_COUNTS = 2_000_000  # that a task gathers before it passes them on
 
 _ITEMS = CLUSTERED + ENDINGS + 1  # what is clustered; the last is the end of a text, which also stands before its first word
 
@@ -43,6 +51,25 @@ def _ending(w: Words) -> np.ndarray:
     return ((last | 32) * 31 + (before | 32)) % ENDINGS
 
 
+class Tally:
+    """Counts of equal numbers, which arrive in pieces."""
+
+    def __init__(self, dtype: type):
+        self.values, self.counts = np.zeros(0, dtype), np.zeros(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+
+    def add(self, values: np.ndarray) -> None:
+        self.waiting.append(values)
+        if len(self.waiting) >= 64:
+            self.merge()
+
+    def merge(self) -> None:
+        new, n = np.unique(np.concatenate([self.values[:0], *self.waiting]), return_counts=True)
+        values, at = np.unique(np.concatenate([self.values, new]), return_inverse=True)
+        self.counts = np.bincount(at, weights=np.concatenate([self.counts, n]), minlength=len(values)).astype(np.int64)
+        self.values, self.waiting = values, []
+
+
 def frequent_words(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray, int]:
     """Hashes of up to ``most`` of the most frequent words, most frequent first, and how many other words there are to count.
 
@@ -52,21 +79,12 @@ def frequent_words(texts: DataFrame, most: int = FREQUENT) -> tuple[np.ndarray,
     counted exactly, elsewhere.
     """
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            new, n = np.unique(np.concatenate(waiting or [words[:0]]), return_counts=True)
-            both, at = np.unique(np.concatenate([words, new]), return_inverse=True)
-            return both, np.bincount(at, weights=np.concatenate([counts, n]), minlength=len(both)).astype(np.int64)
-
+        tally = Tally(np.uint64)
         for batch in batches:
             for _, w in blocks(batch["text"]):
-                waiting.append(w.hashes)
-                if len(waiting) >= 64:
-                    words, counts = merged()
-                    waiting = []
-        words, counts = merged()
+                tally.add(w.hashes)
+        tally.merge()
+        words, counts = tally.values, tally.counts
         keep = counts * 2 * most >= counts.sum()
         yield pa.record_batch({"word": pa.array([*words[keep].view(np.int64).tolist(), None], pa.int64()), "n": pa.array([*counts[keep].tolist(), int(counts.sum())], pa.int64())})
 
@@ -129,152 +147,235 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, rounds: int = 4) -> np
     return of
 
 
-@dataclass
-class ClassModel:
-    """What every task needs to score: tables of fixed size."""
-
-    index: HashIndex  # frequent words
-    counts: np.ndarray  # their counts in the training texts, the ends of texts last
-    classes: np.ndarray  # of the clustered items
-    step: np.ndarray  # log10 of a class's probability after another, less that of the class's size
-    tokens: int
-    words: int  # distinct, with the end
-
-
 def _items(w: Words, at: np.ndarray) -> np.ndarray:
-    """What each word is clustered as: itself, or its ending."""
+    """What each word is as the word before another: itself, or its ending."""
     return np.where((at >= 0) & (at < CLUSTERED), at, CLUSTERED + _ending(w))
 
 
 def _sequence(w: Words, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Item pairs in text order, ends included, and the text of each pair."""
-    n = len(w.counts)
-    ends = np.cumsum(w.counts)
-    second = np.insert(items, ends, _ITEMS - 1)
+    second = np.insert(items, np.cumsum(w.counts), _ITEMS - 1)
     first = np.concatenate([[_ITEMS - 1], second[:-1]])
-    return first, second, np.repeat(np.arange(n), w.counts + 1)
-
+    return first, second, np.repeat(np.arange(len(w.counts)), w.counts + 1)
 
-def _gather(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
-    """One pass over all texts: training counts of frequent words and item pairs, and the rare words of each text.
 
-    Rows of kind ``count`` and ``pair`` hold sums per task, those of kind
-    ``ending`` the ending of each frequent word, plus 1.  Rows of kind
-    ``rare`` hold, for a run of texts (``n``) and one bucket (``key``), its
-    rare words with their text; every bucket sees all uses of its words.
-    """
+def _count_words(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Sums per task over training texts: rows of kind ``count`` for frequent words and ends, ``pair`` for item pairs, and ``ending`` with the ending of each frequent word, plus 1."""
     index = texts.sparkSession.sparkContext.broadcast(HashIndex(frequent))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(len(frequent) + 1, np.int64)  # the last counts ends
-        ending_of = np.full(len(frequent), -1)  # of frequent words met in training texts
+        ending_of = np.full(len(frequent), -1)
         pairs = np.zeros(_ITEMS * _ITEMS, np.int32)
-
-        def out(kind: str, keys: np.ndarray, numbers: np.ndarray, words=None, texts_=None) -> pa.RecordBatch:
-            none = [None] * len(keys)
-            return pa.record_batch([pa.array([kind] * len(keys)), pa.array(keys, pa.int64()), pa.array(numbers, pa.int64()),
-                                    pa.array(words or none, pa.binary()), pa.array(texts_ or none, pa.binary())], names=["kind", "key", "n", "words", "texts"])
-
-        task = TaskContext.get().partitionId() << 32
-        for run, batch in enumerate(batches, task):
-            train, row_key = batch["train"].to_numpy(zero_copy_only=False), batch["key"].to_numpy()
-            rare_words, rare_texts, endings = [], [], []
-            for row, w in blocks(batch["text"]):
+        for batch in batches:
+            for _, w in blocks(batch["text"]):
                 at = index.value.find(w.hashes)
-                learn = train[row:row + len(w.counts)]
-                known[:-1] += np.bincount(at[(at >= 0) & learn[w.text]], minlength=len(frequent))
-                known[-1] += learn.sum()
-                met = (at >= 0) & learn[w.text]
+                met = at >= 0
+                known[:-1] += np.bincount(at[met], minlength=len(frequent))
+                known[-1] += len(w.counts)
                 ending_of[at[met]] = _ending(w)[met]
-                first, second, text = _sequence(w, _items(w, at))
-                seen = learn[text]
-                np.add.at(pairs, first[seen] * _ITEMS + second[seen], 1)
-                rare_words.append(w.hashes[at < 0])
-                rare_texts.append(row + w.text[at < 0])
-                endings.append(_ending(w)[at < 0])
-            if rare_words:
-                h, t, e = np.concatenate(rare_words), np.concatenate(rare_texts), np.concatenate(endings)
-                bucket = (h >> np.uint64(20)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                h, t, e, bucket = h[order], t[order], e[order], bucket[order]
-                cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(h)) if len(h) else np.zeros(1, int)
-                record = np.empty(len(h), RARE)
-                record["key"], record["train"], record["ending"] = row_key[t], train[t], e
-                spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
-                if spans:
-                    yield out("rare", bucket[cuts[:-1]].astype(np.int64), np.full(len(spans), run), [h[a:b].tobytes() for a, b in spans], [record[a:b].tobytes() for a, b in spans])
+                first, second, _ = _sequence(w, _items(w, at))
+                np.add.at(pairs, first * _ITEMS + second, 1)
         for kind, sums in (("count", known), ("ending", ending_of + 1), ("pair", pairs)):
             some = np.flatnonzero(sums)
             for a in range(0, len(some), 100_000):
-                yield out(kind, some[a:a + 100_000], sums[some[a:a + 100_000]])
+                keys = some[a:a + 100_000]
+                yield pa.record_batch({"kind": pa.array([kind] * len(keys)), "key": pa.array(keys, pa.int64()), "n": pa.array(sums[keys], pa.int64())})
 
-    return texts.mapInArrow(gather, "kind string, key long, n long, words binary, texts binary")
+    return texts.mapInArrow(count, "kind string, key long, n long")
 
 
-RARE = np.dtype([("key", "<i8"), ("ending", "<u2"), ("train", "?")])
-SUMS = np.dtype([("key", "<i8"), ("logs", "<f8"), ("known", "<i8")])
+@dataclass
+class Before:
+    """What is known of the words before others: the classes of items, and how the classes of words follow them."""
 
+    items: np.ndarray  # the class of each item
+    endings: np.ndarray  # how often, of LEAN uses, the words of an ending follow each class
+    follow: np.ndarray  # how often words of each class (column) follow each class of items
 
-def _add_up(key: np.ndarray, logs: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Sums per text."""
-    texts, text = np.unique(key, return_inverse=True)
-    sums = np.empty(len(texts), SUMS)
-    sums["key"] = texts
-    sums["logs"], sums["known"] = (np.bincount(text, weights=x, minlength=len(texts)) for x in (logs, known))
-    return sums
+    def choose(self, uses: np.ndarray, ending: np.ndarray) -> np.ndarray:
+        """The class of each word, from how often it follows each class of items and from its ending (the last: none)."""
+        usual = (self.follow.sum(axis=1) + ADD) / (self.follow.sum() + ADD * CLASSES)
+        likely = np.log((self.follow + usual[:, None]) / (self.follow.sum(axis=0) + 1))
+        return ((uses + self.endings[ending]) @ likely).argmax(axis=1).astype(np.uint8)
+
+
+def _classes_before(pairs: np.ndarray) -> Before:
+    items = exchange(pairs)
+    member = np.eye(CLASSES)[items]
+    after = member.T @ pairs  # how often each item follows each class
+    usual = (after.sum(axis=1) + ADD) / (after.sum() + ADD * CLASSES)
+    endings = np.vstack([(after[:, CLUSTERED:-1].T + usual), np.zeros(CLASSES)])
+    return Before(items, LEAN * endings / np.maximum(endings.sum(axis=1, keepdims=True), 1e-9), after @ member)
 
 
-def _count_bucket(table: pa.Table) -> pa.Table:
-    """Count a bucket's rare words in the training texts.
+RARE = np.dtype([("key", "<i8"), ("ending", "<u2"), ("before", "u1"), ("train", "?")])
+USE = np.dtype([("key", "<i8"), ("n", "<i8"), ("cell", "<u2")])
+SUMS = np.dtype([("key", "<i8"), ("logs", "<f8"), ("steps", "<f8"), ("known", "<i8")])
 
-    Per run of texts, one packed row: the logarithms that rare words add to
-    each text's score, and how many of them are known.  Rows without a run
-    tell, by ending, the distinct words.
+
+def _gather(texts: DataFrame, frequent: np.ndarray, before: Before, buckets: int) -> DataFrame:
+    """Which classes each word follows.
+
+    Rows of kind ``frequent`` hold, for one part (``key``) of the frequent
+    words, how often each follows each class in training texts.  Rows of kind
+    ``rare`` hold, for a run of texts (``n``) and one bucket (``key``), its
+    rare words with their text; every bucket sees all uses of its words.
     """
-    uses = [np.frombuffer(x.as_py(), RARE) for x in table["texts"]]
-    words = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["words"]])
-    unique, first, at = np.unique(words, return_index=True, return_inverse=True)
-    every = np.concatenate(uses)
-    counts = np.bincount(at, weights=every["train"], minlength=len(unique))
-    each = np.split(counts[at], np.cumsum([len(u) for u in uses])[:-1])
-    sums = [_add_up(u["key"], np.log10(c + ADD), c > 0).tobytes() for u, c in zip(uses, each)]
-    endings = np.bincount(every["ending"][first[counts > 0]], minlength=ENDINGS)
-    used = np.flatnonzero(endings)
-    none = [None] * len(used)
-    return pa.table({"run": pa.array([*table["run"].to_pylist(), *none], pa.int64()), "sums": pa.array([*sums, *none], pa.binary()),
-                     "ending": pa.array([None] * len(sums) + used.tolist(), pa.int64()), "words": pa.array([None] * len(sums) + endings[used].tolist(), pa.int64())})
+    shared = texts.sparkSession.sparkContext.broadcast((HashIndex(frequent), before.items))
+    end = len(frequent)
+
+    def out(kind: str, keys: list[int], numbers: list[int], words: list[bytes], uses: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"kind": pa.array([kind] * len(keys), pa.string()), "key": pa.array(keys, pa.int64()), "n": pa.array(numbers, pa.int64()),
+                                "words": pa.array(words, pa.binary()), "uses": pa.array(uses, pa.binary())})
 
+    def followed(tally: Tally) -> pa.RecordBatch:
+        tally.merge()
+        part = tally.values // CLASSES % _PARTS
+        found = [(p, part == p) for p in np.unique(part).tolist()]
+        return out("frequent", [p for p, _ in found], [0] * len(found), [tally.values[own].tobytes() for _, own in found], [tally.counts[own].tobytes() for _, own in found])
 
-def _add_run(table: pa.Table) -> pa.Table:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, classes = shared.value
+        tally = Tally(np.int64)
+        task = TaskContext.get().partitionId() << 32
+        for run, batch in enumerate(batches, task):
+            train, row_key = batch["train"].to_numpy(zero_copy_only=False), batch["key"].to_numpy()
+            rare_words, rare_uses = [np.zeros(0, np.uint64)], [np.zeros(0, RARE)]
+            for row, w in blocks(batch["text"]):
+                at = index.find(w.hashes)
+                first, _, text = _sequence(w, _items(w, at))
+                word = np.insert(at, np.cumsum(w.counts), end)
+                tally.add((word * CLASSES + classes[first])[(word >= 0) & train[row + text]])
+                rare = at < 0
+                record = np.empty(int(rare.sum()), RARE)
+                of = row + w.text[rare]
+                record["key"], record["train"], record["ending"], record["before"] = row_key[of], train[of], _ending(w)[rare], classes[first[word < 0]]
+                rare_words.append(w.hashes[rare])
+                rare_uses.append(record)
+            if len(tally.values) > _HELD_COUNTS:
+                yield followed(tally)
+                tally = Tally(np.int64)
+            h, record = np.concatenate(rare_words), np.concatenate(rare_uses)
+            if len(h):
+                bucket = (h >> np.uint64(20)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                h, record, bucket = h[order], record[order], bucket[order]
+                cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(h)).tolist()
+                spans = list(zip(cuts[:-1], cuts[1:]))
+                yield out("rare", bucket[cuts[:-1]].astype(np.int64).tolist(), [run] * len(spans), [h[a:b].tobytes() for a, b in spans], [record[a:b].tobytes() for a, b in spans])
+        yield followed(tally)
+
+    return texts.mapInArrow(gather, "kind string, key long, n long, words binary, uses binary")
+
+
+def _add_uses(table: pa.Table) -> pa.Table:
+    """How often each word of a part follows each class; words lie ``_PARTS`` apart."""
+    cells = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["words"]])
+    counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["uses"]])
+    cells = cells // CLASSES // _PARTS * CLASSES + cells % CLASSES
+    n = (int(cells.max(initial=0)) // CLASSES + 1) * CLASSES
+    return pa.table({"part": table["key"][:1], "uses": pa.array([np.bincount(cells, weights=counts, minlength=n).astype(np.int64).tobytes()], pa.binary())})
+
+
+def _cluster(uses: DataFrame, ending: np.ndarray, before: Before) -> tuple[np.ndarray, Before]:
+    """The class of each frequent word, and of the end of a text.  Each round moves all words at once."""
+    classes = np.zeros(len(ending), np.uint8)
+    for _ in range(ROUNDS):
+        def move(batches: Iterator[pa.RecordBatch], before: Before = before) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, packed in zip(batch["part"].to_pylist(), batch["uses"].to_pylist()):
+                    counts = np.frombuffer(packed, np.int64).reshape(-1, CLASSES)
+                    own = before.choose(counts, ending[part::_PARTS][:len(counts)])
+                    follow = counts.T @ np.eye(CLASSES, dtype=np.int64)[own]
+                    yield pa.record_batch({"part": pa.array([part]), "classes": pa.array([own.tobytes()], pa.binary()), "follow": pa.array([follow.tobytes()], pa.binary())})
+
+        follow = np.zeros((CLASSES, CLASSES))
+        for row in uses.mapInArrow(move, "part long, classes binary, follow binary").collect():  # a byte per frequent word, and a table of fixed size per part
+            own = np.frombuffer(row["classes"], np.uint8)
+            classes[row["part"]::_PARTS][:len(own)] = own
+            follow += np.frombuffer(row["follow"], np.int64).reshape(CLASSES, CLASSES)
+        before = Before(before.items, before.endings, follow)
+    return classes, before
+
+
+def _classify(table: pa.Table, before: Before) -> pa.Table:
+    """Count a bucket's rare words in the training texts and give each its class.
+
+    Per run of texts, one packed row: each use's text, the count of its word,
+    and the classes before and of the word.  Rows without a run tell how often
+    each class follows each, then the distinct words of each class.
+    """
+    uses = [np.frombuffer(x.as_py(), RARE) for x in table["uses"]]
+    every = np.concatenate(uses)
+    unique, first, at = np.unique(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["words"]]), return_index=True, return_inverse=True)
+    own = np.empty(len(unique), np.uint8)
+    learn = np.flatnonzero(every["train"])
+    learn = learn[np.argsort(at[learn], kind="stable")]
+    word, follows = at[learn], every["before"][learn]
+    for a in range(0, len(unique), 1 << 14):
+        n = min(len(unique) - a, 1 << 14)
+        lo, hi = np.searchsorted(word, [a, a + n])
+        counts = np.bincount((word[lo:hi] - a) * CLASSES + follows[lo:hi], minlength=n * CLASSES).reshape(n, CLASSES)
+        own[a:a + n] = before.choose(counts, every["ending"][first[a:a + n]])
+    counts = np.bincount(word, minlength=len(unique))
+    use = np.empty(len(every), USE)
+    use["key"], use["n"], use["cell"] = every["key"], counts[at], every["before"].astype(np.int64) * CLASSES + own[at]
+    totals = np.concatenate([np.bincount(use["cell"][learn], minlength=CLASSES * CLASSES), np.bincount(own[counts > 0], minlength=CLASSES)])
+    some = np.flatnonzero(totals)
+    ends = np.cumsum([len(u) for u in uses]).tolist()
+    packed = [use[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+    none = [None] * len(some)
+    return pa.table({"run": pa.array([*table["run"].to_pylist(), *none], pa.int64()), "uses": pa.array([*packed, *none], pa.binary()),
+                     "cell": pa.array([None] * len(packed) + some.tolist(), pa.int64()), "n": pa.array([None] * len(packed) + totals[some].tolist(), pa.int64())})
+
+
+def _add_run(table: pa.Table, step: np.ndarray) -> pa.Table:
     """Put together what all buckets say about a run of texts."""
-    sums = np.concatenate([np.frombuffer(x.as_py(), SUMS) for x in table["sums"]])
-    sums = _add_up(sums["key"], sums["logs"], sums["known"])
+    use = np.concatenate([np.frombuffer(x.as_py(), USE) for x in table["uses"]])
+    texts, text = np.unique(use["key"], return_inverse=True)
+    sums = np.empty(len(texts), SUMS)
+    sums["key"] = texts
+    for name, x in (("logs", np.log10(use["n"] + ADD)), ("steps", step.ravel()[use["cell"]]), ("known", use["n"] > 0)):
+        sums[name] = np.bincount(text, weights=x, minlength=len(texts))
     return pa.table({name: np.ascontiguousarray(sums[name]) for name in SUMS.names})
 
 
-def _fit(frequent: np.ndarray, gathered: DataFrame, rare: DataFrame) -> ClassModel:
-    sums = gathered.where("kind != 'rare'").groupBy("kind", "key").agg(
+@dataclass
+class ClassModel:
+    """What every task needs to score: tables of fixed size."""
+
+    index: HashIndex  # frequent words
+    counts: np.ndarray  # their counts in the training texts, the ends of texts last
+    before: np.ndarray  # the class of each item as the word before another
+    classes: np.ndarray  # of frequent words and ends
+    step: np.ndarray  # log10 of a class's probability after another, less that of the class's size
+    tokens: int
+    words: int  # distinct, with the end
+
+
+def _fit(texts: DataFrame, frequent: np.ndarray, buckets: int) -> tuple[ClassModel, DataFrame]:
+    """The model, and the uses of rare words, by run of texts."""
+    sums = _count_words(texts.where("train"), frequent).groupBy("kind", "key").agg(
         F.when(F.col("kind") == "ending", F.max("n")).otherwise(F.sum("n")).alias("n")).toArrow()  # tables of fixed size
     kind, key, n = sums["kind"].to_numpy(), sums["key"].to_numpy(), sums["n"].to_numpy()
-    counts, pairs = np.zeros(len(frequent) + 1, np.int64), np.zeros(_ITEMS * _ITEMS)
-    counts[key[kind == "count"]], pairs[key[kind == "pair"]] = n[kind == "count"], n[kind == "pair"]
-    pairs = pairs.reshape(_ITEMS, _ITEMS)
-    distinct = np.zeros(_ITEMS)
-    for r in rare.where("run IS NULL").groupBy("ending").agg(F.sum("words").alias("n")).collect():  # one row per ending
-        distinct[CLUSTERED + r["ending"]] = r["n"]
-    ending = np.zeros(len(frequent), np.int64)
-    ending[key[kind == "ending"]] = n[kind == "ending"]
-    distinct[CLUSTERED:-1] += np.bincount(ending[CLUSTERED:][ending[CLUSTERED:] > 0] - 1, minlength=ENDINGS)
-    one_by_one = min(CLUSTERED, len(frequent))
-    distinct[:one_by_one] = counts[:one_by_one] > 0
-    distinct[-1] = counts[-1] > 0
-    classes = exchange(pairs)
-    member = np.eye(CLASSES)[classes]
-    between, size, words = member.T @ pairs @ member, pairs.sum(axis=0) @ member, distinct @ member
+    counts, pairs, ending = np.zeros(len(frequent) + 1, np.int64), np.zeros(_ITEMS * _ITEMS), np.full(len(frequent) + 1, ENDINGS)
+    counts[key[kind == "count"]], pairs[key[kind == "pair"]], ending[key[kind == "ending"]] = n[kind == "count"], n[kind == "pair"], n[kind == "ending"] - 1
+    before = _classes_before(pairs.reshape(_ITEMS, _ITEMS))
+    gathered = materialize(_gather(texts, frequent, before, buckets), "word-uses")
+    uses = materialize(gathered.where("kind = 'frequent'").groupBy("key").applyInArrow(_add_uses, "part long, uses binary"), "frequent-words")
+    classes, before = _cluster(uses, ending, before)
+    rare = gathered.where("kind = 'rare'").select(F.col("key").alias("bucket"), F.col("n").alias("run"), "words", "uses")
+    rare = materialize(rare.groupBy("bucket").applyInArrow(lambda table: _classify(table, before), "run long, uses binary, cell long, n long"), "rare-words")
+    between, words = before.follow.ravel().copy(), np.bincount(classes[counts > 0], minlength=CLASSES).astype(float)
+    for r in rare.where("run IS NULL").groupBy("cell").agg(F.sum("n").alias("n")).collect():  # a table of fixed size
+        (between if r["cell"] < len(between) else words)[r["cell"] % len(between)] += r["n"]
+    between = between.reshape(CLASSES, CLASSES)
+    size = between.sum(axis=0)
     share = (size + ADD) / (size.sum() + ADD * CLASSES)
     after = (between + 10 * share) / (between.sum(axis=1, keepdims=True) + 10)
     step = np.log10(after) - np.log10(size + ADD * (words + 1))
-    return ClassModel(HashIndex(frequent), counts, classes, step, int(pairs.sum()), int(distinct.sum()))
+    return ClassModel(HashIndex(frequent), counts, before.items, classes, step, int(between.sum()), int(words.sum())), rare
 
 
 def score_texts(docs: DataFrame, train: str) -> DataFrame:
@@ -289,10 +390,7 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
     texts = docs.select("doc_id", "text", F.col(train).alias("train"), F.xxhash64("doc_id", "text").alias("key"))
     frequent, others = frequent_words(texts.where("train"))
     buckets = max(shuffle_partitions(spark), others // _BUCKET_WORDS)
-    gathered = materialize(_gather(texts, frequent, buckets), "word-counts")
-    rare = gathered.where("kind = 'rare'").select(F.col("key").alias("bucket"), F.col("n").alias("run"), "words", "texts")
-    rare = materialize(rare.groupBy("bucket").applyInArrow(_count_bucket, "run long, sums binary, ending long, words long"), "rare-words")
-    model = _fit(frequent, gathered, rare)
+    model, rare = _fit(texts, frequent, buckets)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,12 +401,14 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
             tokens, known, common, steps = (np.zeros(len(batch)) for _ in range(4))
             for row, w in blocks(batch["text"]):
                 at, n, to = m.index.find(w.hashes), len(w.counts), row + len(w.counts)
-                first, second, text = _sequence(w, _items(w, at))
+                first, _, text = _sequence(w, _items(w, at))
+                word = np.insert(at, np.cumsum(w.counts), len(m.counts) - 1)
+                frequent = word >= 0
                 at = np.where(at < 0, len(logs) - 1, at)
                 tokens[row:to] = w.counts + 1
                 known[row:to] = np.bincount(w.text, weights=seen[at], minlength=n) + seen[-2]
                 common[row:to] = np.bincount(w.text, weights=logs[at], minlength=n) + logs[-2]
-                steps[row:to] = np.bincount(text, weights=m.step[m.classes[first], m.classes[second]], minlength=n)
+                steps[row:to] = np.bincount(text[frequent], weights=m.step[m.before[first[frequent]], m.classes[word[frequent]]], minlength=n)
             yield pa.record_batch([batch["doc_id"], batch["key"], pa.array(tokens.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(common), pa.array(steps)],
                                   names=["doc_id", "key", "n_tokens", "common_known", "common", "steps"])
 
@@ -317,11 +417,13 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
     scored = materialize(scored, "text-scores")
     # A repeated row's rare words were summed over all its copies.
     copies = scored.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    sums = rare.where("run IS NOT NULL").select("run", "sums").groupBy("run").applyInArrow(_add_run, "key long, logs double, known long").groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known")).join(copies, "key").select(
-        "key", (F.col("logs") / F.col("copies")).alias("logs"), F.expr("known div copies").alias("known"))
+    step = model.step
+    sums = rare.where("run IS NOT NULL").select("run", "uses").groupBy("run").applyInArrow(lambda table: _add_run(table, step), "key long, logs double, steps double, known long")
+    sums = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("logs", "steps", "known")]).join(copies, "key").select(
+        "key", (F.col("logs") / F.col("copies")).alias("logs"), (F.col("steps") / F.col("copies")).alias("rare_steps"), F.expr("known div copies").alias("known"))
     total = F.col("common") + F.coalesce("logs", F.lit(0.0))
     base = float(np.log10(model.tokens + ADD * (model.words + 1)))
-    result = total + F.col("steps")
+    result = total + F.col("steps") + F.coalesce("rare_steps", F.lit(0.0))
     return scored.join(sums, "key", "left").select(
         "doc_id", "n_tokens", (F.col("common_known") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
         (total - F.col("n_tokens") * base).alias("base_score"), result.alias("score"), F.pow(F.lit(10.0), -result / F.col("n_tokens")).alias("perplexity"))

@@ -213,6 +213,20 @@ def test_class_model_scores(docs, none):
     assert classlm.score_texts(none.withColumn("train", F.lit(True)), "train").count() == 0
 
 
+@pytest.mark.parametrize("most", [classlm.FREQUENT, 100])
+def test_each_word_has_its_own_class(spark, monkeypatch, most):
+    """Words of equal count and ending differ by what they follow, also when many others are more frequent."""
+    find = classlm.frequent_words
+    monkeypatch.setattr(classlm, "frequent_words", lambda texts: find(texts, most))
+    common = [(" ".join(f"w{i}" for i in np.random.default_rng(k).permutation(900)), True) for k in range(70)]
+    train = [(" ".join([f"left l{i}xa right r{i}xa" for i in range(100, 140)] + [f"left sun{i} right moon{i}" for i in range(20)] * 2), True)] * 60
+    asked = [(f"{side} {word}{i}xa", False) for side in ("left", "right") for word in "lr" for i in range(100, 140)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(common + train + asked)], "doc_id long, text string, train boolean")
+    scores = {r["doc_id"] - len(common + train): r["score"] for r in classlm.score_texts(docs, "train").collect()}
+    left_l, left_r, right_l, right_r = (np.array([scores[i] for i in range(a, a + 40)]) for a in range(0, 160, 40))
+    assert (left_l > left_r + 0.3).all() and (right_r > right_l + 0.3).all()
+
+
 def test_languages(spark, docs, none):
     words = {"aa": ["lumo", "kira", "tesa"], "bb": ["grosch", "pfend", "zwilt"]}
     rows = [(i, " ".join(np.random.default_rng(i).choice(words[k], 30)), k) for i, k in enumerate(["aa", "bb"] * 20)]
