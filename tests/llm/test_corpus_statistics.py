@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from revlens.llm import collocations, linededup, mixture, passagededup, sourceaudit, tokenfile
@@ -175,3 +176,16 @@ def test_every_latin_letter_is_encoded_as_the_library_does():
         encoder = tokenfile.WordEncoder(f.read(), 2)
     words = [f"a{chr(c)}b" for c in range(0xC0, 0x250)] + ["İstanbul", "ıĮį"]
     assert encoder._words(words) == [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
+def test_documents_are_encoded_in_small_portions():
+    """However many documents Spark hands over at once."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokenfile.WordEncoder(f.read(), 2)
+    n = 3 * tokenfile.HELD_TEXTS + 1
+    batch = pa.record_batch({"doc_id": pa.array(range(n)), "text": pa.array(["some words"] * n)})
+    out = list(tokenfile.encoded_rows(iter([batch, batch]), encoder))
+    assert max(map(len, out)) == tokenfile.HELD_TEXTS
+    index = [np.frombuffer(x + b"\0", tokenfile.INDEX_RECORD)[0] for b in out if b["kind"][0].as_py() == "index" for x in b["bytes"].to_pylist()]
+    length = len(encoder.tokenizer.encode("some words", add_special_tokens=False).ids) + 1
+    assert [tuple(x) for x in index] == [(i % n, i * length) for i in range(2 * n)]
